@@ -32,9 +32,12 @@ def _bucket_splits(source: DataFrame, key: str, buckets: int) -> list[float]:
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], out: str = "ordinal", buckets: int | None = None,
-                boundaries_from: DataFrame | None = None) -> DataFrame:
+                boundaries_from: DataFrame | None = None, weight: str | None = None) -> DataFrame:
     """Add `out`, a gap-free 1..n ordinal over `order_by` (which must be unique per row).
 
+    With `weight`, `out` is instead the running total of that column in the same
+    order (each row's end position when rows stand for blocks of `weight` items).
+
     Buckets split on the first order column; `boundaries_from` may give a
     cheaper table holding the same key (such as the raw scan) to take the
     quantiles from. The bucket table is at most `buckets` rows, so its
@@ -47,13 +50,16 @@ def number_rows(df: DataFrame, order_by: Sequence[str], out: str = "ordinal", bu
     keyed = df.withColumn("_lead", F.col(lead).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol=_BUCKET,
                           handleInvalid="keep").transform(keyed).drop("_lead")
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    size = F.lit(1) if weight is None else F.col(weight)
+    counts = bucketed.groupBy(_BUCKET).agg(F.sum(size).alias("_n"))
     offsets = counts.select(
         _BUCKET,
         (F.sum("_n").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, 0))
          - F.col("_n")).alias("_offset"))
-    ranked = bucketed.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*[F.col(c) for c in order_by])))
+    inner = Window.partitionBy(_BUCKET).orderBy(*[F.col(c) for c in order_by])
+    rank = (F.row_number().over(inner) if weight is None
+            else F.sum(size).over(inner.rowsBetween(Window.unboundedPreceding, 0)))
+    ranked = bucketed.withColumn("_rank", rank)
     return (ranked.join(F.broadcast(offsets), _BUCKET)
             .withColumn(out, (F.col("_offset") + F.col("_rank")).cast("long"))
             .drop(_BUCKET, "_offset", "_rank"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +22,18 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for a job's outputs in shared storage.
 
     Taken from the session setting `stageflow.work.dir`, else from the
-    cluster's `spark.checkpoint.dir`; a job never invents a machine-local path.
+    cluster's checkpoint folder (`spark.checkpoint.dir`). Only a local-mode
+    session with neither set gets a fresh private folder, made once per
+    session; on a cluster the job stops and asks for one instead.
     """
-    root = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = (spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        root = sc_dir
-    if not root:
-        raise RuntimeError(
-            f"no output folder: pass one explicitly, or set {WORK_DIR_CONF} or spark.checkpoint.dir")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"no output folder: pass one explicitly, or set {WORK_DIR_CONF} or spark.checkpoint.dir")
+        root = tempfile.mkdtemp(prefix="stageflow-")
+        spark.sparkContext.setCheckpointDir(root)
     return os.path.join(root, "stageflow", *parts)
 
 
@@ -73,4 +77,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt:
     if fmt == "csv":
         reader = reader.option("header", True).schema(df.schema)
     back = reader.load(path)
-    return back.select(*[F.col(c) for c in df.columns])
+    # Partition values come back as inferred text; restore the written types.
+    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in partition_by
+                         else F.col(f.name) for f in df.schema.fields])
