@@ -4,7 +4,8 @@ Every delivery of a visit record lands as a row; exact repeats share
 `(record_id, exported_at)` and a re-export has a later `exported_at`. The
 current version of a record is its row with the greatest `exported_at`.
 
-The reduction is one aggregation keyed by `record_id` with `max_by`, so Spark
+The reduction is one aggregation keyed by `record_id` taking the greatest
+`(exported_at, row)` struct, so Spark
 combines rows map-side before the shuffle: a record delivered a million times
 sends one row per input partition, not a million, and no window has to hold a
 whole group.
@@ -29,7 +30,9 @@ def current_rows(visits: DataFrame, columns: Sequence[str] | None = None,
     shuffle narrow. The key and version columns are always kept.
     """
     cols = [c for c in (columns or visits.columns) if c not in (key, version)]
-    latest = F.max_by(F.struct(F.col(version), *[F.col(c) for c in cols]), F.col(version))
+    # The greatest (version, row) struct: the latest version, and among rows that
+    # share it, always the same one, however the input is split.
+    latest = F.max(F.struct(F.col(version), *[F.col(c) for c in cols]))
     return (visits.groupBy(key)
             .agg(latest.alias("_row"))
             .select(F.col(key), *[F.col(f"_row.{c}").alias(c) for c in [version, *cols]]))
@@ -45,7 +48,7 @@ def current_with_counts(visits: DataFrame, columns: Sequence[str] | None = None,
     cols = [c for c in (columns or visits.columns) if c not in (key, version)]
     per_version = (visits.groupBy(key, version)
                    .agg(F.count(F.lit(1)).alias("_n"),
-                        F.first(F.struct(*[F.col(c) for c in cols])).alias("_row")))
+                        F.max(F.struct(*[F.col(c) for c in cols])).alias("_row")))
     latest = F.max_by(F.struct(F.col(version), F.col("_row")), F.col(version))
     return (per_version.groupBy(key)
             .agg(latest.alias("_latest"),

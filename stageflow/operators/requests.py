@@ -29,13 +29,13 @@ def fill_defaults(df: DataFrame, features: Sequence[Feature] = FEATURES,
         else:
             unset.append(F.lit(1))
             replaced[f.name] = F.lit(float(f.default))
-    out = df.withColumns(replaced)
     if count_col:
+        # Counted in the same projection, so it sees the inputs before defaults.
         total = unset[0]
         for u in unset[1:]:
             total = total + u
-        out = out.withColumn(count_col, total.cast("int"))
-    return out
+        replaced[count_col] = total.cast("int")
+    return df.withColumns(replaced)
 
 
 def violations(features: Sequence[Feature] = FEATURES) -> F.Column:
