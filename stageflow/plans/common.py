@@ -45,15 +45,19 @@ def current_visits(spark: SparkSession, data_dir: str, columns: Sequence[str]) -
 
 
 def cleaned_visits(spark: SparkSession, data_dir: str, extra: Sequence[str] = (),
-                   label: bool = True) -> DataFrame:
-    """Current visit rows as `record_id`, `extra` columns as stored, the seven cleaned
-    features in model order and, with `label`, the cleaned stage label."""
-    src = [f.visit_column for f in FEATURES] + ([LABEL_VISIT_COLUMN] if label else [])
+                   label: bool = True, features: Sequence[str] | None = None) -> DataFrame:
+    """Current visit rows as `record_id`, `extra` columns as stored, the cleaned features
+    (all seven in model order, or only `features`) and, with `label`, the cleaned stage label.
+
+    Naming only the features a job needs keeps the scan and the shuffle narrow.
+    """
+    chosen = [f for f in FEATURES if features is None or f.name in features]
+    src = [f.visit_column for f in chosen] + ([LABEL_VISIT_COLUMN] if label else [])
     extra = [c for c in extra if c not in ("record_id",)]
     cur = current_visits(spark, data_dir, [*extra, *src])
     return cur.select(
         "record_id", *extra,
-        *[clean_number(f.visit_column).alias(f.name) for f in FEATURES],
+        *[clean_number(f.visit_column).alias(f.name) for f in chosen],
         *([clean_number(LABEL_VISIT_COLUMN).alias(LABEL)] if label else []))
 
 

@@ -7,12 +7,13 @@ hot site, cohort or participant never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.functions import rules as R
 from stageflow.functions.codes import normalize_code
 from stageflow.functions.numbers import parse_number, trim_ws
+from stageflow.operators.sequence import previous_value
 from stageflow.plans.common import cleaned_visits, current_visits, with_code_and_cohort
 from stageflow.sources.tables import read_table
 from stageflow.spec import FALLBACK_CODE, FEATURE_NAMES, LABEL, RULES, UPDRS_ITEMS
@@ -30,7 +31,8 @@ def _sum_if(cond) -> F.Column:
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort: records, distinct participants, staged records, mean motor total and stage,
     and records whose motor total is missing."""
-    df = with_code_and_cohort(cleaned_visits(spark, data_dir, ["participant_code", "updrs_iii_total"]))
+    df = with_code_and_cohort(cleaned_visits(spark, data_dir, ["participant_code", "updrs_iii_total"],
+                                             features=["updrs_iii"]))
     missing_total = F.col("updrs_iii_total").isNull() | (F.col("updrs_iii_total") == "-")
     return df.groupBy("cohort").agg(
         F.count(F.lit(1)).alias("n_records"),
@@ -47,7 +49,8 @@ def reason_frequency_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     One aggregation counts every code per cohort as a conditional sum; the small
     result is then unpivoted, so records are never exploded per code.
     """
-    df = with_code_and_cohort(cleaned_visits(spark, data_dir, ["participant_code"], label=False))
+    df = with_code_and_cohort(cleaned_visits(spark, data_dir, ["participant_code"], label=False,
+                                             features=[r.feature for r in RULES]))
     hits = {r.code: F.col(r.feature) > F.lit(r.above) for r in RULES}
     none = None
     for cond in hits.values():
@@ -126,7 +129,7 @@ def site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def floor_lift_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: how often the motor-score floor lifts the rated stage, to which floor, and by how much."""
-    df = cleaned_visits(spark, data_dir, ["site_code"]).withColumn(
+    df = cleaned_visits(spark, data_dir, ["site_code"], features=["updrs_iii"]).withColumn(
         "adjusted", R.stage_floor(LABEL, "updrs_iii"))
     lifted = F.col("adjusted") > F.col(LABEL)
     return df.groupBy("site_code").agg(
@@ -138,7 +141,7 @@ def floor_lift_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_counts_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current records per site and severity band of the floored rated stage, with site names."""
-    df = cleaned_visits(spark, data_dir, ["site_code"])
+    df = cleaned_visits(spark, data_dir, ["site_code"], features=["updrs_iii"])
     counts = (df.select("site_code", R.severity(R.stage_floor(LABEL, "updrs_iii")).alias("severity"))
               .groupBy("site_code", "severity").agg(F.count(F.lit(1)).alias("n")))
     sites = read_table(spark, data_dir, "sites", ["site_code", "site_name"])
@@ -156,7 +159,7 @@ def approx_participants_per_site(spark: SparkSession, data_dir: str, rsd: float
 # ----------------------------------------------------------- per participant
 
 def _participant_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = cleaned_visits(spark, data_dir, ["participant_code", "visit_ts"])
+    df = cleaned_visits(spark, data_dir, ["participant_code", "visit_ts"], features=["updrs_iii"])
     return (df.withColumn("participant_code", normalize_code("participant_code"))
             .filter(F.col("participant_code").isNotNull()))
 
@@ -185,12 +188,15 @@ def participant_progression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits whose severity band differs from the participant's previous visit, and the direction."""
+    """Visits whose severity band differs from the participant's previous visit, and the direction.
+
+    The previous visit is found with a skew-safe lag (`previous_value`), so a
+    participant with very many visits is split over many tasks.
+    """
     df = _participant_visits(spark, data_dir).select(
         "participant_code", "record_id", "visit_ts",
         R.band_index(R.stage_floor(LABEL, "updrs_iii")).alias("band"))
-    w = Window.partitionBy("participant_code").orderBy("visit_ts", "record_id")
-    prev = df.withColumn("previous_band", F.lag("band").over(w))
+    prev = previous_value(df, "participant_code", ["visit_ts", "record_id"], "band", "previous_band")
     return (prev.filter(F.col("previous_band").isNotNull() & (F.col("band") != F.col("previous_band")))
             .select("participant_code", "record_id", "visit_ts", "previous_band", "band",
                     (F.col("band") > F.col("previous_band")).alias("worsened")))

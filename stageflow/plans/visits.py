@@ -19,12 +19,16 @@ from stageflow.operators.numbering import number_rows
 from stageflow.operators.rules import explode_reasons as _explode
 from stageflow.plans.common import cleaned_visits, current_visits, work_dir, write_table
 from stageflow.sources.tables import read_table
-from stageflow.spec import FEATURE_NAMES, LABEL, VISIT_NUMERIC_COLUMNS
+from stageflow.spec import FEATURE_NAMES, LABEL, RULES, VISIT_NUMERIC_COLUMNS
 
 
-def _floored(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
+MOTOR = ["updrs_iii"]
+RULE_INPUTS = [r.feature for r in RULES]
+
+
+def _floored(spark: SparkSession, data_dir: str, extra=(), features=MOTOR) -> DataFrame:
     """Cleaned current visits with `stage`: the rated stage lifted by the motor-score floor."""
-    df = cleaned_visits(spark, data_dir, extra)
+    df = cleaned_visits(spark, data_dir, extra, features=features)
     return df.withColumn("stage", R.stage_floor(LABEL, "updrs_iii"))
 
 
@@ -112,7 +116,7 @@ def quarantine_unparsable_cells(spark: SparkSession, data_dir: str, out_dir: str
 
 def stage_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated stage before and after the motor-score floor, and whether the floor lifted it."""
-    df = cleaned_visits(spark, data_dir)
+    df = cleaned_visits(spark, data_dir, features=MOTOR)
     return df.select(
         "record_id", F.col(LABEL).alias("score"), "updrs_iii",
         R.stage_floor(LABEL, "updrs_iii").alias("adjusted")).withColumn(
@@ -133,8 +137,8 @@ def status_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_visit_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes of the indicators over their thresholds for each record, or `all_low`."""
-    df = cleaned_visits(spark, data_dir, label=False)
-    return df.select("record_id", R.reason_codes({f: f for f in FEATURE_NAMES}).alias("reasons"))
+    df = cleaned_visits(spark, data_dir, label=False, features=RULE_INPUTS)
+    return df.select("record_id", R.reason_codes({f: f for f in RULE_INPUTS}).alias("reasons"))
 
 
 def explode_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +151,7 @@ def round_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Banding uses the unrounded value, so 0.996 shows as 1.0 yet stays `Healthy`.
     """
-    df = cleaned_visits(spark, data_dir)
+    df = cleaned_visits(spark, data_dir, features=["updrs_iii", "disease_duration"])
     ratio = F.try_divide(F.col(LABEL), F.col("disease_duration") + F.lit(1.0))
     raw = R.stage_floor(ratio, F.col("updrs_iii"))
     return df.select("record_id", raw.alias("raw")).select(
@@ -163,7 +167,7 @@ def format_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rated_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full assessment rules on each record's rated stage: floor, band, colour, reasons, rounding."""
-    df = _floored(spark, data_dir)
+    df = _floored(spark, data_dir, features=RULE_INPUTS)
     return df.select(
         "record_id", round_half_even("stage").alias("stage"), R.severity("stage").alias("severity"),
         R.color("stage").alias("color"), R.reason_codes({f: f for f in FEATURE_NAMES}).alias("reasons"))
@@ -171,7 +175,7 @@ def rated_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rated_hybrid_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier bulk page's grid from rated stages: ordinal, age, UPDRS III, stage, status, severity."""
-    df = _floored(spark, data_dir).select(
+    df = _floored(spark, data_dir, features=["age", "updrs_iii"]).select(
         "record_id", "age", "updrs_iii", round_half_even("stage").alias("shown"),
         R.status("stage").alias("status"), R.legacy_severity("stage").alias("severity"))
     keys = read_table(spark, data_dir, "visit_records", ["record_id"])
