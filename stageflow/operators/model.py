@@ -48,7 +48,7 @@ def _fit(df: DataFrame, estimator, features: Sequence[str]) -> PipelineModel:
 
 def _forest_settings(spark, trees: int, depth: int, seed: int, bins: int) -> dict:
     settings = dict(numTrees=trees, maxDepth=depth, seed=seed, maxBins=bins, featureSubsetStrategy="all",
-                    featuresCol=VECTOR, maxMemoryInMB=512, cacheNodeIds=True)
+                    featuresCol=VECTOR, maxMemoryInMB=1024, cacheNodeIds=True)
     if spark.sparkContext.getCheckpointDir():
         settings["checkpointInterval"] = 10
     return settings
