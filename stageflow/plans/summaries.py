@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stageflow.functions import rules as R
 from stageflow.functions.codes import normalize_code
 from stageflow.functions.numbers import parse_number, trim_ws
+from stageflow.functions.time import utc_date
 from stageflow.operators.sequence import previous_value
 from stageflow.plans.common import cleaned_visits, current_visits, with_code_and_cohort
 from stageflow.sources.tables import read_table
@@ -203,14 +204,20 @@ def band_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_participant_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current records whose normalised participant code is missing or matches no registered participant."""
+    """Current records whose normalised participant code is missing or matches no registered participant.
+
+    Distinct codes are checked against the registry first (both sides reduced to
+    one row per code), so the records themselves only meet the small set of
+    unknown codes, which the planner can broadcast once it has measured it.
+    """
     cur = current_visits(spark, data_dir, ["site_code", "participant_code"]).withColumn(
         "code", normalize_code("participant_code"))
     registry = read_table(spark, data_dir, "participants", ["participant_code"]).select(
         normalize_code("participant_code").alias("code")).filter(F.col("code").isNotNull())
+    unknown_codes = (cur.filter(F.col("code").isNotNull()).select("code").distinct()
+                     .join(registry, "code", "left_anti"))
     missing = cur.filter(F.col("code").isNull()).withColumn("reason", F.lit("missing"))
-    unknown = (cur.filter(F.col("code").isNotNull()).join(registry, "code", "left_anti")
-               .withColumn("reason", F.lit("unknown")))
+    unknown = cur.join(unknown_codes, "code", "left_semi").withColumn("reason", F.lit("unknown"))
     cols = ["record_id", "site_code", "participant_code", "reason"]
     return missing.select(*cols).unionByName(unknown.select(*cols))
 
@@ -232,9 +239,9 @@ def updrs_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = total.rlike(r"^[0-9]+$")
     for it in items:
         rated = rated & it.rlike(r"^[0-4]$")
-    item_sum = items[0].cast("int")
+    item_sum = items[0].try_cast("int")
     for it in items[1:]:
-        item_sum = item_sum + it.cast("int")
+        item_sum = item_sum + it.try_cast("int")
     df = cur.filter(F.coalesce(rated, F.lit(False))).select(
         "record_id", "site_code", total.try_cast("int").alias("updrs_iii_total"),
         item_sum.alias("item_sum"))
@@ -250,3 +257,33 @@ def acoustic_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id",
         *[F.col("speech_reading")[i - 1].alias(f"r{i:02d}") for i in range(1, 13)],
         *[F.col("speech_monologue")[i - 1].alias(f"m{i:02d}") for i in range(1, 13)])
+
+
+# ------------------------------------------------------------ monitoring
+
+def export_landing_delay_by_site(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per site: deliveries and how long exports take to land after the visit.
+
+    Each delivery (record, export time) counts once, exact repeats merged
+    map-side; the delay quantiles (hours) are `percentile_approx` sketches with
+    rank error at most 1/accuracy of the site's deliveries.
+    """
+    raw = read_table(spark, data_dir, "visit_records", ["site_code", "record_id", "exported_at", "visit_ts"])
+    deliveries = raw.groupBy("site_code", "record_id", "exported_at").agg(F.min("visit_ts").alias("visit_ts"))
+    hours = (F.unix_micros("exported_at") - F.unix_micros("visit_ts")) / F.lit(3.6e9)
+    q = F.percentile_approx(hours, [0.5, 0.9, 0.99], accuracy)
+    return deliveries.groupBy("site_code").agg(
+        F.count(F.lit(1)).alias("n_deliveries"), q.alias("_q"), F.max(hours).alias("max_delay_hours"),
+        _sum_if(hours > 30 * 24).alias("n_late_30d")).select(
+        "site_code", "n_deliveries", F.col("_q")[0].alias("p50_delay_hours"), F.col("_q")[1].alias("p90_delay_hours"),
+        F.col("_q")[2].alias("p99_delay_hours"), "max_delay_hours", "n_late_30d")
+
+
+def monthly_stage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC visit month and cohort: current records, staged share and mean floored rated stage."""
+    df = with_code_and_cohort(cleaned_visits(spark, data_dir, ["participant_code", "visit_ts"],
+                                             features=["updrs_iii"]))
+    stage = R.stage_floor(LABEL, "updrs_iii")
+    return df.groupBy(F.date_format(utc_date("visit_ts"), "yyyy-MM").alias("visit_month"), "cohort").agg(
+        F.count(F.lit(1)).alias("n_records"), F.avg((F.col(LABEL) > 0).cast("double")).alias("staged_share"),
+        F.avg(stage).alias("mean_stage"))
