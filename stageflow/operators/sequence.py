@@ -13,19 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_CHUNK = "_chunk"
-
+from stageflow.operators.materialize import materialize
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into reliable storage (a checkpoint when the session has a folder for
-    them) so that several branches of a plan read the same rows."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+_CHUNK = "_chunk"
 
 
 def previous_value(df: DataFrame, key: str, order_by: Sequence[str], value: str, out: str,

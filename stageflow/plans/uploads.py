@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.codes import normalize_code
 from stageflow.functions.numbers import clean_number, round_half_even
+from stageflow.operators.materialize import materialize
 from stageflow.operators.model import model_features, predict_stage
 from stageflow.operators.numbering import number_rows
 from stageflow.plans.common import work_dir, write_table
@@ -165,13 +166,6 @@ def preview_uploads(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -
                        F.size("fields").cast("int").alias("n_fields"))
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into reliable storage so that two branches of a plan reuse it."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def number_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free ordinal over all kept data records, ordered by upload id then position.
 
@@ -179,7 +173,7 @@ def number_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     computed in balanced buckets), so the ordinal is the same however the input
     is split and no single task sorts all records.
     """
-    files = _materialize(parsed_files(spark, data_dir).select("upload_id", "kept"))
+    files = materialize(parsed_files(spark, data_dir).select("upload_id", "kept"))
     sizes = files.select("upload_id", F.size("kept").cast("long").alias("n_kept"))
     ends = number_rows(sizes, ["upload_id"], out="_end", weight="n_kept")
     offsets = ends.select("upload_id", (F.col("_end") - F.col("n_kept")).alias("_offset"))
