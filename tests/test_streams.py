@@ -86,3 +86,29 @@ def test_snapshot_merge_is_idempotent(spark, sf_small, scratch):
     want = visits.current_visit_records(spark, scratch).select(*snapshot.SNAPSHOT_COLUMNS)
     assert first <= merged.count()
     assert_same_rows(again.collect(), want.collect(), "snapshot")
+
+
+@pytest.fixture(scope="module")
+def small_model(spark, sf_small, tmp_path_factory):
+    from stageflow.operators.model import fit_stage_model
+    from stageflow.sources.model_store import save_model
+    path = str(tmp_path_factory.mktemp("stream-model"))
+    save_model(fit_stage_model(visits.training_table(spark, sf_small), trees=5, depth=3), path)
+    return path
+
+
+def test_model_streams_equal_batch(spark, sf_small, small_model, scratch):
+    from stageflow.plans import models, uploads
+    got = streams.score_visits_stream(spark, sf_small, model_dir=small_model, out_dir=os.path.join(scratch, "sv"))
+    want = models.score_visits(spark, sf_small, model_dir=small_model).drop("patient")
+    assert_same_rows(got.drop("exported_at").collect(), want.collect(), "score stream")
+    got = streams.assess_requests_stream(spark, sf_small, model_dir=small_model, out_dir=os.path.join(scratch, "ar"))
+    want = requests.assess_requests(spark, sf_small, model_dir=small_model,
+                                    quarantine_dir=os.path.join(scratch, "q"))
+    assert_same_rows(got.collect(), want.collect(), "assess stream")
+    got = streams.score_uploads_stream(spark, sf_small, model_dir=small_model, out_dir=os.path.join(scratch, "su"))
+    want = uploads.score_uploads(spark, sf_small, model_dir=small_model, out_dir=os.path.join(scratch, "bu"))
+    assert_same_rows(got.collect(), want.collect(), "upload score stream")
+    got = streams.ingest_uploads_stream(spark, sf_small, out_dir=os.path.join(scratch, "iu"))
+    want = uploads.parse_uploads(spark, sf_small).drop("file_name", "hoehn_yahr_raw")
+    assert_same_rows(got.collect(), want.collect(), "ingest stream")
