@@ -50,6 +50,10 @@ from stageflow.spec import FEATURES, LABEL_VISIT_COLUMN
 # The state function below runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Version of the output layout below the default stream folders; a change of
+# layout starts new checkpoints instead of resuming incompatible ones.
+STREAM_LAYOUT = "v1"
+
 # Fixed schemas of the streamed tables (only the columns the jobs read).
 VISIT_STREAM_SCHEMA = (
     "record_id BIGINT, participant_code STRING, site_code STRING, visit_no INT, visit_ts TIMESTAMP, "
@@ -75,7 +79,7 @@ def stream_dir(spark: SparkSession, data_dir: str, job: str, out_dir: str | None
     if out_dir:
         return out_dir
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return work_dir(spark, "streams", job, key)
+    return work_dir(spark, "streams", STREAM_LAYOUT, job, key)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
