@@ -71,12 +71,15 @@ def acoustic_model_dir(spark: SparkSession, model_dir: str | None = None) -> str
 
 
 def scoring_frame(spark: SparkSession, data_dir: str, features: Sequence[str],
-                  extra: Sequence[str] = ()) -> DataFrame:
+                  extra: Sequence[str] = (), shown: Sequence[str] = ()) -> DataFrame:
     """Current visit rows with `extra` columns as stored and `features` cleaned, by name.
 
     Each feature is read from its export column; a missing column is an error
     that names it. Extra or reordered columns in the table do not matter.
+    `shown` names further canonical columns to clean for display (such as age
+    in a result grid) when the model does not use them.
     """
+    features = [*features, *[f for f in shown if f not in features]]
     cols = [VISIT_SOURCE.get(f, f) for f in features]
     raw = read_table(spark, data_dir, "visit_records")
     require_columns(raw, cols)
@@ -156,10 +159,7 @@ def stage_severity_why(spark: SparkSession, data_dir: str, trees: int = SMALL_TR
 def _scored(spark: SparkSession, data_dir: str, model_dir: str | None, extra: Sequence[str] = ()) -> DataFrame:
     model = load_model(stage_model_dir(spark, model_dir))
     feats = model_features(model)
-    df = scoring_frame(spark, data_dir, feats, extra)
-    for f in ("age", "updrs_iii"):
-        if f not in feats:
-            df = df.withColumn(f, clean_number(VISIT_SOURCE[f]))
+    df = scoring_frame(spark, data_dir, feats, extra, shown=("age", "updrs_iii"))
     return predict_stage(model, df, "prediction")
 
 
@@ -206,9 +206,8 @@ def rating_vs_prediction_gap(spark: SparkSession, data_dir: str, model_dir: str
     """Staged records whose floored predicted band differs from their floored rated band."""
     model = load_model(stage_model_dir(spark, model_dir))
     feats = model_features(model)
-    df = scoring_frame(spark, data_dir, feats, ["hoehn_yahr"]).withColumn(LABEL, clean_number("hoehn_yahr"))
-    if "updrs_iii" not in feats:
-        df = df.withColumn("updrs_iii", clean_number(VISIT_SOURCE["updrs_iii"]))
+    df = scoring_frame(spark, data_dir, feats, ["hoehn_yahr"], shown=("updrs_iii",)).withColumn(
+        LABEL, clean_number("hoehn_yahr"))
     df = predict_stage(model, df.filter(F.col(LABEL) > 0), "prediction")
     out = df.select(
         "record_id", R.stage_floor(LABEL, "updrs_iii").alias("rated_stage"),
@@ -233,7 +232,7 @@ def reload_model_and_score(spark: SparkSession, data_dir: str, model_dir: str |
     data = cleaned_visits(spark, data_dir)
     model = fit_stage_model(data.select(*FEATURE_NAMES, LABEL), trees=trees, depth=depth)
     save_model(model, path)
-    reloaded = load_model(path)
+    reloaded = load_model(path, cache=False)
     if model_features(reloaded) != model_features(model):
         raise RuntimeError(f"reloaded feature list {model_features(reloaded)} differs from "
                            f"{model_features(model)}")

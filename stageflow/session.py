@@ -22,6 +22,11 @@ def build_session(master: str | None = None, app_name: str = "stageflow",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Kryo serialises shuffles and broadcasts (such as a 300-tree forest) much faster.
+        "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+        "spark.kryoserializer.buffer.max": "1g",
+        # Scoring with a large forest is CPU-heavy per row; keep enough tasks after small shuffles.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -20,13 +20,39 @@ def save_model(model: PipelineModel, path: str) -> str:
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    """Restore a saved model; any failure becomes a train-first error that keeps the real cause."""
+# Loaded models by (path, modification time of the saved metadata): a forest of
+# hundreds of trees takes seconds to rebuild, and several jobs of one session
+# score with the same saved model.
+_LOADED: dict[tuple[str, int], PipelineModel] = {}
+_CACHE_SIZE = 4
+
+
+def _saved_at(path: str) -> int | None:
+    from pyspark import SparkContext
+
+    sc = SparkContext.getOrCreate()
+    p = sc._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/metadata")
+    fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None
+
+
+def load_model(path: str, cache: bool = True) -> PipelineModel:
+    """Restore a saved model; any failure becomes a train-first error that keeps the real cause.
+
+    With `cache`, a model already loaded from the same, unchanged folder is reused.
+    """
     try:
+        stamp = _saved_at(path) if cache else None
+        if stamp is not None and (path, stamp) in _LOADED:
+            return _LOADED[(path, stamp)]
         model = PipelineModel.load(path)
         if not model.stages or not model.stages[0].getInputCols():
             raise ValueError("saved pipeline has no feature list")
-        return model
     except Exception as cause:
         raise ModelNotFoundError(
             f"no usable saved model at {path!r}; train the model first (cause: {cause})") from cause
+    if stamp is not None:
+        while len(_LOADED) >= _CACHE_SIZE:
+            _LOADED.pop(next(iter(_LOADED)))
+        _LOADED[(path, stamp)] = model
+    return model

@@ -191,8 +191,9 @@ def start_score_visits(spark: SparkSession, data_dir: str, model_dir: str | None
     model = load_model(stage_model_dir(spark, model_dir))
     feats = model_features(model)
     src = table_stream(spark, data_dir, "visit_records", VISIT_STREAM_SCHEMA)
+    shown = [*feats, *[f for f in ("age", "updrs_iii") if f not in feats]]
     cleaned = src.select("record_id", "exported_at",
-                         *[clean_number(VISIT_SOURCE.get(f, f)).alias(f) for f in feats])
+                         *[clean_number(VISIT_SOURCE.get(f, f)).alias(f) for f in shown])
     scored = predict_stage(model, cleaned.dropDuplicates(["record_id", "exported_at"]), "prediction").select(
         "record_id", "exported_at", "age", "updrs_iii", round_half_even("prediction").alias("stage"))
     return _append(scored, out, "versions", available_now, "score_visits")

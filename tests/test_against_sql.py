@@ -30,10 +30,12 @@ def test_job_matches_statement(spark, sf_mid, name):
     assert_same_rows(df.collect(), expected.fetchall(), name)
 
 
-@pytest.mark.parametrize("name", ["clean_visit_features", "stage_floor", "rated_assessment", "cohort_summary",
-                                  "site_summary", "band_change_events", "updrs_total_check",
-                                  "unmatched_participant_codes", "validate_request_ranges",
-                                  "cell_quality_profile"])
+# On the odd-rows tables some rows share (record_id, exported_at) yet differ; which
+# of them is "the" current row is not defined, so that statement is left out.
+UNDEFINED_ON_ODD_ROWS = {"current_visit_records"}
+
+
+@pytest.mark.parametrize("name", sorted(set(STATEMENTS) - UNDEFINED_ON_ODD_ROWS))
 def test_job_matches_statement_on_odd_rows(spark, odd_dir, name):
     df = job(name)(spark, odd_dir)
     expected = duck(odd_dir).execute(STATEMENTS[name])
