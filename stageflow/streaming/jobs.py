@@ -223,19 +223,22 @@ def band_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     latest = None
     for pdf in batches:
         if len(pdf):
-            row = pdf.loc[pdf["exported_at"].idxmax()]
-            if latest is None or row["exported_at"] > latest["exported_at"]:
-                latest = row
+            at = pdf["exported_at"].to_numpy()
+            i = int(at.argmax())
+            if latest is None or at[i] > latest[0]:
+                latest = (at[i], pdf["site_code"].iat[i], pdf["visit_date"].iat[i], pdf["severity"].iat[i])
     if latest is None:
         return
+    new_at = pd.Timestamp(latest[0])
     old = state.get if state.exists else None
-    if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(latest["exported_at"]):
+    if old is not None and pd.Timestamp(old[0]) >= new_at:
         return
-    out = [(latest["site_code"], latest["visit_date"], latest["severity"], 1)]
+    rows = {"site_code": [latest[1]], "visit_date": [latest[2]], "severity": [latest[3]], "delta": [1]}
     if old is not None:
-        out.append((old[1], old[2], old[3], -1))
-    state.update((latest["exported_at"], latest["site_code"], latest["visit_date"], latest["severity"]))
-    yield pd.DataFrame(out, columns=["site_code", "visit_date", "severity", "delta"])
+        for col, value in zip(("site_code", "visit_date", "severity", "delta"), (old[1], old[2], old[3], -1)):
+            rows[col].append(value)
+    state.update((new_at.to_pydatetime(), latest[1], latest[2], latest[3]))
+    yield pd.DataFrame(rows)
 
 
 def start_band_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
