@@ -218,6 +218,8 @@ def score_uploads(spark: SparkSession, data_dir: str, model_dir: str | None = No
     """
     model = load_model(stage_model_dir(spark, model_dir))
     out = out_dir or work_dir(spark, "uploads", "scores")
-    scored, rejected = scored_uploads(parsed_files(spark, data_dir), model)
+    # Parsed once: both the rejected-file table and the scores read these rows.
+    files = materialize(parsed_files(spark, data_dir))
+    scored, rejected = scored_uploads(files, model)
     write_table(rejected, f"{out}/rejected")
     return write_table(scored, f"{out}/scored")

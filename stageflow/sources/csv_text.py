@@ -42,6 +42,17 @@ def _csv_records(bodies: pd.Series) -> pd.Series:
     return bodies.map(split_records)
 
 
+# Declared nondeterministic so the optimizer never copies the call into pushed-down
+# filters (such as the non-empty check it infers for an explode), which would
+# parse every file twice.
+_parse_once = _csv_records.asNondeterministic()
+
+
 def csv_records(body: str | Column) -> Column:
-    """Column expression: the CSV text in `body` as an array of records, each an array of fields."""
-    return _csv_records(F.col(body) if isinstance(body, str) else body)
+    """Column expression: the CSV text in `body` as an array of records, each an array of fields.
+
+    Bodies reach Python in Arrow batches capped by
+    `spark.sql.execution.arrow.maxBytesPerBatch` (64 MB by default), so large
+    files do not pile up in one worker.
+    """
+    return _parse_once(F.col(body) if isinstance(body, str) else body)
