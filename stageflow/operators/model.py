@@ -46,9 +46,30 @@ def _fit(df: DataFrame, estimator, features: Sequence[str]) -> PipelineModel:
         data.unpersist()
 
 
+def _memory_mb(text: str | None) -> int | None:
+    if not text:
+        return None
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    t = text.strip().lower().rstrip("b")
+    try:
+        return int(float(t[:-1]) * units[t[-1]]) if t[-1] in units else int(t) // (1024 * 1024)
+    except (ValueError, IndexError):
+        return None
+
+
+def stats_budget_mb(spark) -> int:
+    """Memory for split statistics per training pass: a quarter of an executor's memory
+    (the driver's in local mode), between 256 MB and 4 GB. A larger budget grows more
+    nodes per pass over the data, so fewer passes are needed."""
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    mem = _memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", None)) or 1024
+    return max(256, min(4096, mem // 4))
+
+
 def _forest_settings(spark, trees: int, depth: int, seed: int, bins: int) -> dict:
     settings = dict(numTrees=trees, maxDepth=depth, seed=seed, maxBins=bins, featureSubsetStrategy="all",
-                    featuresCol=VECTOR, maxMemoryInMB=1024, cacheNodeIds=True)
+                    featuresCol=VECTOR, maxMemoryInMB=stats_budget_mb(spark), cacheNodeIds=True)
     if spark.sparkContext.getCheckpointDir():
         settings["checkpointInterval"] = 10
     return settings
