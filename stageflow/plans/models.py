@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stageflow.functions import rules as R
 from stageflow.functions.numbers import clean_number, round_half_even
+from stageflow.functions.time import utc_date
 from stageflow.operators.clean import require_columns
 from stageflow.operators.current import current_rows
 from stageflow.operators.distribution import stage_distribution
@@ -343,3 +344,14 @@ def publish_scored_visits(spark: SparkSession, data_dir: str, model_dir: str | N
     out = scored.join(sites, "site_code", "left").select(
         "record_id", "site_code", "site_name", "age", "updrs_iii", "stage")
     return write_table(out, out_dir or work_dir(spark, "results", "scored_visits"), partition_by=["site_code"])
+
+
+def stage_model_drift_by_month(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Per UTC landing month: current records, mean predicted stage, mean rated stage and mean
+    absolute gap between them, to watch the saved model against the clinicians' ratings."""
+    scored = _scored(spark, data_dir, model_dir, extra=["exported_at", "hoehn_yahr"]).withColumn(
+        "rated", clean_number("hoehn_yahr"))
+    month = F.date_format(utc_date("exported_at"), "yyyy-MM").alias("landing_month")
+    return scored.groupBy(month).agg(
+        F.count(F.lit(1)).alias("n_records"), F.avg("prediction").alias("mean_predicted"),
+        F.avg("rated").alias("mean_rated"), F.avg(F.abs(F.col("prediction") - F.col("rated"))).alias("mean_abs_gap"))

@@ -82,3 +82,9 @@ def test_flagship_one_row_per_record(spark, sf_small):
     rows = out.collect()
     assert len(rows) == len({r.record_id for r in rows}) == visits.derive_stage_label(spark, sf_small).count()
     assert all(r.reasons for r in rows)
+
+
+def test_drift_by_month_counts_every_record(spark, sf_small, model_dir):
+    rows = models.stage_model_drift_by_month(spark, sf_small, model_dir=model_dir).collect()
+    assert sum(r.n_records for r in rows) == visits.derive_stage_label(spark, sf_small).count()
+    assert all(r.mean_abs_gap >= 0 for r in rows)
