@@ -19,7 +19,6 @@ from stageflow.plans.common import cleaned_visits, current_visits, with_code_and
 from stageflow.sources.tables import read_table
 from stageflow.spec import FALLBACK_CODE, FEATURE_NAMES, LABEL, RULES, UPDRS_ITEMS
 
-_SECONDS_PER_DAY = 86400.0
 _DAYS_PER_YEAR = 365.25
 
 
@@ -176,7 +175,7 @@ def latest_visit_per_participant(spark: SparkSession, data_dir: str) -> DataFram
 
 def participant_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each participant's course: visits, first and last visit and rated stage, peak motor total,
-    and years of follow-up."""
+    and years of follow-up (calendar days between the UTC dates of first and last visit / 365.25)."""
     df = _participant_visits(spark, data_dir)
     order = F.struct("visit_ts", "record_id")
     out = df.groupBy("participant_code").agg(
@@ -184,8 +183,8 @@ def participant_progression(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("visit_ts").alias("first_visit"), F.max("visit_ts").alias("last_visit"),
         F.min_by(LABEL, order).alias("first_stage"), F.max_by(LABEL, order).alias("last_stage"),
         F.max("updrs_iii").alias("max_updrs"))
-    elapsed = F.unix_micros("last_visit") - F.unix_micros("first_visit")
-    return out.withColumn("years", elapsed / F.lit(1e6 * _SECONDS_PER_DAY * _DAYS_PER_YEAR))
+    days = F.datediff(utc_date("last_visit"), utc_date("first_visit"))
+    return out.withColumn("years", days / F.lit(_DAYS_PER_YEAR))
 
 
 def band_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
