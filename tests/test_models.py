@@ -88,3 +88,36 @@ def test_drift_by_month_counts_every_record(spark, sf_small, model_dir):
     rows = models.stage_model_drift_by_month(spark, sf_small, model_dir=model_dir).collect()
     assert sum(r.n_records for r in rows) == visits.derive_stage_label(spark, sf_small).count()
     assert all(r.mean_abs_gap >= 0 for r in rows)
+
+
+def _mean_predictor_error_on_complete_speech(spark, data_dir):
+    from stageflow.plans.common import cleaned_visits
+
+    def complete(c):
+        return F.col(c).isNotNull() & (F.size(c) == 12) & F.forall(c, lambda x: x.isNotNull() & ~F.isnan(x))
+
+    df = cleaned_visits(spark, data_dir, ["speech_reading", "speech_monologue"]).filter(
+        complete("speech_reading") & complete("speech_monologue"))
+    held = (F.col("record_id") % 5) == 0
+    mean = df.filter(~held).agg(F.avg("hoehn_yahr")).first()[0]
+    return df.filter(held).agg(F.avg(F.abs(F.col("hoehn_yahr") - F.lit(mean)))).first()[0]
+
+
+def test_acoustic_comparison_laws(spark, sf_mid, scratch):
+    rows = {r.model: r for r in models.train_acoustic_stage_model(
+        spark, sf_mid, model_dir=os.path.join(scratch, "acoustic"), trees=20, depth=5).collect()}
+    assert set(rows) == {"clinical", "clinical_acoustic"}
+    assert rows["clinical"].n_features == 7 and rows["clinical_acoustic"].n_features == 31
+    assert rows["clinical"].n_train == rows["clinical_acoustic"].n_train
+    assert rows["clinical"].n_test == rows["clinical_acoustic"].n_test
+    baseline = _mean_predictor_error_on_complete_speech(spark, sf_mid)
+    assert rows["clinical"].mae < baseline and rows["clinical_acoustic"].mae < baseline
+    saved = load_model(os.path.join(scratch, "acoustic"))
+    assert model_features(saved)[:7] == list(FEATURE_NAMES) and len(model_features(saved)) == 31
+
+
+def test_status_classifier_beats_majority(spark, sf_small, scratch):
+    rows = models.train_status_classifier(spark, sf_small, model_dir=scratch, trees=10, depth=5).collect()
+    agree = sum(r.label == r.predicted for r in rows)
+    majority = max(sum(r.label for r in rows), sum(1 - r.label for r in rows))
+    assert agree >= majority
