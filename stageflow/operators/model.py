@@ -77,9 +77,13 @@ def _forest_settings(spark, trees: int, depth: int, seed: int, bins: int) -> dic
 
 def fit_stage_model(df: DataFrame, features: Sequence[str] = FEATURE_NAMES, label: str = LABEL,
                     trees: int = DEFAULT_TREES, depth: int = DEFAULT_DEPTH, seed: int = DEFAULT_SEED,
-                    bins: int = DEFAULT_BINS) -> PipelineModel:
-    """Random-forest regression of the stage on the features, every feature considered at each split."""
-    rf = RandomForestRegressor(labelCol=label, predictionCol="_stage",
+                    bins: int = DEFAULT_BINS, bootstrap: bool = True) -> PipelineModel:
+    """Random-forest regression of the stage on the features, every feature considered at each split.
+
+    Each tree trains on a bootstrap sample unless `bootstrap` is off, in which case
+    every tree sees every row once.
+    """
+    rf = RandomForestRegressor(labelCol=label, predictionCol="_stage", bootstrap=bootstrap,
                                **_forest_settings(df.sparkSession, trees, depth, seed, bins))
     return _fit(df.select(*features, label), rf, features)
 
