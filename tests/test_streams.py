@@ -112,3 +112,32 @@ def test_model_streams_equal_batch(spark, sf_small, small_model, scratch):
     got = streams.ingest_uploads_stream(spark, sf_small, out_dir=os.path.join(scratch, "iu"))
     want = uploads.parse_uploads(spark, sf_small).drop("file_name", "hoehn_yahr_raw")
     assert_same_rows(got.collect(), want.collect(), "ingest stream")
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Make the stream look as if it stopped after writing its last batch but before committing it."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_replayed_batches_write_once(spark, sf_small, small_model, scratch):
+    out = os.path.join(scratch, "assess")
+    first = streams.assess_requests_stream(spark, sf_small, model_dir=small_model, out_dir=out).count()
+    _forget_last_commit(os.path.join(out, "_checkpoint", "assess_requests"))
+    again = streams.assess_requests_stream(spark, sf_small, model_dir=small_model, out_dir=out)
+    assert again.count() == first == again.select("request_id").distinct().count()
+
+    out = os.path.join(scratch, "ingest")
+    first = streams.ingest_uploads_stream(spark, sf_small, out_dir=out).count()
+    _forget_last_commit(os.path.join(out, "_checkpoint", "ingest_uploads"))
+    again = streams.ingest_uploads_stream(spark, sf_small, out_dir=out)
+    assert again.count() == first == again.select("upload_id", "row_no").distinct().count()
+
+    out = os.path.join(scratch, "bands")
+    first = sorted(tuple(r) for r in streams.band_counts_stream(spark, sf_small, out_dir=out).collect())
+    _forget_last_commit(os.path.join(out, "_checkpoint", "band_counts"))
+    again = sorted(tuple(r) for r in streams.band_counts_stream(spark, sf_small, out_dir=out).collect())
+    assert again == first
