@@ -81,13 +81,16 @@ def cell_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     materialised); the single result row is then unpivoted to one row per column.
     """
     raw = read_table(spark, data_dir, "visit_records", list(VISIT_NUMERIC_COLUMNS))
+    # Each cell is classified once; padding only matters for number cells.
+    kinds = raw.select(*[cell_kind(c).alias(c) for c in VISIT_NUMERIC_COLUMNS],
+                       *[is_padded(c).alias(f"{c}__pad") for c in VISIT_NUMERIC_COLUMNS])
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for c in VISIT_NUMERIC_COLUMNS:
-        kind = cell_kind(c)
         for k in ("null", "dash", "number", "other"):
-            aggs.append(F.sum(F.when(kind == k, 1).otherwise(0)).alias(f"{c}__{k}"))
-        aggs.append(F.sum(F.when((kind == "number") & is_padded(c), 1).otherwise(0)).alias(f"{c}__padded"))
-    wide = raw.agg(*aggs)
+            aggs.append(F.sum(F.when(F.col(c) == k, 1).otherwise(0)).alias(f"{c}__{k}"))
+        aggs.append(F.sum(F.when((F.col(c) == "number") & F.col(f"{c}__pad"), 1).otherwise(0))
+                    .alias(f"{c}__padded"))
+    wide = kinds.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(c).alias("column_name"),
                  *[F.col(f"{c}__{k}").cast("long").alias(f"n_{k}")
