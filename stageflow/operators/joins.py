@@ -1,0 +1,24 @@
+"""Joins whose small side is broadcast only after its size has been checked."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest small side, in rows, that is broadcast; beyond it the join shuffles both sides.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_checked(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
+                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join `big` with `small`, broadcasting `small` only when it holds at most `max_rows` rows.
+
+    Counting `small` runs it once, so it should be cheap to compute (an
+    aggregate, or derived from materialized data). Beyond the bound the planner
+    and adaptive execution choose a shuffle join.
+    """
+    n = small.count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on, how)
