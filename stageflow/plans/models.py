@@ -21,6 +21,7 @@ from stageflow.functions.time import utc_date
 from stageflow.operators.clean import require_columns
 from stageflow.operators.current import current_rows
 from stageflow.operators.distribution import stage_distribution
+from stageflow.operators.joins import join_checked
 from stageflow.operators.model import (
     fit_stage_model,
     fit_status_classifier,
@@ -341,7 +342,7 @@ def publish_scored_visits(spark: SparkSession, data_dir: str, model_dir: str | N
     scored = _scored(spark, data_dir, model_dir, extra=["site_code"]).select(
         "record_id", "site_code", "age", "updrs_iii", round_half_even("prediction").alias("stage"))
     sites = read_table(spark, data_dir, "sites", ["site_code", "site_name"])
-    out = scored.join(sites, "site_code", "left").select(
+    out = join_checked(scored, sites, "site_code", "left").select(
         "record_id", "site_code", "site_name", "age", "updrs_iii", "stage")
     return write_table(out, out_dir or work_dir(spark, "results", "scored_visits"), partition_by=["site_code"])
 
