@@ -288,3 +288,25 @@ def monthly_stage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.groupBy(F.date_format(utc_date("visit_ts"), "yyyy-MM").alias("visit_month"), "cohort").agg(
         F.count(F.lit(1)).alias("n_records"), F.avg((F.col(LABEL) > 0).cast("double")).alias("staged_share"),
         F.avg(stage).alias("mean_stage"))
+
+
+def visit_interval_by_cohort(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per cohort: intervals between a participant's consecutive current visits, in days.
+
+    Each visit's previous visit comes from the skew-safe lag, so a participant
+    with very many visits is spread over many tasks; the interval quantiles are
+    `percentile_approx` sketches (rank error at most 1/accuracy of the cohort's
+    intervals), the count, mean and maximum are exact.
+    """
+    df = _participant_visits(spark, data_dir).select("participant_code", "record_id", "visit_ts")
+    df = df.withColumn("_at", F.unix_micros("visit_ts"))
+    prev = previous_value(df, "participant_code", ["visit_ts", "record_id"], "_at", "_prev_at")
+    days = ((F.col("_at") - F.col("_prev_at")) / F.lit(86_400_000_000.0)).alias("days")
+    gaps = with_code_and_cohort(prev.filter(F.col("_prev_at").isNotNull()), "participant_code").select(
+        "cohort", days)
+    q = F.percentile_approx("days", [0.5, 0.9], accuracy)
+    return gaps.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("n_intervals"), F.avg("days").alias("mean_days"), q.alias("_q"),
+        F.max("days").alias("max_days")).select(
+        "cohort", "n_intervals", "mean_days", F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days"),
+        "max_days")

@@ -68,3 +68,31 @@ def test_landing_delay_quantiles_within_rank_error(spark, sf_mid):
             s = sorted(values)
             rank = sum(1 for v in s if v <= est + 1e-9)
             assert abs(rank - q * len(s)) <= 0.01 * len(s) + 1, (r.site_code, q)
+
+INTERVALS = """
+WITH cur AS (SELECT * FROM visit_records
+             QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY exported_at DESC) = 1),
+p AS (SELECT NULLIF(upper(trim(participant_code)), '') AS pc, record_id, visit_ts FROM cur
+      WHERE NULLIF(upper(trim(participant_code)), '') IS NOT NULL),
+l AS (SELECT pc, (epoch_us(visit_ts) - epoch_us(lag(visit_ts) OVER (PARTITION BY pc ORDER BY visit_ts, record_id)))
+             / 86400e6 AS days FROM p)
+SELECT regexp_extract(pc, '^([^0-9]*)', 1) AS cohort, days FROM l WHERE days IS NOT NULL
+"""
+
+
+def test_visit_intervals_match_brute_force(spark, sf_mid):
+    by_cohort = {}
+    for cohort, days in duck(sf_mid).execute(INTERVALS).fetchall():
+        by_cohort.setdefault(cohort, []).append(days)
+    rows = summaries.visit_interval_by_cohort(spark, sf_mid).collect()
+    assert {r.cohort for r in rows} == set(by_cohort)
+    for r in rows:
+        values = by_cohort[r.cohort]
+        assert r.n_intervals == len(values)
+        assert abs(r.mean_days - sum(values) / len(values)) < 1e-6
+        assert abs(r.max_days - max(values)) < 1e-6
+        s = sorted(values)
+        for q, est in ((0.5, r.p50_days), (0.9, r.p90_days)):
+            assert any(abs(est - v) < 1e-6 for v in s)
+            rank = sum(1 for v in s if v <= est + 1e-9)
+            assert abs(rank - q * len(s)) <= 0.01 * len(s) + 1, (r.cohort, q)
