@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stageflow.functions import rules as R
 from stageflow.functions.numbers import cell_kind, clean_number, is_padded, round_half_even
 from stageflow.functions.report import format_report
+from stageflow.functions.time import utc_date
 from stageflow.operators.current import current_with_counts
 from stageflow.operators.distribution import stage_distribution as _distribution
 from stageflow.operators.numbering import number_rows
@@ -190,3 +191,21 @@ def rated_hybrid_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current records per half-step bin of the floored rated stage, with each bin's share."""
     return _distribution(_floored(spark, data_dir), "stage")
+
+
+def site_data_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and UTC landing month: delivered rows and the share of model-input and label cells
+    that are missing (null or the missing token) or junk (neither missing nor a number).
+
+    All delivered rows count, repeats included, since the question is what each site sends.
+    """
+    raw = read_table(spark, data_dir, "visit_records", ["site_code", "exported_at", *VISIT_NUMERIC_COLUMNS])
+    kinds = raw.select("site_code", F.date_format(utc_date("exported_at"), "yyyy-MM").alias("landing_month"),
+                       *[cell_kind(c).alias(c) for c in VISIT_NUMERIC_COLUMNS])
+    n_cells = F.lit(float(len(VISIT_NUMERIC_COLUMNS)))
+    missing = sum(F.when(F.col(c).isin("null", "dash"), 1).otherwise(0) for c in VISIT_NUMERIC_COLUMNS)
+    junk = sum(F.when(F.col(c) == "other", 1).otherwise(0) for c in VISIT_NUMERIC_COLUMNS)
+    return kinds.groupBy("site_code", "landing_month").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        (F.sum(missing) / (F.count(F.lit(1)) * n_cells)).alias("missing_share"),
+        (F.sum(junk) / (F.count(F.lit(1)) * n_cells)).alias("junk_share"))
