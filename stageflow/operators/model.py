@@ -58,13 +58,23 @@ def _memory_mb(text: str | None) -> int | None:
 
 
 def stats_budget_mb(spark) -> int:
-    """Memory for split statistics per training pass: a quarter of an executor's memory
-    (the driver's in local mode), between 256 MB and 4 GB. A larger budget grows more
-    nodes per pass over the data, so fewer passes are needed."""
-    conf = spark.sparkContext.getConf()
-    local = spark.sparkContext.master.startswith("local")
-    mem = _memory_mb(conf.get("spark.driver.memory" if local else "spark.executor.memory", None)) or 1024
-    return max(256, min(4096, mem // 4))
+    """Memory for split statistics per training task and pass.
+
+    Every concurrently running task holds its own statistics, so the budget is a
+    quarter of the heap that runs them (the driver's real heap in local mode, an
+    executor's memory on a cluster) divided by the tasks that run at once, kept
+    between 64 MB and 1 GB. A larger budget grows more nodes per pass over the
+    data, so fewer passes are needed.
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if sc.master.startswith("local"):
+        heap_mb = int(sc._jvm.java.lang.Runtime.getRuntime().maxMemory()) // (1024 * 1024)
+        tasks = sc.defaultParallelism
+    else:
+        heap_mb = _memory_mb(conf.get("spark.executor.memory", None)) or 1024
+        tasks = int(conf.get("spark.executor.cores", "1")) // max(1, int(conf.get("spark.task.cpus", "1")))
+    return int(max(64, min(1024, heap_mb * 0.25 / max(1, tasks))))
 
 
 def _forest_settings(spark, trees: int, depth: int, seed: int, bins: int) -> dict:
