@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
+import os
+
 import pytest
 
 from stageflow.plans import requests, snapshot, summaries, uploads, visits
@@ -21,9 +24,17 @@ def job(name):
     raise LookupError(name)
 
 
+def run(name, spark, data_dir, scratch):
+    """Run a job; jobs that keep state between runs (streams, snapshot merges) get a fresh folder."""
+    fn = job(name)
+    if "out_dir" in inspect.signature(fn).parameters:
+        return fn(spark, data_dir, out_dir=os.path.join(scratch, name))
+    return fn(spark, data_dir)
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_statement(spark, sf_mid, name):
-    df = job(name)(spark, sf_mid)
+def test_job_matches_statement(spark, sf_mid, scratch, name):
+    df = run(name, spark, sf_mid, scratch)
     expected = duck(sf_mid).execute(STATEMENTS[name])
     cols = [d[0] for d in expected.description]
     assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
@@ -36,7 +47,7 @@ UNDEFINED_ON_ODD_ROWS = {"current_visit_records"}
 
 
 @pytest.mark.parametrize("name", sorted(set(STATEMENTS) - UNDEFINED_ON_ODD_ROWS))
-def test_job_matches_statement_on_odd_rows(spark, odd_dir, name):
-    df = job(name)(spark, odd_dir)
+def test_job_matches_statement_on_odd_rows(spark, odd_dir, scratch, name):
+    df = run(name, spark, odd_dir, scratch)
     expected = duck(odd_dir).execute(STATEMENTS[name])
     assert_same_rows(df.collect(), expected.fetchall(), name)
