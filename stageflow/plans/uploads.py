@@ -76,7 +76,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         F.when(F.size("_records") > 2, F.slice("_records", 3, F.greatest(F.size("_records") - 2, F.lit(1))))
         .otherwise(F.array().cast("array<array<string>>")).alias("_data"))
     df = df.withColumn("header", _trimmed(F.col("raw_header"))).withColumn("n_columns", F.size("raw_header"))
-    kept = F.filter("_data", lambda r: F.size(r) == F.col("n_columns"))
+    kept = F.filter("_data", lambda r: (F.size(r) == F.col("n_columns")) & (F.col("n_columns") > 0))
     return (df.withColumn("kept", kept)
             .withColumn("n_malformed", (F.size("_data") - F.size("kept")).cast("long"))
             .drop("_data"))
@@ -104,7 +104,7 @@ def raw_records(files: DataFrame) -> DataFrame:
 
     return recs.select(
         "upload_id", "file_name", "row_no",
-        normalize_code(F.element_at(r, CODE_POSITION)).alias("participant_code"),
+        normalize_code(F.try_element_at(r, F.lit(CODE_POSITION))).alias("participant_code"),
         raw("Age (years)").alias("age_raw"), raw("UPDRS III total (-)").alias("updrs_iii_raw"),
         raw(LABEL_CSV_HEADER).alias("hoehn_yahr_raw"))
 
@@ -163,7 +163,7 @@ def preview_uploads(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -
     files = parsed_files(spark, data_dir).withColumn("kept", F.slice("kept", 1, n))
     recs = _records(files)
     return recs.select("upload_id", F.col("row_no").cast("int").alias("row_no"),
-                       F.element_at("fields", CODE_POSITION).alias("participant_code"),
+                       F.try_element_at("fields", F.lit(CODE_POSITION)).alias("participant_code"),
                        F.size("fields").cast("int").alias("n_fields"))
 
 

@@ -89,3 +89,14 @@ def test_scoring_rejects_files_lacking_features(spark, upload_dir, sf_small):
     assert set(rej) == {3, 5} and "UPDRS III total (-)" in rej[3]
     row = scored.filter("upload_id = 2").first()
     assert (row.patient, row.age, row.updrs_iii) == (1, 51.0, 6.0)
+
+
+def test_blank_header_record_keeps_nothing(spark, scratch):
+    # Made-up body whose header record is blank, followed by blank lines.
+    body = "a,b\n\n\n\n"
+    df = spark.createDataFrame([(9, "S-009", "blank.csv", body)],
+                               "upload_id BIGINT, site_code STRING, file_name STRING, body STRING")
+    files = uploads.parse_files(df)
+    assert uploads.raw_records(files).count() == 0
+    audit = uploads.audit_files(files).first()
+    assert audit.n_data == 0 and not audit.accepted
