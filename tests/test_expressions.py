@@ -134,3 +134,16 @@ def test_floor_never_lowers_and_bands_are_monotone(spark, pairs):
     assert all(r.a >= r.s for r in rows)
     ordered = sorted(rows, key=lambda r: r.s)
     assert all(x.b <= y.b for x, y in zip(ordered, ordered[1:]))
+
+
+values = st.one_of(st.none(), st.floats(-10, 3000, allow_nan=False))
+
+
+@settings(max_examples=1, deadline=None)
+@given(st.lists(st.tuples(values, values, values, values, values, values), min_size=50, max_size=200))
+def test_reasons_never_empty_and_fallback_alone(spark, rows):
+    names = ["updrs_iii", "tremor_head", "facial_expression", "speech_score", "disease_duration", "levodopa_mg_day"]
+    df = spark.createDataFrame(rows, ", ".join(f"{n} DOUBLE" for n in names))
+    for r in df.select(R.reason_codes({n: n for n in names}).alias("r")).collect():
+        assert r.r
+        assert r.r == ["all_low"] or "all_low" not in r.r
