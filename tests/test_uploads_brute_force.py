@@ -15,9 +15,17 @@ REQUIRED = ["Age (years)", "UPDRS III total (-)", "Duration of disease from firs
             "19. Facial Expression", "20. Tremor at Rest - head", "Levodopa equivalent (mg/day)"]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} table folder")
+    return path
+
+
 @pytest.fixture(scope="module")
-def bodies(sf_mid):
-    path = os.path.join(sf_mid, "upload_files.parquet")
+def bodies(folder):
+    path = os.path.join(folder, "upload_files.parquet")
     rows = duckdb.connect().execute(f"SELECT upload_id, file_name, body FROM read_parquet('{path}')").fetchall()
     out = {}
     for uid, name, body in rows:
@@ -36,7 +44,7 @@ def _field(rec, names, name):
     return v if v != "" else None
 
 
-def test_parse_uploads(spark, sf_mid, bodies):
+def test_parse_uploads(spark, folder, bodies):
     want = []
     for uid, (name, header, kept, _) in bodies.items():
         names = [h.strip() for h in header]
@@ -44,14 +52,14 @@ def test_parse_uploads(spark, sf_mid, bodies):
             code = r[0].strip().upper() or None
             want.append((uid, name, i, code, _field(r, names, "Age (years)"),
                          _field(r, names, "UPDRS III total (-)"), _field(r, names, "Hoehn & Yahr scale (-)")))
-    got = [tuple(r) for r in uploads.parse_uploads(spark, sf_mid).collect()]
+    got = [tuple(r) for r in uploads.parse_uploads(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_header_audit_and_resolution(spark, sf_mid, bodies, scratch):
-    audit = {r.upload_id: r for r in uploads.upload_header_audit(spark, sf_mid, quarantine_dir=scratch).collect()}
+def test_header_audit_and_resolution(spark, folder, bodies, scratch):
+    audit = {r.upload_id: r for r in uploads.upload_header_audit(spark, folder, quarantine_dir=scratch).collect()}
     headers = {}
-    for r in uploads.resolve_upload_headers(spark, sf_mid).collect():
+    for r in uploads.resolve_upload_headers(spark, folder).collect():
         headers.setdefault(r.upload_id, []).append((r.position, r.raw_name, r.unique_name))
     for uid, (_, header, kept, malformed) in bodies.items():
         names = [h.strip() for h in header]
@@ -67,11 +75,11 @@ def test_header_audit_and_resolution(spark, sf_mid, bodies, scratch):
         assert sorted(headers[uid]) == [(i + 1, h, u) for i, (h, u) in enumerate(zip(header, unique))]
 
 
-def test_row_numbers_follow_upload_order(spark, sf_mid, bodies):
+def test_row_numbers_follow_upload_order(spark, folder, bodies):
     want, n = [], 0
     for uid in sorted(bodies):
         for i in range(1, len(bodies[uid][2]) + 1):
             n += 1
             want.append((uid, i, n))
-    got = sorted(tuple(r) for r in uploads.number_upload_rows(spark, sf_mid).collect())
+    got = sorted(tuple(r) for r in uploads.number_upload_rows(spark, folder).collect())
     assert got == want
