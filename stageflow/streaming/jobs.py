@@ -111,21 +111,28 @@ def _finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _append(df: DataFrame, out: str, table: str, available_now: bool, name: str) -> StreamingQuery:
+# Trigger interval of streams started for continuous operation.
+DEFAULT_INTERVAL = "1 minute"
+
+
+def _trigger(writer, available_now: bool, interval: str):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+
+
+def _append(df: DataFrame, out: str, table: str, available_now: bool, name: str,
+            interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Append a stream to a Parquet table with an exactly-once file sink."""
-    writer = (df.writeStream.format("parquet").outputMode("append")
+    writer = (df.writeStream.format("parquet").outputMode("append").queryName(name)
               .option("path", os.path.join(out, table))
               .option("checkpointLocation", os.path.join(out, "_checkpoint", table)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _trigger(writer, available_now, interval).start()
 
 
 def _foreach(df: DataFrame, out: str, name: str, fn: Callable[[DataFrame, int], None], available_now: bool,
-             output_mode: str = "append") -> StreamingQuery:
-    writer = (df.writeStream.outputMode(output_mode).foreachBatch(fn)
+             output_mode: str = "append", interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+    writer = (df.writeStream.outputMode(output_mode).foreachBatch(fn).queryName(name)
               .option("checkpointLocation", os.path.join(out, "_checkpoint", name)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _trigger(writer, available_now, interval).start()
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -149,13 +156,14 @@ def _cleaned_visits(stream: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- visit exports
 
 def start_dedupe_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        interval: str = DEFAULT_INTERVAL, max_files: int | None = None) -> StreamingQuery:
     """Pass each delivery (record_id, exported_at) downstream once, however late a copy comes."""
     out = stream_dir(spark, data_dir, "dedupe_visits", out_dir)
-    src = table_stream(spark, data_dir, "visit_records", VISIT_STREAM_SCHEMA)
+    src = table_stream(spark, data_dir, "visit_records", VISIT_STREAM_SCHEMA, max_files)
     unique = src.select("record_id", "exported_at", "participant_code", "site_code", "hoehn_yahr",
                         "updrs_iii_total").dropDuplicates(["record_id", "exported_at"])
-    return _append(unique, out, "deliveries", available_now, "dedupe_visits")
+    return _append(unique, out, "deliveries", available_now, "dedupe_visits", interval)
 
 
 def dedupe_visits_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -167,13 +175,14 @@ def dedupe_visits_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def start_clean_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True,
+                       interval: str = DEFAULT_INTERVAL, max_files: int | None = None) -> StreamingQuery:
     """Append each landed export's cleaned features to the feature version log."""
     out = stream_dir(spark, data_dir, "clean_visits", out_dir)
-    src = table_stream(spark, data_dir, "visit_records", VISIT_STREAM_SCHEMA)
+    src = table_stream(spark, data_dir, "visit_records", VISIT_STREAM_SCHEMA, max_files)
     cleaned = _cleaned_visits(src).select("record_id", "exported_at", *[f.name for f in FEATURES])
     return _append(cleaned.dropDuplicates(["record_id", "exported_at"]), out, "versions", available_now,
-                   "clean_visits")
+                   "clean_visits", interval)
 
 
 def clean_visits_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -185,18 +194,19 @@ def clean_visits_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def start_score_visits(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                       out_dir: str | None = None, available_now: bool = True) -> StreamingQuery:
+                       out_dir: str | None = None, available_now: bool = True,
+                       interval: str = DEFAULT_INTERVAL, max_files: int | None = None) -> StreamingQuery:
     """Score each landed export with the saved stage model and append it to the score version log."""
     out = stream_dir(spark, data_dir, "score_visits", out_dir)
     model = load_model(stage_model_dir(spark, model_dir))
     feats = model_features(model)
-    src = table_stream(spark, data_dir, "visit_records", VISIT_STREAM_SCHEMA)
+    src = table_stream(spark, data_dir, "visit_records", VISIT_STREAM_SCHEMA, max_files)
     shown = [*feats, *[f for f in ("age", "updrs_iii") if f not in feats]]
     cleaned = src.select("record_id", "exported_at",
                          *[clean_number(VISIT_SOURCE.get(f, f)).alias(f) for f in shown])
     scored = predict_stage(model, cleaned.dropDuplicates(["record_id", "exported_at"]), "prediction").select(
         "record_id", "exported_at", "age", "updrs_iii", round_half_even("prediction").alias("stage"))
-    return _append(scored, out, "versions", available_now, "score_visits")
+    return _append(scored, out, "versions", available_now, "score_visits", interval)
 
 
 def score_visits_stream(spark: SparkSession, data_dir: str, model_dir: str | None = None,
@@ -242,7 +252,8 @@ def band_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def start_band_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True,
+                      interval: str = DEFAULT_INTERVAL, max_files: int | None = None) -> StreamingQuery:
     """Keep counts of current records per site, visit day and severity band as exports land.
 
     Per record, the state holds the band of its current version; a newer
@@ -252,7 +263,7 @@ def start_band_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     with the number of exports) under its batch id.
     """
     out = stream_dir(spark, data_dir, "band_counts", out_dir)
-    src = table_stream(spark, data_dir, "visit_records", VISIT_STREAM_SCHEMA)
+    src = table_stream(spark, data_dir, "visit_records", VISIT_STREAM_SCHEMA, max_files)
     banded = _cleaned_visits(src).select(
         "record_id", "exported_at", "site_code", utc_date("visit_ts").alias("visit_date"),
         R.severity(R.stage_floor("hoehn_yahr", "updrs_iii")).alias("severity"))
@@ -264,7 +275,8 @@ def start_band_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     def publish(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.filter(F.col("n") > 0), path, batch_id)
 
-    return _foreach(counts, out, "band_counts", publish, available_now, output_mode="complete")
+    return _foreach(counts, out, "band_counts", publish, available_now, output_mode="complete",
+                    interval=interval)
 
 
 def band_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -279,13 +291,14 @@ def band_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # ------------------------------------------------------------------ requests
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    src = table_stream(spark, data_dir, "score_requests", REQUEST_STREAM_SCHEMA)
+def _requests(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    src = table_stream(spark, data_dir, "score_requests", REQUEST_STREAM_SCHEMA, max_files)
     return validate_ranges(fill_defaults(src.select(*REQUEST_COLUMNS).dropDuplicates(["request_id"])))
 
 
 def start_assess_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                          out_dir: str | None = None, available_now: bool = True) -> StreamingQuery:
+                          out_dir: str | None = None, available_now: bool = True,
+                          interval: str = DEFAULT_INTERVAL, max_files: int | None = None) -> StreamingQuery:
     """Assess requests as they arrive: valid ones to the results table, invalid ones to quarantine."""
     out = stream_dir(spark, data_dir, "assess_requests", out_dir)
     model = load_model(stage_model_dir(spark, model_dir))
@@ -296,7 +309,8 @@ def start_assess_requests(spark: SparkSession, data_dir: str, model_dir: str | N
         _write_batch(batch.filter(~F.col("valid")).drop("valid"), os.path.join(out, "quarantine"), batch_id)
         batch.unpersist()
 
-    return _foreach(_requests(spark, data_dir), out, "assess_requests", process, available_now)
+    return _foreach(_requests(spark, data_dir, max_files), out, "assess_requests", process, available_now,
+                    interval=interval)
 
 
 def assess_requests_stream(spark: SparkSession, data_dir: str, model_dir: str | None = None,
@@ -311,12 +325,13 @@ def assess_requests_stream(spark: SparkSession, data_dir: str, model_dir: str |
 
 
 def start_request_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         interval: str = DEFAULT_INTERVAL, max_files: int | None = None) -> StreamingQuery:
     """Raise one alert per distinct request breaking the form's ranges."""
     out = stream_dir(spark, data_dir, "request_alerts", out_dir)
-    alerts = _requests(spark, data_dir).filter(~F.col("valid")).select(
+    alerts = _requests(spark, data_dir, max_files).filter(~F.col("valid")).select(
         "request_id", "site_code", "received_at", "violations")
-    return _append(alerts, out, "alerts", available_now, "request_alerts")
+    return _append(alerts, out, "alerts", available_now, "request_alerts", interval)
 
 
 def request_violation_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -330,13 +345,14 @@ def request_violation_alerts_stream(spark: SparkSession, data_dir: str, out_dir:
 
 # ------------------------------------------------------------------- uploads
 
-def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    src = table_stream(spark, data_dir, "upload_files", UPLOAD_STREAM_SCHEMA)
+def _uploads(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    src = table_stream(spark, data_dir, "upload_files", UPLOAD_STREAM_SCHEMA, max_files)
     return src.dropDuplicates(["upload_id"])
 
 
 def start_ingest_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                         interval: str = DEFAULT_INTERVAL, max_files: int | None = None) -> StreamingQuery:
     """Parse each new upload once into the raw record table; files failing the header audit
     are also written, with the reason, to a quarantine table."""
     out = stream_dir(spark, data_dir, "ingest_uploads", out_dir)
@@ -349,7 +365,8 @@ def start_ingest_uploads(spark: SparkSession, data_dir: str, out_dir: str | None
         _write_batch(raw_records(files), os.path.join(out, "records"), batch_id)
         files.unpersist()
 
-    return _foreach(_uploads(spark, data_dir), out, "ingest_uploads", process, available_now)
+    return _foreach(_uploads(spark, data_dir, max_files), out, "ingest_uploads", process, available_now,
+                    interval=interval)
 
 
 def ingest_uploads_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -362,7 +379,8 @@ def ingest_uploads_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def start_score_uploads(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                        out_dir: str | None = None, available_now: bool = True) -> StreamingQuery:
+                        out_dir: str | None = None, available_now: bool = True,
+                        interval: str = DEFAULT_INTERVAL, max_files: int | None = None) -> StreamingQuery:
     """Score each new upload once; files lacking a feature column go to a rejected table."""
     out = stream_dir(spark, data_dir, "score_uploads", out_dir)
     model = load_model(stage_model_dir(spark, model_dir))
@@ -374,7 +392,8 @@ def start_score_uploads(spark: SparkSession, data_dir: str, model_dir: str | Non
         _write_batch(scored, os.path.join(out, "scored"), batch_id)
         files.unpersist()
 
-    return _foreach(_uploads(spark, data_dir), out, "score_uploads", process, available_now)
+    return _foreach(_uploads(spark, data_dir, max_files), out, "score_uploads", process, available_now,
+                    interval=interval)
 
 
 def score_uploads_stream(spark: SparkSession, data_dir: str, model_dir: str | None = None,
