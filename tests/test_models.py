@@ -121,3 +121,20 @@ def test_status_classifier_beats_majority(spark, sf_small, scratch):
     agree = sum(r.label == r.predicted for r in rows)
     majority = max(sum(r.label for r in rows), sum(1 - r.label for r in rows))
     assert agree >= majority
+
+
+@pytest.mark.parametrize("job", ["score_visits", "score_visits_hybrid", "predicted_stage_distribution",
+                                 "single_vs_bulk_gap", "rating_vs_prediction_gap"])
+def test_scoring_without_a_model_says_train_first(spark, sf_small, scratch, job):
+    with pytest.raises(ModelNotFoundError, match="train the model first"):
+        getattr(models, job)(spark, sf_small, model_dir=os.path.join(scratch, "no-model"))
+
+
+def test_assessment_without_a_model_fails_before_writing(spark, sf_small, scratch):
+    from stageflow.plans import requests
+
+    quarantine = os.path.join(scratch, "quarantine")
+    with pytest.raises(ModelNotFoundError):
+        requests.assess_requests(spark, sf_small, model_dir=os.path.join(scratch, "no-model"),
+                                 quarantine_dir=quarantine)
+    assert not os.path.exists(quarantine)
