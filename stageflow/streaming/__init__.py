@@ -1,0 +1 @@
+"""Structured Streaming versions of the jobs, restartable from their checkpoints."""
