@@ -73,3 +73,40 @@ def read_csv_folder(spark: SparkSession, path: str, glob: str = "*.[cC][sS][vV]"
     return files.select(F.xxhash64(F.col("_metadata.file_path")).alias("upload_id"),
                         F.lit(None).cast("string").alias("site_code"),
                         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
+
+
+def _first_file(spark: SparkSession, path: str) -> str:
+    """The first data file (by name) under `path`, or `path` itself when it is a file."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.getFileStatus(p).isDirectory():
+        return path
+    names = sorted(str(st.getPath().toString()) for st in fs.listStatus(p)
+                   if st.isFile() and not st.getPath().getName().startswith(("_", ".")))
+    if not names:
+        raise HeaderMismatchError(f"no files under {path}")
+    return names[0]
+
+
+def read_csv_lines(spark: SparkSession, path: str, data_pattern: str, header_record: int = 2) -> DataFrame:
+    """Read large exports whose data records are single lines, split across many tasks.
+
+    `read_csv` parses each file in one task because quoted line breaks (in the
+    header) make files unsplittable. When every data record sits on one line,
+    the header is taken from the start of the first file (by name; all files
+    must share it), and the data
+    lines are read in line mode (files split into blocks) and kept when their
+    text matches `data_pattern` (for example `^[A-Za-z]+[0-9]+,` for lines
+    starting with a participant code). Comment, blank and trailer lines fail the
+    pattern and are dropped.
+    """
+    head = (spark.read.option("multiLine", True).option("header", False).option("escape", '"')
+            .csv(_first_file(spark, path)).limit(header_record).collect())
+    if len(head) < header_record:
+        raise HeaderMismatchError(f"no header record found under {path}")
+    names = unique_names(trimmed_names([n if n is not None else "" for n in head[header_record - 1]]))
+    lines = spark.read.option("header", False).option("escape", '"').option("mode", "PERMISSIVE").schema(
+        ", ".join(f"`_c{i}` STRING" for i in range(len(names)))).csv(path)
+    text = F.concat_ws(",", *[F.coalesce(F.col(f"_c{i}"), F.lit("")) for i in range(len(names))])
+    return lines.filter(text.rlike(data_pattern)).toDF(*names)

@@ -11,7 +11,7 @@ from stageflow.operators.model import fit_stage_model
 from stageflow.plans import uploads
 from stageflow.plans.files import score_csv_files
 from stageflow.plans.visits import training_table
-from stageflow.sources.csv_files import HeaderMismatchError, read_csv, read_csv_folder
+from stageflow.sources.csv_files import HeaderMismatchError, read_csv, read_csv_folder, read_csv_lines
 from stageflow.sources.model_store import save_model
 
 # Made-up export content for the tests.
@@ -66,3 +66,15 @@ def test_folder_of_exports_feeds_upload_jobs(spark, scratch):
     recs = uploads.raw_records(files).collect()
     assert len(recs) == 3
     assert {r.participant_code for r in recs} == {"K1", "K2", "PD9"}
+
+
+def test_line_mode_reads_large_single_line_records(spark, scratch):
+    # Made-up export: a header with a quoted line break, a comment line, data lines and a trailer.
+    body = (",,G,G\nParticipant code,\"Age\n(years)\",x,x\n# comment\n"
+            + "".join(f"PD{i:05d},{30 + i % 50},{i},{i * 2}\n" for i in range(2000)) + "END OF FILE\n")
+    _write(os.path.join(scratch, "big"), "big.csv", body)
+    df = read_csv_lines(spark, os.path.join(scratch, "big"), r"^[A-Za-z]+[0-9]+,")
+    assert df.columns == ["Participant code", "Age\n(years)", "x", "x.1"]
+    rows = df.collect()
+    assert len(rows) == 2000
+    assert rows[0]["Participant code"].startswith("PD") and rows[0]["x.1"] is not None
