@@ -25,13 +25,12 @@ import os
 import sys
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from stageflow.functions import rules as R
 from stageflow.functions.numbers import clean_number, round_half_even
@@ -47,12 +46,12 @@ from stageflow.sources.model_store import load_model
 from stageflow.sources.tables import table_path
 from stageflow.spec import FEATURES, LABEL_VISIT_COLUMN
 
-# The state function below runs in Python workers; ship it by value.
+# The state processor below runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Version of the output layout below the default stream folders; a change of
 # layout starts new checkpoints instead of resuming incompatible ones.
-STREAM_LAYOUT = "v1"
+STREAM_LAYOUT = "v2"
 
 # Fixed schemas of the streamed tables (only the columns the jobs read).
 VISIT_STREAM_SCHEMA = (
@@ -226,29 +225,35 @@ _DELTA_SCHEMA = T.StructType([
 _BAND_STATE_SCHEMA = T.StructType([
     T.StructField("exported_at", T.TimestampType()), T.StructField("site_code", T.StringType()),
     T.StructField("visit_date", T.DateType()), T.StructField("severity", T.StringType())])
+# Keyed state of the band tracker lives in RocksDB: it scales to many keys, and the
+# row-based state API it enables avoids building a pandas frame per key.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
-def band_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+class BandTracker(StatefulProcessor):
     """Per record: when a newer version lands, move its count from the old band to the new one."""
-    latest = None
-    for pdf in batches:
-        if len(pdf):
-            at = pdf["exported_at"].to_numpy()
-            i = int(at.argmax())
-            if latest is None or at[i] > latest[0]:
-                latest = (at[i], pdf["site_code"].iat[i], pdf["visit_date"].iat[i], pdf["severity"].iat[i])
-    if latest is None:
-        return
-    new_at = pd.Timestamp(latest[0])
-    old = state.get if state.exists else None
-    if old is not None and pd.Timestamp(old[0]) >= new_at:
-        return
-    rows = {"site_code": [latest[1]], "visit_date": [latest[2]], "severity": [latest[3]], "delta": [1]}
-    if old is not None:
-        for col, value in zip(("site_code", "visit_date", "severity", "delta"), (old[1], old[2], old[3], -1)):
-            rows[col].append(value)
-    state.update((new_at.to_pydatetime(), latest[1], latest[2], latest[3]))
-    yield pd.DataFrame(rows)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.current = handle.getValueState("current", _BAND_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        latest = None
+        for r in rows:
+            if latest is None or r.exported_at > latest.exported_at:
+                latest = r
+        if latest is None:
+            return
+        old = self.current.get() if self.current.exists() else None
+        if old is not None and old[0] >= latest.exported_at:
+            return
+        self.current.update((latest.exported_at, latest.site_code, latest.visit_date, latest.severity))
+        yield Row(site_code=latest.site_code, visit_date=latest.visit_date, severity=latest.severity, delta=1)
+        if old is not None:
+            yield Row(site_code=old[1], visit_date=old[2], severity=old[3], delta=-1)
+
+    def close(self) -> None:
+        pass
 
 
 def start_band_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -256,8 +261,8 @@ def start_band_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
                       interval: str = DEFAULT_INTERVAL, max_files: int | None = None) -> StreamingQuery:
     """Keep counts of current records per site, visit day and severity band as exports land.
 
-    Per record, the state holds the band of its current version; a newer
-    version emits +1 for its band and -1 for the replaced one. A streaming sum
+    Per record, the state (RocksDB) holds the band of its current version; a
+    newer version emits +1 for its band and -1 for the replaced one. A streaming sum
     of those deltas holds the counts, which each micro-batch writes in full
     (the table has one row per site, day and band, so its size does not grow
     with the number of exports) under its batch id.
@@ -267,16 +272,24 @@ def start_band_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     banded = _cleaned_visits(src).select(
         "record_id", "exported_at", "site_code", utc_date("visit_ts").alias("visit_date"),
         R.severity(R.stage_floor("hoehn_yahr", "updrs_iii")).alias("severity"))
-    deltas = banded.groupBy("record_id").applyInPandasWithState(
-        band_deltas, _DELTA_SCHEMA, _BAND_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    deltas = banded.groupBy("record_id").transformWithState(BandTracker(), _DELTA_SCHEMA, "Append", "None")
     counts = deltas.groupBy("site_code", "visit_date", "severity").agg(F.sum("delta").alias("n"))
     path = os.path.join(out, "counts")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.filter(F.col("n") > 0), path, batch_id)
 
-    return _foreach(counts, out, "band_counts", publish, available_now, output_mode="complete",
-                    interval=interval)
+    # The query takes its own copy of the session settings when it starts.
+    previous = spark.conf.get(_PROVIDER_CONF, None)
+    spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    try:
+        return _foreach(counts, out, "band_counts", publish, available_now, output_mode="complete",
+                        interval=interval)
+    finally:
+        if previous is None:
+            spark.conf.unset(_PROVIDER_CONF)
+        else:
+            spark.conf.set(_PROVIDER_CONF, previous)
 
 
 def band_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
