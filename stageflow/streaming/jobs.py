@@ -51,7 +51,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Version of the output layout below the default stream folders; a change of
 # layout starts new checkpoints instead of resuming incompatible ones.
-STREAM_LAYOUT = "v2"
+STREAM_LAYOUT = "v3"
 
 # Fixed schemas of the streamed tables (only the columns the jobs read).
 VISIT_STREAM_SCHEMA = (
@@ -114,24 +114,45 @@ def _finish(query: StreamingQuery) -> None:
 DEFAULT_INTERVAL = "1 minute"
 
 
+# Keyed state (deduplication keys, current bands) lives in RocksDB, on local disk
+# with checkpointed changes, so it can outgrow executor memory; the row-based
+# state API used for band counts needs it too.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def _start(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a query with RocksDB state; the query keeps its own copy of the session settings,
+    so the session's setting is restored right after."""
+    previous = spark.conf.get(_PROVIDER_CONF, None)
+    spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(_PROVIDER_CONF)
+        else:
+            spark.conf.set(_PROVIDER_CONF, previous)
+
+
 def _append(df: DataFrame, out: str, table: str, available_now: bool, name: str,
             interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     """Append a stream to a Parquet table with an exactly-once file sink."""
     writer = (df.writeStream.format("parquet").outputMode("append").queryName(name)
               .option("path", os.path.join(out, table))
               .option("checkpointLocation", os.path.join(out, "_checkpoint", table)))
-    return _trigger(writer, available_now, interval).start()
+    return _start(df.sparkSession, _trigger(writer, available_now, interval))
 
 
 def _foreach(df: DataFrame, out: str, name: str, fn: Callable[[DataFrame, int], None], available_now: bool,
              output_mode: str = "append", interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(fn).queryName(name)
               .option("checkpointLocation", os.path.join(out, "_checkpoint", name)))
-    return _trigger(writer, available_now, interval).start()
+    return _start(df.sparkSession, _trigger(writer, available_now, interval))
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -225,11 +246,6 @@ _DELTA_SCHEMA = T.StructType([
 _BAND_STATE_SCHEMA = T.StructType([
     T.StructField("exported_at", T.TimestampType()), T.StructField("site_code", T.StringType()),
     T.StructField("visit_date", T.DateType()), T.StructField("severity", T.StringType())])
-# Keyed state of the band tracker lives in RocksDB: it scales to many keys, and the
-# row-based state API it enables avoids building a pandas frame per key.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-
 
 class BandTracker(StatefulProcessor):
     """Per record: when a newer version lands, move its count from the old band to the new one."""
@@ -279,17 +295,8 @@ def start_band_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     def publish(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.filter(F.col("n") > 0), path, batch_id)
 
-    # The query takes its own copy of the session settings when it starts.
-    previous = spark.conf.get(_PROVIDER_CONF, None)
-    spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
-    try:
-        return _foreach(counts, out, "band_counts", publish, available_now, output_mode="complete",
-                        interval=interval)
-    finally:
-        if previous is None:
-            spark.conf.unset(_PROVIDER_CONF)
-        else:
-            spark.conf.set(_PROVIDER_CONF, previous)
+    return _foreach(counts, out, "band_counts", publish, available_now, output_mode="complete",
+                    interval=interval)
 
 
 def band_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
