@@ -310,3 +310,25 @@ def visit_interval_by_cohort(spark: SparkSession, data_dir: str, accuracy: int =
         F.max("days").alias("max_days")).select(
         "cohort", "n_intervals", "mean_days", F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days"),
         "max_days")
+
+
+def consented_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current visit records that participants' consent allows using, with speech measures only
+    where speech recordings may be used.
+
+    Codes are matched after trimming and upper-casing. A visit is kept when its
+    participant is registered and has not withdrawn, or withdrew after the
+    visit; speech measures are kept only under full consent. The registry side
+    is broadcast when its size allows, otherwise both sides shuffle by code.
+    """
+    cur = current_visits(spark, data_dir, ["participant_code", "site_code", "visit_ts", "speech_reading",
+                                           "speech_monologue"]).withColumn("code", normalize_code("participant_code"))
+    registry = read_table(spark, data_dir, "participants", ["participant_code", "consent", "withdrawn_at"]).select(
+        normalize_code("participant_code").alias("code"), "consent", "withdrawn_at").filter(F.col("code").isNotNull())
+    joined = join_checked(cur.filter(F.col("code").isNotNull()), registry, "code")
+    allowed = (F.col("consent") != "withdrawn") | F.col("withdrawn_at").isNull() | (F.col("visit_ts") < F.col("withdrawn_at"))
+    speech = F.col("consent") == "full"
+    return joined.filter(allowed).select(
+        "record_id", F.col("code").alias("participant_code"), "site_code", "visit_ts", "consent",
+        F.when(speech, F.col("speech_reading")).alias("speech_reading"),
+        F.when(speech, F.col("speech_monologue")).alias("speech_monologue"))
