@@ -41,8 +41,6 @@ from stageflow.spec import (
     FEATURE_NAMES,
     FEATURES,
     LABEL,
-    STATUS_NEGATIVE,
-    STATUS_POSITIVE,
 )
 
 # Canonical feature name -> visit export column holding its raw text.
@@ -324,12 +322,6 @@ def train_acoustic_stage_model(spark: SparkSession, data_dir: str, model_dir: st
     return spark.createDataFrame(rows, "model STRING, n_features INT, n_train BIGINT, n_test BIGINT, mae DOUBLE")
 
 
-__all__ = [
-    "STATUS_NEGATIVE", "STATUS_POSITIVE", "predicted_stage_distribution", "rating_vs_prediction_gap",
-    "reload_model_and_score", "score_dual", "score_visits", "score_visits_hybrid", "single_vs_bulk_gap",
-    "stage_model_holdout_error", "stage_severity_why", "status_classifier_metrics",
-    "train_acoustic_stage_model", "train_stage_model", "train_status_classifier",
-]
 
 
 def publish_scored_visits(spark: SparkSession, data_dir: str, model_dir: str | None = None,
