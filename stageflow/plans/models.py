@@ -322,8 +322,6 @@ def train_acoustic_stage_model(spark: SparkSession, data_dir: str, model_dir: st
     return spark.createDataFrame(rows, "model STRING, n_features INT, n_train BIGINT, n_test BIGINT, mae DOUBLE")
 
 
-
-
 def publish_scored_visits(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """Write bulk stage scores of current records, partitioned by site, and return the stored table.
