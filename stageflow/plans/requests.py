@@ -105,3 +105,15 @@ def assess_requests(spark: SparkSession, data_dir: str, model_dir: str | None =
     write_table(prepared.filter(~F.col("valid")).drop("valid"),
                 quarantine_dir or work_dir(spark, "requests", "quarantine"))
     return assess(model, prepared.filter(F.col("valid")))
+
+
+def clinician_request_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clinician and week (Monday of the UTC request date): distinct requests, how many break the
+    form's ranges, and that share — to spot form misuse early."""
+    df = prepared_requests(distinct_requests(spark, data_dir))
+    day = utc_date("requested_at")
+    monday = F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
+    return df.groupBy("clinician_ref", monday.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.sum(F.when(F.col("valid"), 0).otherwise(1)).cast("long").alias("n_quarantined")).withColumn(
+        "quarantined_share", F.col("n_quarantined") / F.col("n_requests"))
