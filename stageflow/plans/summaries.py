@@ -332,3 +332,19 @@ def consented_visits(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id", F.col("code").alias("participant_code"), "site_code", "visit_ts", "consent",
         F.when(speech, F.col("speech_reading")).alias("speech_reading"),
         F.when(speech, F.col("speech_monologue")).alias("speech_monologue"))
+
+
+def site_speech_exam_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and cohort: current records and how many carry a complete speech exam (both tasks,
+    12 measures each, none missing or NaN) — where acoustic features can feed the models."""
+    cur = with_code_and_cohort(current_visits(spark, data_dir, ["site_code", "participant_code", "speech_reading",
+                                                                "speech_monologue"]))
+
+    def complete(c):
+        return F.coalesce(F.col(c).isNotNull() & (F.size(c) == 12)
+                          & F.forall(c, lambda x: x.isNotNull() & ~F.isnan(x)), F.lit(False))
+
+    full = complete("speech_reading") & complete("speech_monologue")
+    return cur.groupBy("site_code", "cohort").agg(
+        F.count(F.lit(1)).alias("n_records"), _sum_if(full).alias("n_complete")).withColumn(
+        "complete_share", F.col("n_complete") / F.col("n_records"))
