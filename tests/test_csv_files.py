@@ -78,3 +78,12 @@ def test_line_mode_reads_large_single_line_records(spark, scratch):
     rows = df.collect()
     assert len(rows) == 2000
     assert rows[0]["Participant code"].startswith("PD") and rows[0]["x.1"] is not None
+
+
+def test_crlf_exports_read_like_lf(spark, scratch):
+    _write(os.path.join(scratch, "lf"), "a.csv", AWKWARD)
+    _write(os.path.join(scratch, "crlf"), "a.csv", AWKWARD.replace("\n", "\r\n"))
+    lf = read_csv(spark, os.path.join(scratch, "lf"))
+    crlf = read_csv(spark, os.path.join(scratch, "crlf"))
+    assert crlf.columns[:2] == lf.columns[:2] and crlf.columns[3:] == lf.columns[3:]
+    assert sorted(tuple(r) for r in crlf.collect()) == sorted(tuple(r) for r in lf.collect())
