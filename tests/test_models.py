@@ -138,3 +138,13 @@ def test_assessment_without_a_model_fails_before_writing(spark, sf_small, scratc
         requests.assess_requests(spark, sf_small, model_dir=os.path.join(scratch, "no-model"),
                                  quarantine_dir=quarantine)
     assert not os.path.exists(quarantine)
+
+
+def test_model_jobs_on_odd_rows(spark, odd_dir, scratch):
+    current = visits.derive_stage_label(spark, odd_dir).count()
+    flagship = models.stage_severity_why(spark, odd_dir, trees=3, depth=2).collect()
+    assert len(flagship) == current and all(r.severity and r.reasons for r in flagship)
+    path = os.path.join(scratch, "odd-model")
+    models.train_stage_model(spark, odd_dir, model_dir=path, trees=3, depth=2).collect()
+    scored = models.score_visits(spark, odd_dir, model_dir=path).orderBy("patient").collect()
+    assert [r.patient for r in scored] == list(range(1, current + 1))
