@@ -169,7 +169,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, shard_
         "bits", "first_id", F.coalesce("root", "bits").alias("root"))
     named = stored(named, "groups")
     least = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(named.join(least, "root").select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")
+    # Stored, so that the last join has plain inputs, whose large groups of copies adaptive execution can split.
+    named = stored(named.join(least, "root").select("bits", "component_id"), "groups")
+    return prints.join(named, "bits").select("doc_id", "bits", "component_id")
 
 
 def one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
