@@ -20,7 +20,10 @@ packed once each. An empty table gives no sequences.
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,9 @@ SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 # Tokens whose tails are packed together; their ids take four bytes each.
 BLOCK_TOKENS = 4_000_000
 # Chunks remembered per worker; about 200 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+# A word and the ASCII signs after it, which the tokenizer separates.
+WORD_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 
 Piece = tuple[int | None, int, int, bytes, int]  # doc_id, start, length, ids, tokens of the document
 
@@ -51,15 +56,20 @@ class ChunkIds(dict):
         self.tokenizer, self.before, self.size = tokenizer, before, size
 
     def __missing__(self, chunk: str) -> bytes | None:
-        whole = chunk and not chunk[0].isspace()
-        ids = encoded(self.tokenizer, self.before + chunk) if whole else None
+        if not chunk or chunk[0].isspace():
+            ids = None
+        elif unit := WORD_AND_SIGNS.fullmatch(chunk):
+            ids = self[unit[1]] + encoded(self.tokenizer, unit[2])
+        else:
+            ids = encoded(self.tokenizer, self.before + chunk)
         if len(self) < self.size:
             self[chunk] = ids
         return ids
 
 
 def encoded(tokenizer: Tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextIds:
@@ -84,7 +94,10 @@ class TextIds:
             return encoded(self.tokenizer, text)
 
 
-_texts: dict[str, TextIds] = {}
+@cache
+def text_ids(path: str) -> TextIds:
+    """The encoder of one worker process, kept from task to task."""
+    return TextIds(path)
 
 
 def combinations(window: int) -> np.ndarray:
@@ -204,8 +217,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0,
                         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path = SparkFiles.get(file_name)
-        encode = _texts.get(path) or _texts.setdefault(path, TextIds(path))
+        encode = text_ids(SparkFiles.get(file_name))
         tokenized = ((doc_id.as_py(), encode(text.as_py() or "") + end)
                      for batch in batches for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True))
         out, size = [], 0
