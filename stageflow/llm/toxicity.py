@@ -251,10 +251,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = 1500, m
     They are chosen by a hash of `doc_id`, so the sample is the same each time.
     Texts over `max_chars` characters are left out of training (never of scoring).
     """
-    known = docs.join(labels.filter("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
-    short = known.filter(F.char_length("text") <= max_chars).select("text", "toxic", F.xxhash64("doc_id").alias("_draw"))
-    some = lambda label, n: short.filter(F.col("toxic") == label).orderBy("_draw", "text").limit(n)
-    return some(1, per_class).union(some(0, 2 * per_class)).select("text", "toxic")
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("_draw"))
+    some = lambda label, n: known.filter(F.col("toxic") == label).orderBy("_draw").limit(n)
+    # At most three times `per_class` short rows, so the documents need not be shuffled to find their texts.
+    drawn = some(1, per_class).union(some(0, 2 * per_class)).select("doc_id", "toxic")
+    return docs.join(F.broadcast(drawn), "doc_id").filter(F.char_length("text") <= max_chars).select("text", "toxic").orderBy("text", "toxic")
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> ToxicWords:
