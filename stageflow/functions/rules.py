@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stageflow.spec import BANDS, FALLBACK_CODE, RULES, STAGE_FLOORS, Band, Floor, Rule
+from stageflow.spec import BANDS, FALLBACK_CODE, FALLBACK_MESSAGE, RULES, STAGE_FLOORS, Band, Floor, Rule
 
 
 def _col(c: str | Column) -> Column:
@@ -75,12 +75,14 @@ def band_index(stage: str | Column, bands: Sequence[Band] = BANDS) -> Column:
 
 
 def reason_codes(values: Mapping[str, str | Column], rules: Sequence[Rule] = RULES,
-                 fallback: str = FALLBACK_CODE, messages: bool = False) -> Column:
+                 fallback: str | None = None, messages: bool = False) -> Column:
     """Array of the codes (or messages) of all rules that hold, in rule order.
 
     `values` maps each rule's feature name to its column. When no rule holds the
-    array holds the fallback alone, so it is never empty.
+    array holds the fallback alone (by default the code or message for "all low"),
+    so it is never empty.
     """
+    fallback = fallback or (FALLBACK_MESSAGE if messages else FALLBACK_CODE)
     hits = F.array_compact(F.array(*[
         F.when(_col(values[r.feature]) > F.lit(float(r.above)), F.lit(r.message if messages else r.code))
         for r in rules

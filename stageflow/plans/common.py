@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 from collections.abc import Sequence
@@ -37,6 +38,13 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, "stageflow", *parts)
 
 
+def source_key(spark: SparkSession, data_dir: str) -> str:
+    """A short name for a source folder, the same from any working directory."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hashlib.sha1(path.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString().encode()).hexdigest()[:12]
+
+
 def current_visits(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Current visit rows (latest export per record) holding `columns` plus key and version."""
     cols = list(dict.fromkeys(c for c in columns if c not in ("record_id", "exported_at")))
@@ -79,8 +87,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt:
     writer.save(path)
     reader = df.sparkSession.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).schema(df.schema)
-    back = reader.load(path)
-    # Partition values come back as inferred text; restore the written types.
-    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in partition_by
-                         else F.col(f.name) for f in df.schema.fields])
+        reader = reader.option("header", True)
+    # With the written schema no type is guessed, so a partition value such as `007` stays text.
+    return reader.schema(df.schema).load(path).select(*df.columns)

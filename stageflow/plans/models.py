@@ -31,7 +31,7 @@ from stageflow.operators.model import (
     predict_status,
 )
 from stageflow.operators.numbering import number_rows
-from stageflow.plans.common import cleaned_visits, with_code_and_cohort, work_dir, write_table
+from stageflow.plans.common import cleaned_visits, with_code_and_cohort, source_key, work_dir, write_table
 from stageflow.sources.model_store import load_model, save_model
 from stageflow.sources.tables import read_table
 from stageflow.spec import (
@@ -334,7 +334,7 @@ def publish_scored_visits(spark: SparkSession, data_dir: str, model_dir: str | N
     sites = read_table(spark, data_dir, "sites", ["site_code", "site_name"])
     out = join_checked(scored, sites, "site_code", "left").select(
         "record_id", "site_code", "site_name", "age", "updrs_iii", "stage")
-    return write_table(out, out_dir or work_dir(spark, "results", "scored_visits"), partition_by=["site_code"])
+    return write_table(out, out_dir or work_dir(spark, "results", "scored_visits", source_key(spark, data_dir)), partition_by=["site_code"])
 
 
 def stage_model_drift_by_month(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

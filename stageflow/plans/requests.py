@@ -17,7 +17,7 @@ from stageflow.functions.time import utc_date
 from stageflow.operators.current import distinct_by_key
 from stageflow.operators.model import predict_stage
 from stageflow.operators.requests import fill_defaults, validate_ranges
-from stageflow.plans.common import work_dir, write_table
+from stageflow.plans.common import source_key, work_dir, write_table
 from stageflow.plans.models import stage_model_dir
 from stageflow.sources.model_store import load_model
 from stageflow.sources.tables import read_table
@@ -69,7 +69,7 @@ def quarantine_invalid_requests(spark: SparkSession, data_dir: str, out_dir: str
     tables (quarantined rows keep their violations). The counts are read back
     from what was written.
     """
-    path = out_dir or work_dir(spark, "requests", "validated")
+    path = out_dir or work_dir(spark, "requests", "validated", source_key(spark, data_dir))
     df = prepared_requests(distinct_requests(spark, data_dir)).withColumn(
         "outcome", F.when(F.col("valid"), F.lit("accepted")).otherwise(F.lit("quarantined")))
     stored = write_table(df.drop("valid"), path, partition_by=["outcome"])
@@ -103,7 +103,7 @@ def assess_requests(spark: SparkSession, data_dir: str, model_dir: str | None =
     model = load_model(stage_model_dir(spark, model_dir))
     prepared = prepared_requests(distinct_requests(spark, data_dir))
     write_table(prepared.filter(~F.col("valid")).drop("valid"),
-                quarantine_dir or work_dir(spark, "requests", "quarantine"))
+                quarantine_dir or work_dir(spark, "requests", "quarantine", source_key(spark, data_dir)))
     return assess(model, prepared.filter(F.col("valid")))
 
 

@@ -18,7 +18,6 @@ keyed by record and batch), never one driver-side loop per batch.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.time import utc_date
 from stageflow.operators.current import current_rows
-from stageflow.plans.common import work_dir
+from stageflow.plans.common import source_key, work_dir
 from stageflow.sources.tables import read_table
 
 SNAPSHOT_COLUMNS = ("record_id", "exported_at", "participant_code", "site_code", "hoehn_yahr", "updrs_iii_total")
@@ -55,20 +54,24 @@ def last_merged_batch(spark: SparkSession, out: str) -> str | None:
 def merge_batches(visits: DataFrame, out: str) -> str | None:
     """Merge export rows (any number of batches) into the version table at `out`.
 
-    Returns the last batch merged. Batches at or before the recorded marker are
-    skipped, so re-running after a stop resumes where the last run ended.
+    Returns the last batch merged. Batches before the recorded one are skipped,
+    so re-running after a stop resumes where the last run ended. The recorded
+    batch is looked at again, since more exports may have landed in its month;
+    only versions that the table lacks are added, and no stored file changes.
     """
     spark = visits.sparkSession
     done = last_merged_batch(spark, out)
     rows = visits.select(*SNAPSHOT_COLUMNS).withColumn(BATCH, batch_of())
     if done is not None:
-        rows = rows.filter(F.col(BATCH) > F.lit(done))
+        rows = rows.filter(F.col(BATCH) >= F.lit(done))
     # Latest version of each record within each batch; copies combine map-side.
     latest = F.max_by(F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS]), F.col("exported_at"))
     per_batch = rows.groupBy("record_id", BATCH).agg(latest.alias("_v")).select(
         *[F.col(f"_v.{c}").alias(c) for c in SNAPSHOT_COLUMNS], BATCH)
-    (per_batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(os.path.join(out, "versions")))
+    if done is not None:
+        stored = spark.read.parquet(os.path.join(out, "versions")).filter(F.col(BATCH) >= F.lit(done))
+        per_batch = per_batch.join(stored.select("record_id", "exported_at"), ["record_id", "exported_at"], "left_anti").select(per_batch.columns)
+    per_batch.write.mode("append").partitionBy(BATCH).parquet(os.path.join(out, "versions"))
     merged = spark.read.parquet(os.path.join(out, "versions")).agg(F.max(BATCH)).first()[0]
     if merged is not None and (done is None or merged > done):
         spark.createDataFrame([(merged,)], "last_batch STRING").coalesce(1).write.mode("overwrite").json(
@@ -84,7 +87,6 @@ def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 def upsert_visit_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all landed visit export batches into the snapshot and return it."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    out = out_dir or work_dir(spark, "snapshots", "visits", key)
+    out = out_dir or work_dir(spark, "snapshots", "visits", source_key(spark, data_dir))
     merge_batches(read_table(spark, data_dir, "visit_records", list(SNAPSHOT_COLUMNS)), out)
     return read_snapshot(spark, out)

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from stageflow.functions import rules as R
 from stageflow.functions.codes import normalize_code
-from stageflow.functions.numbers import parse_number, trim_ws
+from stageflow.functions.numbers import clean_number, parse_number, trim_ws
 from stageflow.functions.time import utc_date
 from stageflow.operators.joins import join_checked
 from stageflow.operators.sequence import previous_value
 from stageflow.plans.common import cleaned_visits, current_visits, with_code_and_cohort
 from stageflow.sources.tables import read_table
-from stageflow.spec import FALLBACK_CODE, FEATURE_NAMES, LABEL, RULES, UPDRS_ITEMS
+from stageflow.spec import FALLBACK_CODE, FEATURE_NAMES, LABEL, LABEL_VISIT_COLUMN, RULES, UPDRS_ITEMS
 
 _DAYS_PER_YEAR = 365.25
 
@@ -317,16 +317,19 @@ def consented_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     where speech recordings may be used.
 
     Codes are matched after trimming and upper-casing. A visit is kept when its
-    participant is registered and has not withdrawn, or withdrew after the
-    visit; speech measures are kept only under full consent. The registry side
-    is broadcast when its size allows, otherwise both sides shuffle by code.
+    participant is registered and has not withdrawn, or is known to have
+    withdrawn after the visit; speech measures are kept only under full consent.
+    If several enrolments share a code, the strictest consent among them counts.
     """
     cur = current_visits(spark, data_dir, ["participant_code", "site_code", "visit_ts", "speech_reading",
                                            "speech_monologue"]).withColumn("code", normalize_code("participant_code"))
-    registry = read_table(spark, data_dir, "participants", ["participant_code", "consent", "withdrawn_at"]).select(
-        normalize_code("participant_code").alias("code"), "consent", "withdrawn_at").filter(F.col("code").isNotNull())
-    joined = join_checked(cur.filter(F.col("code").isNotNull()), registry, "code")
-    allowed = (F.col("consent") != "withdrawn") | F.col("withdrawn_at").isNull() | (F.col("visit_ts") < F.col("withdrawn_at"))
+    freedom = F.when(F.col("consent") == "full", 2).when(F.col("consent") == "no_speech", 1).otherwise(0)
+    registry = (read_table(spark, data_dir, "participants", ["participant_code", "consent", "withdrawn_at"])
+                .groupBy(normalize_code("participant_code").alias("code"))
+                .agg(F.min(F.struct(freedom.alias("freedom"), "withdrawn_at", "consent")).alias("r"))
+                .select("code", "r.consent", "r.withdrawn_at"))
+    joined = cur.join(registry, "code")
+    allowed = F.col("consent").isin("full", "no_speech") | (F.col("visit_ts") < F.col("withdrawn_at"))
     speech = F.col("consent") == "full"
     return joined.filter(allowed).select(
         "record_id", F.col("code").alias("participant_code"), "site_code", "visit_ts", "consent",
@@ -348,3 +351,20 @@ def site_speech_exam_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.groupBy("site_code", "cohort").agg(
         F.count(F.lit(1)).alias("n_records"), _sum_if(full).alias("n_complete")).withColumn(
         "complete_share", F.col("n_complete") / F.col("n_records"))
+
+
+def participant_enrolment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and UTC month of enrolment: participants enrolled, with any visit record, and staged at least once.
+
+    Visits are reduced to one row per participant code before they meet the
+    registry, so repeated exports and busy participants cost nothing there.
+    """
+    seen = (current_visits(spark, data_dir, ["participant_code", LABEL_VISIT_COLUMN])
+            .groupBy(normalize_code("participant_code").alias("code"))
+            .agg(F.max(clean_number(LABEL_VISIT_COLUMN) > 0).alias("staged")).filter(F.col("code").isNotNull()))
+    enrolled = read_table(spark, data_dir, "participants", ["participant_code", "site_code", "enrolled_at"]).select(
+        normalize_code("participant_code").alias("code"), "site_code",
+        F.trunc(utc_date("enrolled_at"), "month").alias("enrolment_month"))
+    return enrolled.join(seen, "code", "left").groupBy("site_code", "enrolment_month").agg(
+        F.count(F.lit(1)).alias("n_enrolled"), _sum_if(F.col("staged").isNotNull()).alias("n_visited"),
+        _sum_if(F.coalesce("staged", F.lit(False))).alias("n_staged"))

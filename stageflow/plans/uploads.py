@@ -22,7 +22,7 @@ from stageflow.operators.joins import join_checked
 from stageflow.operators.materialize import materialize
 from stageflow.operators.model import model_features, predict_stage
 from stageflow.operators.numbering import number_rows
-from stageflow.plans.common import work_dir, write_table
+from stageflow.plans.common import source_key, work_dir, write_table
 from stageflow.plans.models import stage_model_dir
 from stageflow.sources.csv_text import csv_records
 from stageflow.sources.model_store import load_model
@@ -133,7 +133,7 @@ def upload_header_audit(spark: SparkSession, data_dir: str, quarantine_dir: str
     columns, and whether the file is accepted. Files not accepted are written, with their
     reason, to a quarantine table."""
     audit = audit_files(parsed_files(spark, data_dir))
-    path = quarantine_dir or work_dir(spark, "uploads", "audit")
+    path = quarantine_dir or work_dir(spark, "uploads", "audit", source_key(spark, data_dir))
     # One write, partitioned by the decision: `<path>/accepted=false` is the quarantine table.
     stored = write_table(audit.withColumn("reason", audit_reason()), path, partition_by=["accepted"])
     return stored.select(*audit.columns)
@@ -221,7 +221,7 @@ def score_uploads(spark: SparkSession, data_dir: str, model_dir: str | None = No
     to `<out>/rejected`) and give no rows. Returns the scores as stored.
     """
     model = load_model(stage_model_dir(spark, model_dir))
-    out = out_dir or work_dir(spark, "uploads", "scores")
+    out = out_dir or work_dir(spark, "uploads", "scores", source_key(spark, data_dir))
     # Parsed once: both the rejected-file table and the scores read these rows.
     files = materialize(parsed_files(spark, data_dir))
     scored, rejected = scored_uploads(files, model)

@@ -18,7 +18,7 @@ from stageflow.operators.current import current_with_counts
 from stageflow.operators.distribution import stage_distribution as _distribution
 from stageflow.operators.numbering import number_rows
 from stageflow.operators.rules import explode_reasons as _explode
-from stageflow.plans.common import cleaned_visits, current_visits, work_dir, write_table
+from stageflow.plans.common import cleaned_visits, current_visits, source_key, work_dir, write_table
 from stageflow.sources.tables import read_table
 from stageflow.spec import FEATURE_NAMES, LABEL, RULES, VISIT_NUMERIC_COLUMNS
 
@@ -71,7 +71,7 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the training table as Parquet and return it as read back from storage."""
-    path = out_dir or work_dir(spark, "training_table")
+    path = out_dir or work_dir(spark, "training_table", source_key(spark, data_dir))
     return write_table(training_table(spark, data_dir), path)
 
 
@@ -112,7 +112,7 @@ def unparsable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_unparsable_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the unparsable cells to a quarantine table and return them as stored."""
-    path = out_dir or work_dir(spark, "quarantine", "visit_cells")
+    path = out_dir or work_dir(spark, "quarantine", "visit_cells", source_key(spark, data_dir))
     return write_table(unparsable_cells(spark, data_dir), path)
 
 

@@ -15,11 +15,14 @@ repeat. Two readers:
 
 from __future__ import annotations
 
+from fnmatch import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stageflow.operators.clean import trimmed_names, unique_names
 
+MAX_COLUMNS = 5000
 _FILE = "_file"
 _POS = "_pos"
 
@@ -42,7 +45,11 @@ def read_csv(spark: SparkSession, path: str, header_record: int = 2, glob: str |
         .option("inferSchema", False).option("mode", "PERMISSIVE")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.csv(path)
+    # Spark would take the width from the first record, which may be narrower than the header.
+    first = reader.schema(_text_columns(MAX_COLUMNS)).csv(_first_file(spark, path, glob)).limit(header_record).collect()
+    width = max((i for i, v in enumerate(first[-1]) if v is not None), default=0) + 1 if first else 1
+    # One column more shows headers of other files that are wider.
+    raw = reader.schema(_text_columns(width + 1)).csv(path)
     fields = raw.columns
     tagged = raw.select(*fields, F.col("_metadata.file_path").alias(_FILE)).withColumn(
         "_id", F.monotonically_increasing_id())
@@ -75,18 +82,28 @@ def read_csv_folder(spark: SparkSession, path: str, glob: str = "*.[cC][sS][vV]"
                         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
 
 
-def _first_file(spark: SparkSession, path: str) -> str:
+def _text_columns(n: int) -> str:
+    return ", ".join(f"`_c{i}` STRING" for i in range(n))
+
+
+def _first_file(spark: SparkSession, path: str, glob: str | None = None) -> str:
     """The first data file (by name) under `path`, or `path` itself when it is a file."""
+    return _data_files(spark, path, glob)[0]
+
+
+def _data_files(spark: SparkSession, path: str, glob: str | None = None) -> list[str]:
+    """Data files under `path` by name, or `path` itself when it is a file."""
     sc = spark.sparkContext
     p = sc._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
     if not fs.getFileStatus(p).isDirectory():
-        return path
+        return [path]
     names = sorted(str(st.getPath().toString()) for st in fs.listStatus(p)
-                   if st.isFile() and not st.getPath().getName().startswith(("_", ".")))
+                   if st.isFile() and not st.getPath().getName().startswith(("_", "."))
+                   and (glob is None or fnmatch(st.getPath().getName(), glob)))
     if not names:
         raise HeaderMismatchError(f"no files under {path}")
-    return names[0]
+    return names
 
 
 def read_csv_lines(spark: SparkSession, path: str, data_pattern: str, header_record: int = 2) -> DataFrame:
@@ -94,18 +111,20 @@ def read_csv_lines(spark: SparkSession, path: str, data_pattern: str, header_rec
 
     `read_csv` parses each file in one task because quoted line breaks (in the
     header) make files unsplittable. When every data record sits on one line,
-    the header is taken from the start of the first file (by name; all files
-    must share it), and the data
-    lines are read in line mode (files split into blocks) and kept when their
+    the header is taken from the start of each file (one short read per file; files
+    that differ in it are rejected), and the data lines are read in line mode (files split into blocks) and kept when their
     text matches `data_pattern` (for example `^[A-Za-z]+[0-9]+,` for lines
     starting with a participant code). Comment, blank and trailer lines fail the
     pattern and are dropped.
     """
-    head = (spark.read.option("multiLine", True).option("header", False).option("escape", '"')
-            .csv(_first_file(spark, path)).limit(header_record).collect())
-    if len(head) < header_record:
-        raise HeaderMismatchError(f"no header record found under {path}")
-    names = unique_names(trimmed_names([n if n is not None else "" for n in head[header_record - 1]]))
+    reader = spark.read.option("multiLine", True).option("header", False).option("escape", '"').schema(_text_columns(MAX_COLUMNS))
+    heads = [reader.csv(file).limit(header_record).collect() for file in _data_files(spark, path)]
+    if any(len(h) < header_record for h in heads):
+        raise HeaderMismatchError(f"no header record found in a file under {path}")
+    if any(h[-1] != heads[0][-1] for h in heads):
+        raise HeaderMismatchError(f"files under {path} do not share one header record")
+    width = max((i for i, v in enumerate(heads[0][-1]) if v is not None), default=0) + 1
+    names = unique_names(trimmed_names([n if n is not None else "" for n in heads[0][-1][:width]]))
     lines = spark.read.option("header", False).option("escape", '"').option("mode", "PERMISSIVE").schema(
         ", ".join(f"`_c{i}` STRING" for i in range(len(names)))).csv(path)
     text = F.concat_ws(",", *[F.coalesce(F.col(f"_c{i}"), F.lit("")) for i in range(len(names))])

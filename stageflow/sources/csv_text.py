@@ -34,6 +34,7 @@ def split_records(text: str | None) -> list[list[str]] | None:
     """All records of one CSV text as lists of fields (`"` quoting, doubled quotes, CR/LF line ends)."""
     if text is None:
         return None
+    csv.field_size_limit(sys.maxsize)  # notes and unclosed quotes can make very long fields
     return list(csv.reader(io.StringIO(text, newline=""), strict=False))
 
 

@@ -118,15 +118,15 @@ class Rule:
 
 # Explanation rules in output order; all comparisons are strict and age has no rule.
 RULES: tuple[Rule, ...] = (
-    Rule("motor", "updrs_iii", 30.0, "High UPDRS III indicates significant motor impairment"),
-    Rule("tremor", "tremor_head", 2.0, "Tremor contributes to progression"),
-    Rule("facial", "facial_expression", 2.0, "Reduced facial expression suggests motor symptoms"),
-    Rule("speech", "speech_score", 2.0, "Speech impairment is a Parkinson’s indicator"),
-    Rule("duration", "disease_duration", 5.0, "Long disease duration increases stage severity"),
-    Rule("medication", "levodopa_mg_day", 500.0, "Higher medication dosage suggests advanced condition"),
+    Rule("motor", "updrs_iii", 30.0, "The motor examination score is high."),
+    Rule("tremor", "tremor_head", 2.0, "The head trembles clearly at rest."),
+    Rule("facial", "facial_expression", 2.0, "The face shows little movement."),
+    Rule("speech", "speech_score", 2.0, "Speech is noticeably affected."),
+    Rule("duration", "disease_duration", 5.0, "Symptoms began more than five years ago."),
+    Rule("medication", "levodopa_mg_day", 500.0, "The daily levodopa dose is high."),
 )
 FALLBACK_CODE = "all_low"
-FALLBACK_MESSAGE = "All indicators are low → likely healthy or early-stage"
+FALLBACK_MESSAGE = "No indicator is above its threshold."
 
 # Status classes of the binary classifier.
 STATUS_POSITIVE = "Parkinson's"

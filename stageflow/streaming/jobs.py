@@ -20,7 +20,6 @@ running query for continuous operation.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import sys
 from collections.abc import Callable, Iterator
@@ -38,7 +37,7 @@ from stageflow.functions.time import utc_date
 from stageflow.operators.current import current_rows
 from stageflow.operators.model import model_features, predict_stage
 from stageflow.operators.requests import fill_defaults, validate_ranges
-from stageflow.plans.common import work_dir
+from stageflow.plans.common import source_key, work_dir
 from stageflow.plans.models import VISIT_SOURCE, stage_model_dir
 from stageflow.plans.requests import REQUEST_COLUMNS, assess
 from stageflow.plans.uploads import audit_files, audit_reason, parse_files, raw_records, scored_uploads
@@ -77,8 +76,7 @@ def stream_dir(spark: SparkSession, data_dir: str, job: str, out_dir: str | None
     """
     if out_dir:
         return out_dir
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return work_dir(spark, "streams", STREAM_LAYOUT, job, key)
+    return work_dir(spark, "streams", STREAM_LAYOUT, job, source_key(spark, data_dir))
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -243,8 +241,9 @@ def score_visits_stream(spark: SparkSession, data_dir: str, model_dir: str | Non
 _DELTA_SCHEMA = T.StructType([
     T.StructField("site_code", T.StringType()), T.StructField("visit_date", T.DateType()),
     T.StructField("severity", T.StringType()), T.StructField("delta", T.LongType())])
+# Versions are compared as microseconds, which mean the same in rows and in restored state.
 _BAND_STATE_SCHEMA = T.StructType([
-    T.StructField("exported_at", T.TimestampType()), T.StructField("site_code", T.StringType()),
+    T.StructField("version", T.LongType()), T.StructField("site_code", T.StringType()),
     T.StructField("visit_date", T.DateType()), T.StructField("severity", T.StringType())])
 
 class BandTracker(StatefulProcessor):
@@ -256,14 +255,14 @@ class BandTracker(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         latest = None
         for r in rows:
-            if latest is None or r.exported_at > latest.exported_at:
+            if latest is None or r.version > latest.version:
                 latest = r
         if latest is None:
             return
         old = self.current.get() if self.current.exists() else None
-        if old is not None and old[0] >= latest.exported_at:
+        if old is not None and old[0] >= latest.version:
             return
-        self.current.update((latest.exported_at, latest.site_code, latest.visit_date, latest.severity))
+        self.current.update((latest.version, latest.site_code, latest.visit_date, latest.severity))
         yield Row(site_code=latest.site_code, visit_date=latest.visit_date, severity=latest.severity, delta=1)
         if old is not None:
             yield Row(site_code=old[1], visit_date=old[2], severity=old[3], delta=-1)
@@ -286,7 +285,7 @@ def start_band_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = stream_dir(spark, data_dir, "band_counts", out_dir)
     src = table_stream(spark, data_dir, "visit_records", VISIT_STREAM_SCHEMA, max_files)
     banded = _cleaned_visits(src).select(
-        "record_id", "exported_at", "site_code", utc_date("visit_ts").alias("visit_date"),
+        "record_id", F.unix_micros("exported_at").alias("version"), "site_code", utc_date("visit_ts").alias("visit_date"),
         R.severity(R.stage_floor("hoehn_yahr", "updrs_iii")).alias("severity"))
     deltas = banded.groupBy("record_id").transformWithState(BandTracker(), _DELTA_SCHEMA, "Append", "None")
     counts = deltas.groupBy("site_code", "visit_date", "severity").agg(F.sum("delta").alias("n"))

@@ -87,3 +87,24 @@ def test_crlf_exports_read_like_lf(spark, scratch):
     crlf = read_csv(spark, os.path.join(scratch, "crlf"))
     assert crlf.columns[:2] == lf.columns[:2] and crlf.columns[3:] == lf.columns[3:]
     assert sorted(tuple(r) for r in crlf.collect()) == sorted(tuple(r) for r in lf.collect())
+
+
+def test_narrow_first_record_keeps_all_columns(spark, scratch):
+    _write(scratch, "a.csv", "G1,G2\nid,a,b\nk1,1,2\n")
+    df = read_csv(spark, scratch)
+    assert df.columns == ["id", "a", "b"] and [tuple(r) for r in df.collect()] == [("k1", "1", "2")]
+
+
+def test_line_reader_rejects_other_column_orders(spark, scratch):
+    _write(scratch, "a.csv", "g,g,g\nid,a,b\nk1,1,2\n")
+    _write(scratch, "b.csv", "g,g,g\nid,b,a\nk2,2,1\n")
+    with pytest.raises(HeaderMismatchError):
+        read_csv_lines(spark, scratch, "^k[0-9]+,")
+
+
+def test_long_field_and_unclosed_quote_leave_other_files_alone(spark):
+    from stageflow.sources.csv_text import csv_records
+    bodies = [(1, "a,b\n1," + "x" * 200_000), (2, 'a,b\n1,"never closed\n' + "y" * 200_000), (3, "a,b\n1,2")]
+    got = {r.id: r.n for r in spark.createDataFrame(bodies, "id int, body string").select(
+        "id", csv_records("body").alias("r")).selectExpr("id", "size(r) AS n").collect()}
+    assert got == {1: 2, 2: 2, 3: 2}

@@ -141,3 +141,27 @@ def test_replayed_batches_write_once(spark, sf_small, small_model, scratch):
     _forget_last_commit(os.path.join(out, "_checkpoint", "band_counts"))
     again = sorted(tuple(r) for r in streams.band_counts_stream(spark, sf_small, out_dir=out).collect())
     assert again == first
+
+
+def test_snapshot_merges_exports_that_land_later_in_the_last_month(spark, sf_small, scratch):
+    src = spark.read.parquet(os.path.join(sf_small, "visit_records.parquet"))
+    out = os.path.join(scratch, "mid-month")
+    snapshot.merge_batches(src.filter(F.col("exported_at") < "2023-06-15"), out)
+    snapshot.merge_batches(src, out)
+    assert snapshot.read_snapshot(spark, out).count() == src.select("record_id").distinct().count()
+
+
+def test_band_counts_move_when_a_later_batch_corrects_a_record(spark, scratch):
+    # Made-up exports: the same visit, first in one band, then corrected to another.
+    visit = ("record_id long, participant_code string, site_code string, visit_ts timestamp, exported_at timestamp, "
+             "hoehn_yahr string, updrs_iii_total string")
+    folder = os.path.join(scratch, "visit_records.parquet")
+
+    def land(stage, day):
+        row = spark.createDataFrame([(1, "PD000000001", "S-001", None, None, stage, "10")], visit)
+        full = row.withColumn("visit_ts", F.lit("2023-01-01").cast("timestamp")).withColumn("exported_at", F.lit(day).cast("timestamp"))
+        full.write.mode("append").parquet(folder)
+        return {r.severity: r.n for r in streams.band_counts_stream(spark, scratch, out_dir=os.path.join(scratch, "out")).collect()}
+
+    assert land("1", "2023-01-02") == {"Stage 1 (Mild)": 1}
+    assert land("3", "2023-02-02") == {"Stage 3 (Advanced)": 1}
