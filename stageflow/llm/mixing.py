@@ -143,10 +143,11 @@ def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
                        words_taken().alias("_taken")).filter("_taken > 0").dropDuplicates(["_id", "_size"])
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     joined = docs.withColumn("_words", size).join(parts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_size")))
-    pieces = F.when(F.size("blocks") > 0, F.array(F.array_join(
-        F.flatten(F.transform("blocks", lambda b: F.slice("_parts", (b["start"] + 1).cast("int"), (b["stop"] - b["start"]).cast("int")))), "")))
+    # The words are bound to a variable of their own: named inside the inner function, they would be split anew for each block.
+    pieces = F.when(F.size("blocks") > 0, F.transform(F.array(words), lambda all_words: F.array_join(F.flatten(F.transform(
+        "blocks", lambda b: F.slice(all_words, (b["start"] + 1).cast("int"), (b["stop"] - b["start"]).cast("int")))), "")))
     text = F.array_join(F.concat(F.array_repeat("text", F.col("repeats").cast("int")), F.coalesce(pieces, F.array().cast("array<string>"))), "\n")
-    changed = joined.withColumn("_parts", F.when(F.size("blocks") > 0, words)).withColumn("text", text)
+    changed = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return changed.select(docs.columns)
