@@ -1,30 +1 @@
 """Scalar column expressions: number parsing, rounding, rules, codes and report text."""
-
-from stageflow.functions.codes import cohort_of, normalize_code
-from stageflow.functions.numbers import (
-    cell_kind,
-    clean_number,
-    finite_or_null,
-    is_padded,
-    parse_number,
-    round_half_even,
-    trim_ws,
-    unset_to_default,
-)
-from stageflow.functions.report import format_report, input_json
-from stageflow.functions.rules import (
-    band_index,
-    color,
-    legacy_severity,
-    reason_codes,
-    rule_hits,
-    severity,
-    stage_floor,
-    status,
-)
-
-__all__ = [
-    "band_index", "cell_kind", "clean_number", "cohort_of", "color", "finite_or_null", "format_report",
-    "input_json", "is_padded", "legacy_severity", "normalize_code", "parse_number", "reason_codes",
-    "round_half_even", "rule_hits", "severity", "stage_floor", "status", "trim_ws", "unset_to_default",
-]

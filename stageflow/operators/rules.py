@@ -1,55 +1,12 @@
-"""Rule operators: adjust a stage, band it, label it, and explain it.
-
-Each is a projection over column expressions from `stageflow.functions`, so a
-chain of them runs in one fused stage with no shuffle.
-"""
+"""One row per reason of each record."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageflow.functions import rules as R
-from stageflow.spec import BANDS, FALLBACK_CODE, RULES, STAGE_FLOORS, Band, Floor, Rule
-
-
-def apply_stage_floor(df: DataFrame, score: str, updrs: str = "updrs_iii", out: str | None = None,
-                      floors: Sequence[Floor] = STAGE_FLOORS) -> DataFrame:
-    """Lift `score` to the motor-score floor (in place unless `out` is given)."""
-    return df.withColumn(out or score, R.stage_floor(score, updrs, floors))
-
-
-def band_severity(df: DataFrame, stage: str, severity_col: str = "severity", color_col: str | None = "color",
-                  bands: Sequence[Band] = BANDS) -> DataFrame:
-    """Add the severity label and display colour of the unrounded stage."""
-    cols = {severity_col: R.severity(stage, bands)}
-    if color_col:
-        cols[color_col] = R.color(stage, bands)
-    return df.withColumns(cols)
-
-
-def label_status(df: DataFrame, stage: str, status_col: str = "status", severity_col: str = "severity",
-                 bands: Sequence[Band] = BANDS) -> DataFrame:
-    """Add the earlier bulk page's status and severity labels of the unrounded stage."""
-    return df.withColumns({status_col: R.status(stage, bands), severity_col: R.legacy_severity(stage, bands)})
-
-
-def explain_rules(df: DataFrame, values: Mapping[str, str] | None = None, out: str = "reasons",
-                  rules: Sequence[Rule] = RULES, fallback: str = FALLBACK_CODE,
-                  count_col: str | None = None) -> DataFrame:
-    """Add the codes of all rules that hold, in rule order, or the fallback alone.
-
-    `values` maps a rule's feature name to the column holding it; by default
-    the column carries the feature's own name.
-    """
-    mapping = {r.feature: (values or {}).get(r.feature, r.feature) for r in rules}
-    df = df.withColumn(out, R.reason_codes(mapping, rules, fallback))
-    if count_col:
-        df = df.withColumn(count_col, R.rule_hits(mapping, rules))
-    return df
-
 
 def explode_reasons(df: DataFrame, key: Sequence[str] = ("record_id",), reasons: str = "reasons") -> DataFrame:
     """One row per record and reason with its 1-based position in the list."""

@@ -14,7 +14,6 @@ from stageflow.functions import rules as R
 from stageflow.functions.codes import normalize_code
 from stageflow.functions.numbers import clean_number, parse_number, trim_ws
 from stageflow.functions.time import utc_date
-from stageflow.operators.joins import join_checked
 from stageflow.operators.sequence import previous_value
 from stageflow.plans.common import cleaned_visits, current_visits, with_code_and_cohort
 from stageflow.sources.tables import read_table
@@ -206,21 +205,15 @@ def band_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_participant_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current records whose normalised participant code is missing or matches no registered participant.
 
-    The unknown codes are found first from the code column alone (distinct codes
-    of all export rows, minus the registry), then checked for size and broadcast,
-    so current records are filtered where they are and never shuffled by code.
+    One anti join keeps both kinds, since a missing code equals no registered one.
     """
     cur = current_visits(spark, data_dir, ["site_code", "participant_code"]).withColumn(
         "code", normalize_code("participant_code"))
     registry = read_table(spark, data_dir, "participants", ["participant_code"]).select(
-        normalize_code("participant_code").alias("code")).filter(F.col("code").isNotNull())
-    codes = read_table(spark, data_dir, "visit_records", ["participant_code"]).select(
-        normalize_code("participant_code").alias("code")).filter(F.col("code").isNotNull()).distinct()
-    unknown_codes = codes.join(registry, "code", "left_anti")
-    missing = cur.filter(F.col("code").isNull()).withColumn("reason", F.lit("missing"))
-    unknown = join_checked(cur, unknown_codes, "code", "left_semi").withColumn("reason", F.lit("unknown"))
-    cols = ["record_id", "site_code", "participant_code", "reason"]
-    return missing.select(*cols).unionByName(unknown.select(*cols))
+        normalize_code("participant_code").alias("code"))
+    return cur.join(registry, "code", "left_anti").select(
+        "record_id", "site_code", "participant_code",
+        F.when(F.col("code").isNull(), "missing").otherwise("unknown").alias("reason"))
 
 
 # ---------------------------------------------------------------- per record

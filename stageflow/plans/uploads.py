@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.codes import normalize_code
 from stageflow.functions.numbers import clean_number, round_half_even
-from stageflow.operators.joins import join_checked
 from stageflow.operators.materialize import materialize
 from stageflow.operators.model import model_features, predict_stage
 from stageflow.operators.numbering import number_rows
@@ -172,19 +171,13 @@ def number_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each file's kept-record count gives its offset (a running total over files,
     computed in balanced buckets), so the ordinal is the same however the input
-    is split and no single task sorts all records. Files are parsed once into
-    reliable storage, since both the offsets and the records read them.
+    is split and no single task sorts all records. Only the counts are stored:
+    the records of a file are its positions from 1 to its count.
     """
-    files = materialize(parsed_files(spark, data_dir).select("upload_id", "kept"))
-    sizes = files.select("upload_id", F.size("kept").cast("long").alias("n_kept"))
-    ends = number_rows(sizes, ["upload_id"], out="_end", weight="n_kept")
-    offsets = ends.select("upload_id", (F.col("_end") - F.col("n_kept")).alias("_offset"))
-    # One offset row per file: broadcast when the file count allows, so the parsed
-    # records never move; a shuffle join beyond that.
-    recs = join_checked(files, offsets, "upload_id").select(
-        "upload_id", "_offset", F.posexplode("kept").alias("_pos", "_fields"))
-    return recs.select("upload_id", (F.col("_pos") + 1).cast("long").alias("row_no"),
-                       (F.col("_offset") + F.col("_pos") + 1).cast("long").alias("ordinal"))
+    sizes = materialize(parsed_files(spark, data_dir).select("upload_id", F.size("kept").cast("long").alias("n_kept")))
+    ends = number_rows(sizes.filter("n_kept > 0"), ["upload_id"], out="_end", weight="n_kept")
+    return ends.select("upload_id", "n_kept", "_end", F.explode(F.sequence(F.lit(1).cast("long"), "n_kept")).alias("row_no")).select(
+        "upload_id", "row_no", (F.col("_end") - F.col("n_kept") + F.col("row_no")).alias("ordinal"))
 
 
 def scored_uploads(files: DataFrame, model) -> tuple[DataFrame, DataFrame]:
