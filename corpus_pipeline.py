@@ -16,8 +16,9 @@ from stageflow.llm.storage import read_corpus, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents scored below 0.7 by a scorer trained on the labelled ones."""
-    return toxicity.keep_clean(docs, toxicity.fit(docs, read_corpus(spark, data_dir, "labels", "doc_id", "toxic")))
+    """Documents scored below 0.7; labels kept from training can thus judge the rejections."""
+    labels = read_corpus(spark, data_dir, "labels", "doc_id", "toxic").filter(~queries.held_out())
+    return toxicity.keep_clean(docs, toxicity.fit(docs, labels))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
