@@ -6,12 +6,11 @@ exactly-once file-sink appends or `foreachBatch` writes keyed by batch id (a
 replayed batch overwrites its own output), so a restart neither loses nor
 repeats rows.
 
-Record-level upserts ("a later export replaces the stored row") are kept as an
-append-only version log plus a current view that takes each key's latest
-version (`max_by`) when read. Appends never rewrite earlier data, late or
-out-of-order versions cannot win over newer ones, and the view equals the
-batch job's result. Exact repeats are dropped with streaming deduplication,
-whose keys live in the state store.
+Record-level upserts ("a later export replaces the stored row") add each batch's
+rows to a table that is merged from time to time (`merged.py`); a view takes each
+key's latest version when read. Late or out-of-order versions cannot win over newer
+ones, and the view equals the batch job's result. Where a repeated row must not pass
+twice, streaming deduplication drops it, whose keys live in the state store.
 
 `*_stream(spark, data_dir)` functions run the stream over what has landed
 (`availableNow`) and return the resulting table; `start_*` functions return the
@@ -21,15 +20,12 @@ running query for continuous operation.
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from stageflow.functions import rules as R
 from stageflow.functions.numbers import clean_number, round_half_even
@@ -44,13 +40,11 @@ from stageflow.plans.uploads import audit_files, audit_reason, parse_files, raw_
 from stageflow.sources.model_store import load_model
 from stageflow.sources.tables import table_path
 from stageflow.spec import FEATURES, LABEL_VISIT_COLUMN
-
-# The state processor below runs in Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from stageflow.streaming.merged import add_batch, is_dir, stored_rows, write_batch
 
 # Version of the output layout below the default stream folders; a change of
 # layout starts new checkpoints instead of resuming incompatible ones.
-STREAM_LAYOUT = "v3"
+STREAM_LAYOUT = "v4"
 
 # Fixed schemas of the streamed tables (only the columns the jobs read).
 VISIT_STREAM_SCHEMA = (
@@ -61,6 +55,12 @@ REQUEST_STREAM_SCHEMA = (
     "request_id BIGINT, requested_at TIMESTAMP, received_at TIMESTAMP, site_code STRING, "
     "participant_code STRING, clinician_ref STRING, age DOUBLE, updrs_iii DOUBLE, disease_duration DOUBLE, "
     "speech_score DOUBLE, facial_expression DOUBLE, tremor_head DOUBLE, levodopa_mg_day DOUBLE")
+# Schemas of the tables that visit exports are merged into.
+CLEAN_VISIT_SCHEMA = "record_id BIGINT, exported_at TIMESTAMP, " + ", ".join(f"{f.name} DOUBLE" for f in FEATURES)
+VISIT_SCORE_SCHEMA = "record_id BIGINT, exported_at TIMESTAMP, age DOUBLE, updrs_iii DOUBLE, stage DOUBLE"
+VISIT_BAND_SCHEMA = "record_id BIGINT, exported_at TIMESTAMP, site_code STRING, visit_date DATE, severity STRING"
+BAND_COUNT_SCHEMA = "site_code STRING, visit_date DATE, severity STRING, n BIGINT"
+
 UPLOAD_STREAM_SCHEMA = (
     "upload_id BIGINT, site_code STRING, file_name STRING, uploaded_at TIMESTAMP, uploaded_by STRING, "
     "body STRING")
@@ -79,13 +79,6 @@ def stream_dir(spark: SparkSession, data_dir: str, job: str, out_dir: str | None
     return work_dir(spark, "streams", STREAM_LAYOUT, job, source_key(spark, data_dir))
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of table `name` in `data_dir` with a fixed schema.
@@ -97,7 +90,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
@@ -112,9 +105,8 @@ def _finish(query: StreamingQuery) -> None:
 DEFAULT_INTERVAL = "1 minute"
 
 
-# Keyed state (deduplication keys, current bands) lives in RocksDB, on local disk
-# with checkpointed changes, so it can outgrow executor memory; the row-based
-# state API used for band counts needs it too.
+# Keyed state (deduplication keys) lives in RocksDB, on local disk with checkpointed
+# changes, so it can outgrow executor memory.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
@@ -153,14 +145,15 @@ def _foreach(df: DataFrame, out: str, name: str, fn: Callable[[DataFrame, int],
     return _start(df.sparkSession, _trigger(writer, available_now, interval))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under `batch_id=<id>`, replacing that batch's earlier attempt."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def _upsert(df: DataFrame, out: str, schema: str, name: str, available_now: bool, interval: str) -> StreamingQuery:
+    """Merge a stream of record versions into the table `versions`."""
+    path = os.path.join(out, "versions")
+    return _foreach(df, out, name, lambda batch, batch_id: add_batch(batch, path, schema, batch_id, current_rows),
+                    available_now, interval=interval)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not _is_dir(spark, path):
+    if not is_dir(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).select(*[F.col(f.name) for f in schema.fields])
 
@@ -195,26 +188,24 @@ def dedupe_visits_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def start_clean_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        available_now: bool = True,
                        interval: str = DEFAULT_INTERVAL, max_files: int | None = None) -> StreamingQuery:
-    """Append each landed export's cleaned features to the feature version log."""
+    """Upsert each landed export's cleaned features by record."""
     out = stream_dir(spark, data_dir, "clean_visits", out_dir)
     src = table_stream(spark, data_dir, "visit_records", VISIT_STREAM_SCHEMA, max_files)
     cleaned = _cleaned_visits(src).select("record_id", "exported_at", *[f.name for f in FEATURES])
-    return _append(cleaned.dropDuplicates(["record_id", "exported_at"]), out, "versions", available_now,
-                   "clean_visits", interval)
+    return _upsert(cleaned, out, CLEAN_VISIT_SCHEMA, "clean_visits", available_now, interval)
 
 
 def clean_visits_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the cleaning stream and return the cleaned table: each record's latest version."""
     out = stream_dir(spark, data_dir, "clean_visits", out_dir)
     _finish(start_clean_visits(spark, data_dir, out))
-    log = spark.read.parquet(os.path.join(out, "versions"))
-    return current_rows(log).select("record_id", "exported_at", *[f.name for f in FEATURES])
+    return current_rows(stored_rows(spark, os.path.join(out, "versions"), CLEAN_VISIT_SCHEMA))
 
 
 def start_score_visits(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                        out_dir: str | None = None, available_now: bool = True,
                        interval: str = DEFAULT_INTERVAL, max_files: int | None = None) -> StreamingQuery:
-    """Score each landed export with the saved stage model and append it to the score version log."""
+    """Score each landed export with the saved stage model and upsert the score by record."""
     out = stream_dir(spark, data_dir, "score_visits", out_dir)
     model = load_model(stage_model_dir(spark, model_dir))
     feats = model_features(model)
@@ -222,9 +213,9 @@ def start_score_visits(spark: SparkSession, data_dir: str, model_dir: str | None
     shown = [*feats, *[f for f in ("age", "updrs_iii") if f not in feats]]
     cleaned = src.select("record_id", "exported_at",
                          *[clean_number(VISIT_SOURCE.get(f, f)).alias(f) for f in shown])
-    scored = predict_stage(model, cleaned.dropDuplicates(["record_id", "exported_at"]), "prediction").select(
+    scored = predict_stage(model, cleaned, "prediction").select(
         "record_id", "exported_at", "age", "updrs_iii", round_half_even("prediction").alias("stage"))
-    return _append(scored, out, "versions", available_now, "score_visits", interval)
+    return _upsert(scored, out, VISIT_SCORE_SCHEMA, "score_visits", available_now, interval)
 
 
 def score_visits_stream(spark: SparkSession, data_dir: str, model_dir: str | None = None,
@@ -232,43 +223,12 @@ def score_visits_stream(spark: SparkSession, data_dir: str, model_dir: str | Non
     """Run the scoring stream and return each record's score from its latest version."""
     out = stream_dir(spark, data_dir, "score_visits", out_dir)
     _finish(start_score_visits(spark, data_dir, model_dir, out))
-    log = spark.read.parquet(os.path.join(out, "versions"))
-    return current_rows(log).select("record_id", "exported_at", "age", "updrs_iii", "stage")
-
-
-# Band-count deltas: a record's new version adds one to its band and takes one
-# from the band of the version it replaces.
-_DELTA_SCHEMA = T.StructType([
-    T.StructField("site_code", T.StringType()), T.StructField("visit_date", T.DateType()),
-    T.StructField("severity", T.StringType()), T.StructField("delta", T.LongType())])
-# Versions are compared as microseconds, which mean the same in rows and in restored state.
-_BAND_STATE_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()), T.StructField("site_code", T.StringType()),
-    T.StructField("visit_date", T.DateType()), T.StructField("severity", T.StringType())])
-
-class BandTracker(StatefulProcessor):
-    """Per record: when a newer version lands, move its count from the old band to the new one."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.current = handle.getValueState("current", _BAND_STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        latest = None
-        for r in rows:
-            if latest is None or r.version > latest.version:
-                latest = r
-        if latest is None:
-            return
-        old = self.current.get() if self.current.exists() else None
-        if old is not None and old[0] >= latest.version:
-            return
-        self.current.update((latest.version, latest.site_code, latest.visit_date, latest.severity))
-        yield Row(site_code=latest.site_code, visit_date=latest.visit_date, severity=latest.severity, delta=1)
-        if old is not None:
-            yield Row(site_code=old[1], visit_date=old[2], severity=old[3], delta=-1)
-
-    def close(self) -> None:
-        pass
+    return current_rows(stored_rows(spark, os.path.join(out, "versions"), VISIT_SCORE_SCHEMA))
+
+
+def summed_counts(changes: DataFrame) -> DataFrame:
+    """Counts per site, visit day and band from changes to them."""
+    return changes.groupBy("site_code", "visit_date", "severity").agg(F.sum("n").alias("n"))
 
 
 def start_band_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -276,36 +236,36 @@ def start_band_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
                       interval: str = DEFAULT_INTERVAL, max_files: int | None = None) -> StreamingQuery:
     """Keep counts of current records per site, visit day and severity band as exports land.
 
-    Per record, the state (RocksDB) holds the band of its current version; a
-    newer version emits +1 for its band and -1 for the replaced one. A streaming sum
-    of those deltas holds the counts, which each micro-batch writes in full
-    (the table has one row per site, day and band, so its size does not grow
-    with the number of exports) under its batch id.
+    Each batch looks up the stored bands of the records it brings, adds one for the
+    band a record now has and takes one from the band it had, and writes only what changed.
     """
     out = stream_dir(spark, data_dir, "band_counts", out_dir)
     src = table_stream(spark, data_dir, "visit_records", VISIT_STREAM_SCHEMA, max_files)
     banded = _cleaned_visits(src).select(
-        "record_id", F.unix_micros("exported_at").alias("version"), "site_code", utc_date("visit_ts").alias("visit_date"),
+        "record_id", "exported_at", "site_code", utc_date("visit_ts").alias("visit_date"),
         R.severity(R.stage_floor("hoehn_yahr", "updrs_iii")).alias("severity"))
-    deltas = banded.groupBy("record_id").transformWithState(BandTracker(), _DELTA_SCHEMA, "Append", "None")
-    counts = deltas.groupBy("site_code", "visit_date", "severity").agg(F.sum("delta").alias("n"))
-    path = os.path.join(out, "counts")
+    bands, counts = os.path.join(out, "bands"), os.path.join(out, "counts")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.filter(F.col("n") > 0), path, batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        new = current_rows(batch).persist()
+        stored = stored_rows(batch.sparkSession, bands, VISIT_BAND_SCHEMA, before=batch_id)
+        # Only the records of this batch leave the scan of the stored bands.
+        old = current_rows(stored.join(new.select("record_id"), "record_id", "left_semi")).persist()
+        now = current_rows(old.unionByName(new))
+        changes = summed_counts(now.withColumn("n", F.lit(1)).unionByName(old.withColumn("n", F.lit(-1))))
+        add_batch(changes.filter("n <> 0"), counts, BAND_COUNT_SCHEMA, batch_id, summed_counts)
+        add_batch(new, bands, VISIT_BAND_SCHEMA, batch_id, current_rows)
+        old.unpersist()
+        new.unpersist()
 
-    return _foreach(counts, out, "band_counts", publish, available_now, output_mode="complete",
-                    interval=interval)
+    return _foreach(banded, out, "band_counts", count, available_now, interval=interval)
 
 
 def band_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the band-count stream and return the latest counts (rows with n > 0)."""
     out = stream_dir(spark, data_dir, "band_counts", out_dir)
     _finish(start_band_counts(spark, data_dir, out))
-    counts = spark.read.parquet(os.path.join(out, "counts"))
-    last = counts.agg(F.max("batch_id")).first()[0]
-    return counts.filter(F.col("batch_id") == last).select(
-        "site_code", "visit_date", "severity", F.col("n").cast("long").alias("n"))
+    return summed_counts(stored_rows(spark, os.path.join(out, "counts"), BAND_COUNT_SCHEMA)).filter("n > 0")
 
 
 # ------------------------------------------------------------------ requests
@@ -324,8 +284,8 @@ def start_assess_requests(spark: SparkSession, data_dir: str, model_dir: str | N
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _write_batch(assess(model, batch.filter(F.col("valid"))), os.path.join(out, "results"), batch_id)
-        _write_batch(batch.filter(~F.col("valid")).drop("valid"), os.path.join(out, "quarantine"), batch_id)
+        write_batch(assess(model, batch.filter(F.col("valid"))), os.path.join(out, "results"), batch_id)
+        write_batch(batch.filter(~F.col("valid")).drop("valid"), os.path.join(out, "quarantine"), batch_id)
         batch.unpersist()
 
     return _foreach(_requests(spark, data_dir, max_files), out, "assess_requests", process, available_now,
@@ -365,8 +325,8 @@ def request_violation_alerts_stream(spark: SparkSession, data_dir: str, out_dir:
 # ------------------------------------------------------------------- uploads
 
 def _uploads(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    src = table_stream(spark, data_dir, "upload_files", UPLOAD_STREAM_SCHEMA, max_files)
-    return src.dropDuplicates(["upload_id"])
+    """New uploads. Each has an id of its own and is read once, so bodies need no shuffle to find repeats."""
+    return table_stream(spark, data_dir, "upload_files", UPLOAD_STREAM_SCHEMA, max_files)
 
 
 def start_ingest_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -379,9 +339,9 @@ def start_ingest_uploads(spark: SparkSession, data_dir: str, out_dir: str | None
     def process(batch: DataFrame, batch_id: int) -> None:
         files = parse_files(batch).persist()
         audit = audit_files(files)
-        _write_batch(audit.filter(~F.col("accepted")).withColumn("reason", audit_reason()),
+        write_batch(audit.filter(~F.col("accepted")).withColumn("reason", audit_reason()),
                      os.path.join(out, "quarantine"), batch_id)
-        _write_batch(raw_records(files), os.path.join(out, "records"), batch_id)
+        write_batch(raw_records(files), os.path.join(out, "records"), batch_id)
         files.unpersist()
 
     return _foreach(_uploads(spark, data_dir, max_files), out, "ingest_uploads", process, available_now,
@@ -407,8 +367,8 @@ def start_score_uploads(spark: SparkSession, data_dir: str, model_dir: str | Non
     def process(batch: DataFrame, batch_id: int) -> None:
         files = parse_files(batch).persist()
         scored, rejected = scored_uploads(files, model)
-        _write_batch(rejected, os.path.join(out, "rejected"), batch_id)
-        _write_batch(scored, os.path.join(out, "scored"), batch_id)
+        write_batch(rejected, os.path.join(out, "rejected"), batch_id)
+        write_batch(scored, os.path.join(out, "scored"), batch_id)
         files.unpersist()
 
     return _foreach(_uploads(spark, data_dir, max_files), out, "score_uploads", process, available_now,

@@ -165,3 +165,34 @@ def test_band_counts_move_when_a_later_batch_corrects_a_record(spark, scratch):
 
     assert land("1", "2023-01-02") == {"Stage 1 (Mild)": 1}
     assert land("3", "2023-02-02") == {"Stage 3 (Advanced)": 1}
+
+
+def test_merged_table_stays_near_one_row_per_record(spark, scratch):
+    from stageflow.operators.current import current_rows
+    from stageflow.streaming.merged import add_batch, stored_rows
+    schema, path = "record_id BIGINT, exported_at TIMESTAMP, stage DOUBLE", os.path.join(scratch, "versions")
+
+    def export(day):
+        return spark.range(500).select(F.col("id").alias("record_id"), F.timestamp_seconds(F.lit(day * 86_400)).alias("exported_at"),
+                                       F.lit(float(day)).alias("stage"))
+
+    for day in range(7):
+        for _ in range(2):  # each batch is replayed once
+            add_batch(export(day), path, schema, day, current_rows)
+        stored = stored_rows(spark, path, schema)
+        assert stored.count() <= 4 * 500
+        assert [tuple(r) for r in current_rows(stored).groupBy("stage").count().collect()] == [(float(day), 500)]
+
+
+def test_band_counts_equal_batch_when_exports_land_in_order(spark, sf_small, scratch):
+    from stageflow.plans import summaries
+    src = spark.read.parquet(os.path.join(sf_small, "visit_records.parquet"))
+    folder, out = os.path.join(scratch, "visit_records.parquet"), os.path.join(scratch, "out")
+    cuts = ["2000-01-01", *[str(src.selectExpr(f"percentile_approx(exported_at, {p})").first()[0]) for p in (0.3, 0.5, 0.8)], "2100-01-01"]
+    for start, end in zip(cuts, cuts[1:]):
+        src.filter((F.col("exported_at") >= start) & (F.col("exported_at") < end)).write.mode("append").parquet(folder)
+        got = streams.band_counts_stream(spark, scratch, out_dir=out)
+    per_site = got.groupBy("site_code", "severity").agg(F.sum("n").alias("n"))
+    want = summaries.band_counts_by_site(spark, sf_small)
+    assert {(r.site_code, r.severity): r.n for r in per_site.collect()} == {
+        (r.site_code, r.severity): r[-1] for r in want.collect()}
