@@ -21,6 +21,7 @@ from stageflow.functions.time import utc_date
 from stageflow.operators.clean import require_columns
 from stageflow.operators.current import current_rows
 from stageflow.operators.distribution import stage_distribution
+from stageflow.operators.materialize import materialize
 from stageflow.operators.model import (
     fit_stage_model,
     fit_status_classifier,
@@ -143,7 +144,7 @@ def stage_severity_why(spark: SparkSession, data_dir: str, trees: int = SMALL_TR
     prediction by the motor-score floor, bands the unrounded stage, lists the
     indicators over their thresholds, and rounds the stage for display.
     """
-    data = cleaned_visits(spark, data_dir)
+    data = materialize(cleaned_visits(spark, data_dir))  # reduced once, to fit and to score
     model = fit_stage_model(data.select(*FEATURE_NAMES, LABEL), trees=trees, depth=depth)
     scored = predict_stage(model, data.drop(LABEL), "prediction").withColumn(
         "adjusted", R.stage_floor("prediction", "updrs_iii"))
@@ -333,6 +334,8 @@ def publish_scored_visits(spark: SparkSession, data_dir: str, model_dir: str | N
     sites = read_table(spark, data_dir, "sites", ["site_code", "site_name"])
     out = scored.join(sites, "site_code", "left").select(
         "record_id", "site_code", "site_name", "age", "updrs_iii", "stage")
+    # Gathers each site's rows into few files; adaptive execution splits the busy sites.
+    out = out.hint("rebalance", "site_code")
     return write_table(out, out_dir or work_dir(spark, "results", "scored_visits", source_key(spark, data_dir)), partition_by=["site_code"])
 
 

@@ -47,12 +47,6 @@ def _unique(names: Column) -> Column:
     return F.transform(names, one)
 
 
-def field(record: Column, header: Column, name: str) -> Column:
-    """The field of `record` under the trimmed header `name` (its first occurrence), or null."""
-    idx = F.array_position(header, F.lit(name)).cast("int")
-    return F.when(idx > 0, F.element_at(record, F.greatest(idx, F.lit(1))))
-
-
 def parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per upload with its header names and data records split by field count.
 
@@ -83,35 +77,50 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def _records(files: DataFrame, *keep: str) -> DataFrame:
     """One row per kept data record: `row_no` (1-based among kept records) and its fields."""
-    return files.select("upload_id", *keep, "header", F.posexplode("kept").alias("_pos", "fields")).withColumn(
+    return files.select("upload_id", *keep, F.posexplode("kept").alias("_pos", "fields")).withColumn(
         "row_no", (F.col("_pos") + 1).cast("long")).drop("_pos")
 
 
-def parse_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every kept data record of every upload as raw text, tagged with its file and position."""
-    return raw_records(parsed_files(spark, data_dir))
+def _positions(names: list[str]) -> Column:
+    """Where each name first stands in `header` (from 1; 0 if it does not), worked out once per file."""
+    return F.array(*[F.array_position("header", F.lit(n)).cast("int") for n in names])
+
+
+def parse_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every kept data record of every upload as raw text, tagged with its file and position.
+
+    The table is stored with each file's number of skipped records beside its
+    rows; `malformed_counts` reads those, also of files that kept no record.
+    """
+    stored = write_table(_raw_rows(parsed_files(spark, data_dir)),
+                         out_dir or work_dir(spark, "uploads", "raw", source_key(spark, data_dir)))
+    return stored.filter("row_no IS NOT NULL").drop("n_malformed")
+
+
+def malformed_counts(stored: DataFrame) -> DataFrame:
+    """Per upload of a table stored by `parse_uploads`: kept data records and skipped ones."""
+    return stored.groupBy("upload_id").agg(F.count("row_no").alias("n_data"), F.max("n_malformed").alias("n_malformed"))
 
 
 def raw_records(files: DataFrame) -> DataFrame:
     """The raw-record table of parsed uploads (see `parse_uploads`)."""
-    recs = _records(files, "file_name")
-    h, r = F.col("header"), F.col("fields")
+    return _raw_rows(files).filter("row_no IS NOT NULL").drop("n_malformed")
 
-    def raw(name):
-        v = field(r, h, name)
-        return F.when(v != F.lit(""), v)
 
-    return recs.select(
-        "upload_id", "file_name", "row_no",
-        normalize_code(F.try_element_at(r, F.lit(CODE_POSITION))).alias("participant_code"),
-        raw("Age (years)").alias("age_raw"), raw("UPDRS III total (-)").alias("updrs_iii_raw"),
-        raw(LABEL_CSV_HEADER).alias("hoehn_yahr_raw"))
+def _raw_rows(files: DataFrame) -> DataFrame:
+    """Raw records with their file's `n_malformed`; a file without records has one row without `row_no`."""
+    placed = files.select("upload_id", "file_name", "n_malformed", "kept",
+                          _positions(["Age (years)", "UPDRS III total (-)", LABEL_CSV_HEADER]).alias("at"))
+    recs = placed.select("upload_id", "file_name", "n_malformed", "at", F.posexplode_outer("kept").alias("_pos", "fields"))
 
+    def raw(i: int) -> Column:
+        v = F.when(F.col("at")[i] > 0, F.try_element_at("fields", F.greatest(F.col("at")[i], F.lit(1))))
+        return F.when(v != F.lit(""), v)
 
-def upload_malformed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per upload, kept data records and skipped (malformed) records."""
-    return parsed_files(spark, data_dir).select(
-        "upload_id", F.size("kept").cast("long").alias("n_data"), "n_malformed")
+    return recs.select(
+        "upload_id", "file_name", (F.col("_pos") + 1).cast("long").alias("row_no"),
+        normalize_code(F.try_element_at("fields", F.lit(CODE_POSITION))).alias("participant_code"),
+        raw(0).alias("age_raw"), raw(1).alias("updrs_iii_raw"), raw(2).alias("hoehn_yahr_raw"), "n_malformed")
 
 
 def resolve_upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,43 +189,49 @@ def number_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "upload_id", "row_no", (F.col("_end") - F.col("n_kept") + F.col("row_no")).alias("ordinal"))
 
 
-def scored_uploads(files: DataFrame, model) -> tuple[DataFrame, DataFrame]:
-    """Score kept records of uploads that hold every model feature; also return rejected files.
+def scored_uploads(files: DataFrame, model) -> DataFrame:
+    """Scores of parsed uploads, and the files that can't be scored, as one table.
 
-    Returns `(scores, rejected)`: scores per record (upload_id, patient, age,
-    updrs_iii, stage), and one row per file lacking a feature, naming them.
+    A file that holds every model feature gives one row per kept record
+    (`upload_id`, `patient`, `age`, `updrs_iii`, `stage`). Any other file gives one
+    row with `rejected` true and a `reason` naming the columns it lacks.
     """
     feats = model_features(model)
     header_of = {f.name: f.csv_header for f in FEATURES}
     needed = [header_of.get(f, f) for f in feats]
-    files = files.withColumn(
-        "missing", F.filter(F.array(*[F.lit(h) for h in needed]), lambda x: ~F.array_contains(F.col("header"), x)))
-    rejected = files.filter(F.size("missing") > 0).select(
-        "upload_id", "file_name", "missing",
-        F.concat(F.lit("missing feature column(s): "), F.array_join("missing", ", ")).alias("reason"))
-    recs = _records(files.filter(F.size("missing") == 0))
-    h, r = F.col("header"), F.col("fields")
-    cleaned = recs.select("upload_id", F.col("row_no").alias("patient"),
-                          *[clean_number(field(r, h, hdr)).alias(f) for f, hdr in zip(feats, needed)])
+    placed = files.select(
+        "upload_id", "file_name", "kept", _positions(needed).alias("at"),
+        F.filter(F.array(*[F.lit(h) for h in needed]), lambda x: ~F.array_contains("header", x)).alias("missing"))
+    rejected = F.size("missing") > 0
+    # Only the features' fields leave the file's row; a rejected file stands for itself, with no fields.
+    fields = F.when(~rejected, F.transform("kept", lambda r: F.transform("at", lambda i: F.element_at(r, i)))).otherwise(
+        F.array(F.array().cast("array<string>")))
+    recs = placed.select(
+        "upload_id", "file_name", rejected.alias("rejected"),
+        F.when(rejected, F.concat(F.lit("missing feature column(s): "), F.array_join("missing", ", "))).alias("reason"),
+        F.posexplode(fields).alias("_pos", "fields"))
+    cleaned = recs.select("upload_id", "file_name", "rejected", "reason", (F.col("_pos") + 1).cast("long").alias("patient"),
+                          *[clean_number(F.get("fields", F.lit(i))).alias(f) for i, f in enumerate(feats)])
     for f in ("age", "updrs_iii"):
         if f not in feats:
             cleaned = cleaned.withColumn(f, F.lit(None).cast("double"))
-    scored = predict_stage(model, cleaned, "prediction").select(
-        "upload_id", "patient", "age", "updrs_iii", round_half_even("prediction").alias("stage"))
-    return scored, rejected
+    scored = predict_stage(model, cleaned, "prediction").withColumn("stage", round_half_even("prediction"))
+    return scored.select("upload_id", *[F.when(~F.col("rejected"), F.col(c)).alias(c) for c in ("patient", "age", "updrs_iii", "stage")],
+                         "file_name", "reason", "rejected")
+
+
+SCORE_COLUMNS = ("upload_id", "patient", "age", "updrs_iii", "stage")
 
 
 def score_uploads(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                   out_dir: str | None = None) -> DataFrame:
     """Score every kept record of every upload end to end and write the scores to a results folder.
 
-    Files lacking a feature column are rejected (written with the missing names
-    to `<out>/rejected`) and give no rows. Returns the scores as stored.
+    Each file is read and parsed once: scores go to `<out>/rejected=false`, files
+    lacking a feature column, with the names it lacks, to `<out>/rejected=true`.
+    Returns the scores as stored.
     """
     model = load_model(stage_model_dir(spark, model_dir))
     out = out_dir or work_dir(spark, "uploads", "scores", source_key(spark, data_dir))
-    # Parsed once: both the rejected-file table and the scores read these rows.
-    files = materialize(parsed_files(spark, data_dir))
-    scored, rejected = scored_uploads(files, model)
-    write_table(rejected, f"{out}/rejected")
-    return write_table(scored, f"{out}/scored")
+    stored = write_table(scored_uploads(parsed_files(spark, data_dir), model), out, partition_by=["rejected"])
+    return stored.filter(~F.col("rejected")).select(*SCORE_COLUMNS)

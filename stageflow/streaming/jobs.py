@@ -360,16 +360,12 @@ def ingest_uploads_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
 def start_score_uploads(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                         out_dir: str | None = None, available_now: bool = True,
                         interval: str = DEFAULT_INTERVAL, max_files: int | None = None) -> StreamingQuery:
-    """Score each new upload once; files lacking a feature column go to a rejected table."""
+    """Score each new upload once; files lacking a feature column go to partitions of their own, with the reason."""
     out = stream_dir(spark, data_dir, "score_uploads", out_dir)
     model = load_model(stage_model_dir(spark, model_dir))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        files = parse_files(batch).persist()
-        scored, rejected = scored_uploads(files, model)
-        write_batch(rejected, os.path.join(out, "rejected"), batch_id)
-        write_batch(scored, os.path.join(out, "scored"), batch_id)
-        files.unpersist()
+        write_batch(scored_uploads(parse_files(batch), model), os.path.join(out, "scored"), batch_id, "rejected")
 
     return _foreach(_uploads(spark, data_dir, max_files), out, "score_uploads", process, available_now,
                     interval=interval)
@@ -380,5 +376,5 @@ def score_uploads_stream(spark: SparkSession, data_dir: str, model_dir: str | No
     """Run the upload scoring stream and return the scores table."""
     out = stream_dir(spark, data_dir, "score_uploads", out_dir)
     _finish(start_score_uploads(spark, data_dir, model_dir, out))
-    schema = T.StructType.fromDDL("upload_id BIGINT, patient BIGINT, age DOUBLE, updrs_iii DOUBLE, stage DOUBLE")
-    return _read(spark, os.path.join(out, "scored"), schema)
+    schema = T.StructType.fromDDL("upload_id BIGINT, patient BIGINT, age DOUBLE, updrs_iii DOUBLE, stage DOUBLE, rejected BOOLEAN")
+    return _read(spark, os.path.join(out, "scored"), schema).filter(~F.col("rejected")).drop("rejected")

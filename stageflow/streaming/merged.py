@@ -52,10 +52,10 @@ def _newest(spark: SparkSession, path: str, before: int | None = None) -> int |
     return next((g for g in begun if (before is None or g < before) and is_dir(spark, _first_batch(path, g))), None)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
     """Write one micro-batch's rows under `batch_id=<id>`, replacing that batch's earlier attempt."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *partition_by).parquet(path))
 
 
 def stored_rows(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stageflow.operators.model import model_features
 from stageflow.plans import models, visits
 from stageflow.sources.model_store import ModelNotFoundError, load_model
-from stageflow.spec import FEATURE_NAMES
+from stageflow.spec import FEATURE_NAMES, STATUS_NEGATIVE, STATUS_POSITIVE
 
 
 @pytest.fixture(scope="module")
@@ -148,3 +148,20 @@ def test_model_jobs_on_odd_rows(spark, odd_dir, scratch):
     models.train_stage_model(spark, odd_dir, model_dir=path, trees=3, depth=2).collect()
     scored = models.score_visits(spark, odd_dir, model_dir=path).orderBy("patient").collect()
     assert [r.patient for r in scored] == list(range(1, current + 1))
+
+
+def test_dual_scores_are_those_of_either_model_alone(spark, sf_small, model_dir, scratch):
+    trained = models.train_status_classifier(spark, sf_small, model_dir=scratch, trees=10, depth=5)
+    predicted = {r.record_id: r.predicted for r in trained.collect()}
+    stages = {r.record_id: r.stage for r in models.score_visits(spark, sf_small, model_dir=model_dir).collect()}
+    dual = models.score_dual(spark, sf_small, classifier_dir=scratch, regressor_dir=model_dir).collect()
+    assert {r.record_id: r.stage for r in dual} == stages and len(dual) == len(stages)
+    assert {(predicted[r.record_id], r.status) for r in dual} == {(1, STATUS_POSITIVE), (0, STATUS_NEGATIVE)}
+
+
+def test_publishing_again_leaves_one_row_per_record(spark, sf_small, model_dir, scratch):
+    first = models.publish_scored_visits(spark, sf_small, model_dir=model_dir, out_dir=scratch).count()
+    again = models.publish_scored_visits(spark, sf_small, model_dir=model_dir, out_dir=scratch)
+    assert again.count() == first == again.select("record_id").distinct().count()
+    stages = {r.record_id: r.stage for r in models.score_visits(spark, sf_small, model_dir=model_dir).collect()}
+    assert {r.record_id: r.stage for r in again.collect()} == stages

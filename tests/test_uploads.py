@@ -51,6 +51,13 @@ def test_parse_uploads(spark, upload_dir):
     assert got[(3, 1)].updrs_iii_raw is None and got[(3, 1)].hoehn_yahr_raw == "2"
 
 
+def test_skipped_records_are_counted_per_file(spark, upload_dir, scratch):
+    path = os.path.join(scratch, "raw")
+    uploads.parse_uploads(spark, upload_dir, out_dir=path)
+    counts = {r.upload_id: (r.n_data, r.n_malformed) for r in uploads.malformed_counts(spark.read.parquet(path)).collect()}
+    assert counts == {1: (2, 3), 2: (1, 0), 3: (1, 0), 4: (0, 0), 5: (2, 0)}
+
+
 def test_header_resolution(spark, upload_dir):
     rows = uploads.resolve_upload_headers(spark, upload_dir).filter("upload_id = 5").orderBy("position").collect()
     assert [r.raw_name for r in rows] == ["id", " 1. a ", "b\nc", "x", "x"]
@@ -83,8 +90,10 @@ def test_preview_and_numbering(spark, upload_dir):
 
 def test_scoring_rejects_files_lacking_features(spark, upload_dir, sf_small):
     model = fit_stage_model(training_table(spark, sf_small), trees=5, depth=3)
-    scored, rejected = uploads.scored_uploads(uploads.parsed_files(spark, upload_dir), model)
+    table = uploads.scored_uploads(uploads.parsed_files(spark, upload_dir), model)
+    scored, rejected = table.filter("NOT rejected"), table.filter("rejected")
     assert sorted({r.upload_id for r in scored.collect()}) == [1, 2]
+    assert rejected.count() == 2 and rejected.filter("stage IS NOT NULL OR patient IS NOT NULL").count() == 0
     rej = {r.upload_id: r.reason for r in rejected.collect()}
     assert set(rej) == {3, 5} and "UPDRS III total (-)" in rej[3]
     row = scored.filter("upload_id = 2").first()
