@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_bucket"
+# Buckets for each shuffle partition: with several, tasks get about equal shares although buckets are spread by hash.
+BUCKETS_PER_TASK = 4
 
 
 def _bucket_splits(source: DataFrame, key: str, buckets: int) -> list[float]:
@@ -45,7 +47,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], out: str = "ordinal", bu
     """
     spark = df.sparkSession
     lead = order_by[0]
-    n = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = buckets or BUCKETS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     splits = _bucket_splits(boundaries_from if boundaries_from is not None else df, lead, n)
     keyed = df.withColumn("_lead", F.col(lead).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_lead", outputCol=_BUCKET,
