@@ -9,9 +9,9 @@ the same way, by shard size, so every shard has a whole number to draw.
 
 Within a shard, documents stand in an order set by the seed and their words form
 one row of blocks. A quota above the number of blocks takes the whole shard that
-many times; the rest is an evenly spread selection of blocks from a seeded start.
-The order is random, so this is a random sample, and which blocks it takes can be
-computed for each document alone.
+many times; the rest is one run of blocks from the start of the row. The order is
+random, so this is a random sample of whole documents, of which only the one at
+the end of the run is cut short.
 
 Null and empty texts have no words and take part with none. Documents without a
 source form a source of their own, the last one. Repeated rows are separate
@@ -83,10 +83,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     """What a mix of `share` times all words takes of each row of `docs`.
 
     Returns `doc_id`, `source`, `size` (words), `source_size`, `target` (of the
-    source, in words), `repeats` (whole copies taken) and `blocks` (further parts
-    taken once, as intervals [start, stop) of the document's words).
+    source, in words), `repeats` (whole copies taken), `part` (words from the
+    document's start that are taken once more) and `text_hash`.
     """
-    sizes = stored(docs.select(F.col("doc_id").cast("long"), "source",
+    sizes = stored(docs.select(F.col("doc_id").cast("long"), "source", F.xxhash64("text").alias("text_hash"),
                                F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_docs"))
     # One row per source from here: names, sizes and targets.
@@ -94,7 +94,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
                      .withColumn("shards", F.ceil(F.greatest(F.col("source_size") / shard_words, F.col("source_docs") / 100_000, F.lit(1)))), "targets")
     same_source = lambda a, b: a["source"].eqNullSafe(b["source"])
     sharded = (sizes.join(targets, same_source(sizes, targets)).drop(targets["source"])
-               .withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), "shards")))
+               .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text_hash", F.lit(seed)), "shards")))
     shards = sharded.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
     seats = apportion(targets.withColumn("all_blocks", F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long"))
                       .select("source", "target", "all_blocks"), "target", "all_blocks", [], "source_blocks")
@@ -102,51 +102,39 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
                               "shard_size", "source_blocks", ["source"], "quota"), "quotas")
     n_blocks = F.ceil(F.col("shard_size") / block_words)
     quotas = quotas.select(F.col("source").alias("_source"), F.col("shard").alias("_shard"), n_blocks.alias("n_blocks"),
-                           F.least("quota", n_blocks * max_repeats).alias("quota"),
-                           F.pmod(F.xxhash64("source", "shard", F.lit(seed)), F.greatest(n_blocks, F.lit(1))).alias("first"))
-    in_shard = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+                           F.least("quota", n_blocks * max_repeats).alias("quota"))
+    in_shard = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", "text_hash", F.lit(seed + 1)), "doc_id", "text_hash")
     placed = (sharded.withColumn("stop", F.sum("size").over(in_shard.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
               .join(quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard"))))
-    start = F.col("stop") - F.col("size")
-    extra = F.pmod("quota", F.greatest("n_blocks", F.lit(1)))
-    spans = F.transform(F.filter(F.sequence(F.floor(start / block_words), F.floor((F.col("stop") - 1) / block_words)), _selected),
-                        lambda b: F.struct(F.greatest(b * block_words - F.col("start"), F.lit(0)).alias("start"),
-                                           F.least((b + 1) * block_words - F.col("start"), F.col("size")).alias("stop")))
-    none = F.array().cast("array<struct<start: bigint, stop: bigint>>")
-    return (placed.withColumn("start", start).withColumn("extra", extra)
-            .select("doc_id", "source", "size", "source_size", "target",
-                    F.when(F.col("size") > 0, F.floor(F.col("quota") / F.col("n_blocks"))).otherwise(0).alias("repeats"),
-                    F.when((F.col("size") > 0) & (F.col("extra") > 0), spans).otherwise(none).alias("blocks")))
-
-
-def _selected(block: Column) -> Column:
-    """Whether the evenly spread selection of `extra` out of `n_blocks` blocks takes this one."""
-    place = (block + F.col("first")) % F.col("n_blocks")
-    through = lambda k: F.floor(k * F.col("extra") / F.col("n_blocks"))
-    return through(place + 1) > through(place)
-
-
-def words_taken(repeats: str = "repeats", blocks: str = "blocks", size: str = "size") -> Column:
+    run = F.pmod("quota", F.greatest("n_blocks", F.lit(1))) * block_words
+    part = F.least(F.greatest(run - (F.col("stop") - F.col("size")), F.lit(0)), "size")
+    whole = F.floor(F.col("quota") / F.col("n_blocks")) + (part == F.col("size")).cast("long")
+    return placed.select("doc_id", "source", "size", "source_size", "target",
+                         F.when(F.col("size") > 0, whole).otherwise(0).alias("repeats"),
+                         F.when(part < F.col("size"), part).otherwise(0).alias("part"), "text_hash")
+
+
+def words_taken(repeats: str = "repeats", part: str = "part", size: str = "size") -> Column:
     """Words that the mix takes of a document, repeats counted."""
-    return F.col(repeats) * F.col(size) + F.aggregate(blocks, F.lit(0).cast("long"), lambda n, b: n + b["stop"] - b["start"])
+    return F.col(repeats) * F.col(size) + F.col(part)
 
 
 def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents that `mix` takes, with all their columns, each text as often and as far as taken.
 
-    Whole copies come first, then the further blocks; parts are joined by line
+    Whole copies come first, then the part from the start; they are joined by line
     ends. Documents of which nothing is taken are left out. Rows are matched by
-    `doc_id` and number of words; repeated rows get the parts of one of them each.
+    `doc_id` and text, so texts without an id or with a shared one keep apart;
+    repeated rows get what one of them gets each.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    parts = mix.select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), "repeats", "blocks",
-                       words_taken().alias("_taken")).filter("_taken > 0").dropDuplicates(["_id", "_size"])
+    taken = (mix.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("repeats").alias("_repeats"),
+                        F.col("part").alias("_part"), words_taken().alias("_taken"))
+             .filter("_taken > 0").dropDuplicates(["_id", "_hash"]))
+    joined = docs.withColumn("_own", F.xxhash64("text")).join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash")))
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    joined = docs.withColumn("_words", size).join(parts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_words") == F.col("_size")))
-    # The words are bound to a variable of their own: named inside the inner function, they would be split anew for each block.
-    pieces = F.when(F.size("blocks") > 0, F.transform(F.array(words), lambda all_words: F.array_join(F.flatten(F.transform(
-        "blocks", lambda b: F.slice(all_words, (b["start"] + 1).cast("int"), (b["stop"] - b["start"]).cast("int")))), "")))
-    text = F.array_join(F.concat(F.array_repeat("text", F.col("repeats").cast("int")), F.coalesce(pieces, F.array().cast("array<string>"))), "\n")
+    part = F.when(F.col("_part") > 0, F.array(F.array_join(F.slice(words, F.lit(1), F.col("_part").cast("int")), ""))).otherwise(
+        F.array().cast("array<string>"))
+    text = F.array_join(F.concat(F.array_repeat("text", F.col("_repeats").cast("int")), part), "\n")
     changed = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

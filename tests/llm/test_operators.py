@@ -79,6 +79,27 @@ def test_mix_comes_near_its_targets(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_a_mix_cuts_one_document_at_most_of_each_source(spark):
+    rows = [(i, " ".join(f"w{i}_{k}" for k in range(50)), "large" if i < 60 else "small") for i in range(80)]
+    own = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.mix_sources(own, weights=(1,), share=0.8)
+    texts = {r.doc_id: r.text for r in mixing.mixed_texts(own, mix).collect()}
+    taken = {r.doc_id: r.taken for r in mix.select("doc_id", mixing.words_taken().alias("taken")).collect()}
+    assert 0 < sum(taken[i] for i in range(60)) < 60 * 50
+    for part in (rows[:60], rows[60:]):
+        assert sum(taken[i] % 50 > 0 for i, _, _ in part) <= 1
+    for i, text, _ in rows:
+        assert all(text.startswith(copy.strip()) for copy in texts.get(i, "").split("\n"))
+
+
+def test_a_mix_keeps_texts_without_an_id_apart(spark):
+    rows = [(None, " ".join(f"w{i}_{k}" for k in range(50)), "a") for i in range(40)]
+    own = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.mix_sources(own, share=0.5)
+    words = mixing.mixed_texts(own, mix).agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).first()[0]
+    assert words == 63 * 16  # blocks nearest to half of 2000 words
+
+
 def test_seats_follow_the_highest_quotients(spark):
     votes, seats = [7, 53, 24, 16, 1, 999], 97
     parties = spark.createDataFrame([(i, float(v), seats) for i, v in enumerate(votes)], "party int, votes double, seats long")
