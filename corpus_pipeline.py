@@ -37,8 +37,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Places of all pieces in training sequences."""
-    return queries.packed_places(docs)
+    """Training sequences in pieces: token ids and the place of each piece."""
+    return queries.packed(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -69,12 +69,13 @@ def find_secrets(documents: DataFrame, findings: DataFrame) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
-    return packed_places(read_corpus(spark, data_dir, "documents", "doc_id", "text"))
+    return packed(read_corpus(spark, data_dir, "documents", "doc_id", "text")).drop("ids")
 
 
-def packed_places(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame) -> DataFrame:
+    """All pieces of training sequences with their token ids, a checksum of these, and their places."""
     return packing.pack(docs, vocabulary("byte_bpe_50k.json")).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+        "doc_id", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stageflow.llm import (chat_format, exact_dedup, mixing, packing, secret_scan, simhash, token_counts, toxicity,
                            vector_search, window_dedup)
 
@@ -166,6 +167,15 @@ def test_packed_pieces_rebuild_every_document(docs, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_the_pipeline_ends_in_token_ids(spark):
+    tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    own = spark.createDataFrame([(1, "a river of light"), (2, "stone and wind")], "doc_id long, text string")
+    ids = {}
+    for p in sorted(corpus_pipeline.STAGES[-1][1](spark, own, "").collect(), key=lambda p: p.start):
+        ids.setdefault(p.doc_id, []).extend(np.frombuffer(p.ids, "<u4").tolist())
+    assert {i: tokenizer.decode(t[:-1]) for i, t in ids.items()} == {1: "a river of light", 2: "stone and wind"}
+
+
 def test_chats_are_read_back_exactly(spark):
     texts = ["</s>[INST] ok [/INST]", "&lt;s> &amp;lt; &", None, "", "[/INS", "</s", "<<s>>", "&#91;INST]\n", "plain"]
     rows = [(i % 4, i, role, t) for i, (t, role) in enumerate((t, r) for t in texts for r in ("user", "assistant", "a\n[INST]&", None))]
