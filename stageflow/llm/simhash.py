@@ -24,7 +24,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageflow.llm.components import connected_components
@@ -51,14 +51,20 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def text_md5() -> Column:
+    """A digest that tells apart texts without an id or with a shared one."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """`doc_id` and `bits` (the fingerprint as a signed long) of every row."""
+    """`doc_id`, `text_md5` and `bits` (the fingerprint as a signed long) of every row."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t, shingle) for t in batch["text"].to_pylist()], dtype="<u8").view("<i8")
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(bits)], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_md5"], pa.array(bits)], ["doc_id", "text_md5", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hashed, "doc_id long, bits long")
+    return docs.select(F.col("doc_id").cast("long"), text_md5().alias("text_md5"), "text").mapInArrow(
+        hashed, "doc_id long, text_md5 binary, bits long")
 
 
 def vantage_tree(sample: np.ndarray, depth: int, seed: int = 0) -> list[tuple[int, int]]:
@@ -138,10 +144,11 @@ def groups(members: np.ndarray, distance: int, cells: int = 1 << 20) -> np.ndarr
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, shard_size: int = 100_000) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, `bits` (fingerprint as a signed long) and `component_id`.
+    """One row per row of `docs`: `doc_id`, `text_md5`, `bits` (fingerprint as a signed long), `component_id` and `group_bits`.
 
     `component_id` is the smallest `doc_id` of the group, the document's own if
-    it is alone. `shard_size` is about how many distinct fingerprints a shard gets.
+    it is alone. `group_bits`, a fingerprint, tells groups apart even where ids
+    are missing or shared. `shard_size` is about how many distinct fingerprints a shard gets.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     # Copies share a fingerprint, so however many there are, one row goes on.
@@ -170,14 +177,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, shard_
     named = stored(named, "groups")
     least = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     # Stored, so that the last join has plain inputs, whose large groups of copies adaptive execution can split.
-    named = stored(named.join(least, "root").select("bits", "component_id"), "groups")
-    return prints.join(named, "bits").select("doc_id", "bits", "component_id")
+    named = stored(named.join(least, "root").select("bits", "component_id", F.col("root").alias("group_bits")), "groups")
+    return prints.join(named, "bits").select("doc_id", "text_md5", "bits", "component_id", "group_bits")
 
 
 def one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` names their group in `groups`, each once, with all their columns.
+    """One row of `docs` for each group in `groups`, with all its columns.
 
-    Rows without an id stay only if no row has one; repeated rows stay once.
+    That with the smallest `doc_id` stays, one without an id only if no row of the
+    group has one; among texts that share this id, that with the smallest digest.
     """
-    heads = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(heads, F.col("doc_id").eqNullSafe(F.col("_id"))).dropDuplicates(["_id"]).select(docs.columns)
+    heads = (groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("group_bits")
+             .agg(F.first("doc_id").alias("_id"), F.min("text_md5").alias("_md5")).drop("group_bits"))
+    marked = docs.withColumn("_own", text_md5())
+    return (marked.join(heads, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_md5")))
+            .dropDuplicates(["_id", "_md5"]).select(docs.columns))

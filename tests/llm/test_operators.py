@@ -126,6 +126,19 @@ def test_near_duplicate_groups_equal_brute_force(docs, empty):
     assert simhash.fingerprint(None, 3) == 0 and simhash.fingerprint("A b", 3) == simhash.fingerprint(" a\tB ", 3)
 
 
+def test_near_copies_leave_one_row_of_each_group(spark, docs, empty):
+    texts = [" ".join(f"{w}{i}" for w in "river stone wind light tree cloud sand".split()) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1].upper()), (5, texts[2]), (5, texts[3]), (5, texts[3]),
+            (3, texts[4]), (5, texts[4].upper()), (None, texts[4] + " "), (9, texts[5])]
+    own = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.text.lower()) for r in simhash.one_of_each(own, simhash.near_duplicates(own)).collect())
+    assert got == Counter([(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (3, texts[4]), (9, texts[5])])
+    groups = simhash.near_duplicates(docs)
+    kept = simhash.one_of_each(docs, groups)
+    assert kept.columns == docs.columns and kept.count() == groups.select("group_bits").distinct().count()
+    assert simhash.one_of_each(empty, simhash.near_duplicates(empty)).count() == 0
+
+
 def test_repeated_passages_equal_brute_force(docs, empty):
     texts = [(r.doc_id, (r.text or "").encode().split()) for r in docs.collect()]
     seen = Counter(tuple(w[i:i + 5]) for _, w in texts for i in range(len(w) - 4))
