@@ -241,3 +241,17 @@ def test_secrets_are_told_from_look_alikes(spark, empty):
     got = secret_scan.scan(spark.createDataFrame(tests, "doc_id long, text string"), model).collect()
     assert {r.doc_id: r.is_secret for r in got} == {1: True, 2: False}
     assert secret_scan.scan(empty, model).count() == 0
+
+
+def test_values_after_key_names_are_proposed_whatever_their_signs(spark):
+    # All credentials are made up for this test.
+    texts = {"password=hunter2x": "hunter2x", "my password: p@s$.w0!rd, ok": "p@s$.w0!rd", 'SECRET_KEY = "onlyLettersHere"': "onlyLettersHere",
+             '{"token": "two words"}': "two words", "see ?api_key=ab&page=2": "ab", "the password is x": "x", "the password is: y": "y", "--password Qz.7 run": "Qz.7",
+             "password token: a!b": "a!b", "Passwort: größe#1": "größe#1"}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, list(texts)[r.doc_id][r.start:r.start + r.length]) for r in secret_scan.candidates(rows).collect()}
+    assert found >= set(enumerate(texts.values()))
+    labelled = [(f"log in with password={v} now", int(v[0] == "Z")) for i in range(60) for v in (f"Z{i}!k#{i % 7}", "required")]
+    model = secret_scan.train(spark.createDataFrame(labelled, "text string, is_secret int"), trees=10)
+    asked = spark.createDataFrame([(1, "use password=Z99!k#3 now"), (2, "a password=required now")], "doc_id long, text string")
+    assert {r.doc_id: r.is_secret for r in secret_scan.scan(asked, model).collect()} == {1: True, 2: False}
