@@ -1,4 +1,4 @@
-"""Jobs over a folder of corpus tables (`documents`, `labels`, `embeddings`, `conversations`).
+"""Jobs over a folder of corpus tables (`documents`, `labels`, `embeddings`, `benchmark`, `pages`, `conversations`).
 
 Each applies one operator of this package to a whole table and returns ids, counts
 and digests of what the operator made.
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.llm import (chat_format, exact_dedup, mixing, packing, secret_scan, simhash, token_counts, toxicity,
-                           vector_search, window_dedup)
+from stageflow.llm import (chat_format, exact_dedup, lexical_search, main_text, mixing, packing, periodic_runs, secret_scan, simhash,
+                           token_counts, toxicity, vector_search, window_dedup)
 from stageflow.llm.storage import fresh_path, read_corpus
 
 
@@ -97,3 +97,27 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     return chats.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
                         F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
                         F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.search(read_corpus(spark, data_dir, "documents", "doc_id", "text"),
+                                 read_corpus(spark, data_dir, "benchmark", "item_id", "text"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    texts = main_text.extract(read_corpus(spark, data_dir, "pages", "page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def periodic_passages(documents: DataFrame) -> DataFrame:
+    """Runs of each document: their number, the longest one, and digests of all runs and of the text cut to one period of each."""
+    found = periodic_runs.find_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
