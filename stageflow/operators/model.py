@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -108,6 +108,42 @@ def fit_status_classifier(df: DataFrame, features: Sequence[str] = FEATURE_NAMES
     return _fit(df.select(*features, F.col(label).cast("double").alias(label)), rf, features)
 
 
+def fit_status_tree(df: DataFrame, features: Sequence[str] = FEATURE_NAMES, label: str = "label", depth: int = 6,
+                    seed: int = DEFAULT_SEED, bins: int = DEFAULT_BINS) -> PipelineModel:
+    """A single decision tree for a 0/1 status label."""
+    tree = DecisionTreeClassifier(labelCol=label, featuresCol=VECTOR, predictionCol="_status", probabilityCol="_probability",
+                                  rawPredictionCol="_raw", maxDepth=depth, seed=seed, maxBins=bins)
+    return _fit(df.select(*features, F.col(label).cast("double").alias(label)), tree, features)
+
+
+def fit_status_svm(df: DataFrame, features: Sequence[str] = FEATURE_NAMES, label: str = "label",
+                   iterations: int = 50, regularization: float = 0.001) -> PipelineModel:
+    """A linear support vector machine, on standardised features, for a 0/1 status label."""
+    svm = LinearSVC(labelCol=label, featuresCol=VECTOR, predictionCol="_status", rawPredictionCol="_raw",
+                    maxIter=iterations, regParam=regularization)
+    return _fit(df.select(*features, F.col(label).cast("double").alias(label)), svm, features)
+
+
+def confusion(df: DataFrame, *by: str, label: str = "label", predicted: str = "predicted", count: str = "n") -> DataFrame:
+    """Per group `by`: rows, the confusion matrix of two 0/1 columns, accuracy, precision, recall and F1-score.
+
+    A share whose divisor is zero is null.
+    """
+    y, p = F.col(label), F.col(predicted)
+
+    def n(cond):
+        return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long")
+
+    matrix = df.groupBy(*by).agg(F.count(F.lit(1)).alias(count), n((y == 1) & (p == 1)).alias("tp"), n((y == 0) & (p == 1)).alias("fp"),
+                                 n((y == 0) & (p == 0)).alias("tn"), n((y == 1) & (p == 0)).alias("fn"))
+    tp = F.col("tp")
+    return matrix.withColumns({
+        "accuracy": F.when(F.col(count) > 0, (tp + F.col("tn")) / F.col(count)),
+        "precision": F.when(tp + F.col("fp") > 0, tp / (tp + F.col("fp"))),
+        "recall": F.when(tp + F.col("fn") > 0, tp / (tp + F.col("fn"))),
+    }).withColumn("f1", F.when(tp > 0, 2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))))
+
+
 def model_features(model: PipelineModel) -> list[str]:
     """The ordered feature list a pipeline model was trained on."""
     return list(model.stages[0].getInputCols())

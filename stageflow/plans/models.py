@@ -23,6 +23,7 @@ from stageflow.operators.current import current_rows
 from stageflow.operators.distribution import stage_distribution
 from stageflow.operators.materialize import materialize
 from stageflow.operators.model import (
+    confusion,
     fit_stage_model,
     fit_status_classifier,
     model_features,
@@ -271,22 +272,7 @@ def status_classifier_metrics(spark: SparkSession, data_dir: str, trees: int = C
     data = _status_training(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_status_classifier(data.filter(~_holdout(data)), trees=trees, depth=depth)
     test = predict_status(model, data.filter(_holdout(data)), class_col="predicted")
-    y, p = F.col("label"), F.col("predicted")
-
-    def n(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
-
-    cm = test.agg(F.count(F.lit(1)).alias("n_test"), n((y == 1) & (p == 1)).alias("tp"),
-                  n((y == 0) & (p == 1)).alias("fp"), n((y == 0) & (p == 0)).alias("tn"),
-                  n((y == 1) & (p == 0)).alias("fn"))
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    precision = F.when(tp + fp > 0, tp / (tp + fp))
-    recall = F.when(tp + fn > 0, tp / (tp + fn))
-    cm = cm.withColumns({
-        "accuracy": (tp + F.col("tn")) / F.col("n_test"), "precision": precision, "recall": recall})
-    f1 = F.when(F.col("precision") + F.col("recall") > 0,
-                2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")))
-    result = cm.withColumn("f1", f1).collect()
+    result = confusion(test, count="n_test").collect()
     data.unpersist()
     return spark.createDataFrame(result, "n_test BIGINT, tp BIGINT, fp BIGINT, tn BIGINT, fn BIGINT, "
                                          "accuracy DOUBLE, precision DOUBLE, recall DOUBLE, f1 DOUBLE")

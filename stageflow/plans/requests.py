@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.functions import rules as R
-from stageflow.functions.numbers import round_half_even
+from stageflow.functions.codes import normalize_code
+from stageflow.functions.numbers import finite_or_null, parse_number, round_half_even
 from stageflow.functions.report import format_report, input_json
 from stageflow.functions.time import utc_date
+from stageflow.operators.asof import last_before
 from stageflow.operators.current import distinct_by_key
+from stageflow.operators.effects import input_effects
 from stageflow.operators.model import predict_stage
 from stageflow.operators.requests import fill_defaults, validate_ranges
-from stageflow.plans.common import source_key, work_dir, write_table
+from stageflow.plans.common import current_visits, source_key, work_dir, write_table
 from stageflow.plans.models import stage_model_dir
 from stageflow.sources.model_store import load_model
 from stageflow.sources.tables import read_table
@@ -117,3 +120,33 @@ def clinician_request_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_requests"),
         F.sum(F.when(F.col("valid"), 0).otherwise(1)).cast("long").alias("n_quarantined")).withColumn(
         "quarantined_share", F.col("n_quarantined") / F.col("n_requests"))
+
+
+def explain_predicted_stage(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How much each input of a valid request really moved the saved model's predicted stage.
+
+    The indicator messages only tell which inputs are above their thresholds; an effect is the
+    predicted stage minus the prediction with that input left at the form's default.
+    """
+    model = load_model(stage_model_dir(spark, model_dir))
+    valid = prepared_requests(distinct_requests(spark, data_dir)).filter("valid")
+    return input_effects(model, valid.select("request_id", *FEATURE_NAMES), "request_id")
+
+
+def request_entry_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request with a participant code beside that participant's last visit before it.
+
+    A large difference in age, motor total or levodopa dose points to a mistyped value or a wrong
+    code. Inputs are compared as entered, without defaults; a difference is null if either side
+    is missing or no number.
+    """
+    asked = distinct_by_key(read_table(spark, data_dir, "score_requests", [
+        "request_id", "requested_at", "participant_code", "age", "updrs_iii", "levodopa_mg_day"]), "request_id")
+    asked = asked.withColumn("participant_code", normalize_code("participant_code")).filter("participant_code is not null")
+    visits = current_visits(spark, data_dir, ["participant_code", "visit_ts", "age", "updrs_iii_total", "levodopa_equiv"]).select(
+        normalize_code("participant_code").alias("participant_code"), "record_id", "visit_ts", parse_number("age").alias("age"),
+        parse_number("updrs_iii_total").alias("updrs_iii"), parse_number("levodopa_equiv").alias("levodopa_mg_day"))
+    both = last_before(asked, visits, "participant_code", ("requested_at", "request_id"), ("visit_ts", "record_id"), "visit")
+    return both.select("request_id", "participant_code", "visit.record_id", "visit.visit_ts", *[
+        (finite_or_null(F.col(c)) - F.col(f"visit.{c}")).alias(out)
+        for c, out in (("age", "age_diff"), ("updrs_iii", "updrs_diff"), ("levodopa_mg_day", "levodopa_diff"))])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.codes import normalize_code
 from stageflow.functions.numbers import clean_number, round_half_even
+from stageflow.operators.header_match import match_headers
 from stageflow.operators.materialize import materialize
 from stageflow.operators.model import model_features, predict_stage
 from stageflow.operators.numbering import number_rows
@@ -235,3 +236,13 @@ def score_uploads(spark: SparkSession, data_dir: str, model_dir: str | None = No
     out = out_dir or work_dir(spark, "uploads", "scores", source_key(spark, data_dir))
     stored = write_table(scored_uploads(parsed_files(spark, data_dir), model), out, partition_by=["rejected"])
     return stored.filter(~F.col("rejected")).select(*SCORE_COLUMNS)
+
+
+def match_upload_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which column of each uploaded file holds each input and the stage, misspelled names included."""
+    return matched_headers(parsed_files(spark, data_dir).filter("n_columns > 0"))
+
+
+def matched_headers(files: DataFrame) -> DataFrame:
+    """`match_upload_headers` for any DataFrame with `upload_id` and `header` (trimmed names)."""
+    return match_headers(files, [*REQUIRED_HEADERS, LABEL_CSV_HEADER])

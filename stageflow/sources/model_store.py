@@ -7,7 +7,11 @@ restored together and can never drift apart.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 
 
 class ModelNotFoundError(RuntimeError):
@@ -56,3 +60,35 @@ def load_model(path: str, cache: bool = True) -> PipelineModel:
             _LOADED.pop(next(iter(_LOADED)))
         _LOADED[(path, stamp)] = model
     return model
+
+
+def put_in_service(spark: SparkSession, model: PipelineModel, service_dir: str, name: str = "model") -> str:
+    """Save `model` in a folder of its own below `service_dir` and make it the one in service.
+
+    Earlier models stay as they are, and the entry that puts the new one into service is
+    written last, so a stop on the way leaves the earlier model in service.
+    """
+    path = save_model(model, os.path.join(service_dir, "models", f"{name}-{uuid.uuid4().hex[:12]}"))
+    promotions = os.path.join(service_dir, "promotions")
+    number = len(_promotions(spark, service_dir)) + 1
+    spark.createDataFrame([(number, path)], _PROMOTION).coalesce(1).write.mode("append").parquet(promotions)
+    return path
+
+
+def in_service(spark: SparkSession, service_dir: str) -> str:
+    """Folder of the model last put into service, to pass to any scoring job."""
+    found = _promotions(spark, service_dir)
+    if not found:
+        raise ModelNotFoundError(f"no model in service at {service_dir!r}; train the model first")
+    return max(found)[1]
+
+
+_PROMOTION = "number LONG, path STRING"
+
+
+def _promotions(spark: SparkSession, service_dir: str) -> list[tuple[int, str]]:
+    """All entries so far: one for each time a model entered service."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(service_dir, "promotions"))
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return []
+    return [tuple(r) for r in spark.read.schema(_PROMOTION).parquet(path.toString()).collect()]
