@@ -7,8 +7,9 @@ that need not move the index), and what is new is appended.
 Texts are equal when they are identical after all ASCII white space is
 removed; a null text equals an empty one. Among equal texts of a batch the one
 with the most characters stays, then the smallest `doc_id` (null last). Of
-rows repeated with the same id and text exactly one stays. An empty batch
-gives an empty result and leaves the index as it is.
+rows repeated with the same id and text exactly one stays. The index remembers which
+batch a text came from, so a text without an id is not kept again in a later one. An
+empty batch gives an empty result and leaves the index as it is.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.llm.storage import stored
+from stageflow.llm.storage import chosen_rows, stored
 
 
 def text_digest(text: str | Column = "text") -> Column:
@@ -35,7 +36,7 @@ def open_index(spark: SparkSession, path: str, buckets: int) -> str:
     """
     name = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:16]
     spark.sql(f"""
-        CREATE TABLE IF NOT EXISTS {name} (digest STRING, keep_id BIGINT) USING parquet
+        CREATE TABLE IF NOT EXISTS {name} (digest STRING, keep_id BIGINT, batch BIGINT) USING parquet
         CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS LOCATION '{path}'""")
     return name
 
@@ -54,25 +55,25 @@ def deduplicate(docs: DataFrame, index: str, buckets: int) -> DataFrame:
         "doc_id", text_digest().alias("text_sha256"),
         F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"),
         F.monotonically_increasing_id().alias("row")), "digests")
+    # The same for the same rows in any order, so a batch that runs again is known.
+    batch = int(digests.agg(F.sum(F.xxhash64("doc_id", "text_sha256").cast("decimal(20,0)"))).first()[0] or 0) % (1 << 62)
     order = F.struct(F.col("n_chars"), F.col("doc_id").isNotNull(), -F.col("doc_id"), -F.col("row"))
     texts = digests.groupBy(F.col("text_sha256").alias("digest")).agg(
         F.count("*").alias("group_size"),
         F.max_by(F.struct("doc_id", "row"), order).alias("best"))
     new = texts.hint("merge").join(spark.table(index), "digest", "left_anti")
-    (new.select("digest", F.col("best.doc_id").alias("keep_id"))
+    (new.select("digest", F.col("best.doc_id").alias("keep_id"), F.lit(batch).cast("long").alias("batch"))
         .repartition(buckets, "digest").write.insertInto(index))
     spark.catalog.refreshTable(index)
     known = texts.hint("merge").join(spark.table(index), "digest")
     # Rows of one text may be a large share of all; adaptive execution splits them in this join.
+    stands = (F.col("doc_id") == F.col("keep_id")) | (F.col("doc_id").isNull() & F.col("keep_id").isNull() & (F.col("batch") == batch))
     return (digests.join(known, digests["text_sha256"] == known["digest"])
-            .select("doc_id", "keep_id", "group_size",
-                    ((F.col("row") == F.col("best.row")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
-                    "text_sha256"))
+            .select("doc_id", "keep_id", "group_size", F.coalesce((F.col("row") == F.col("best.row")) & stands, F.lit(False)).alias("kept"), "text_sha256"))
 
 
 def kept_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of `docs` that `decisions` keep, each once, with all their columns."""
-    keep = decisions.filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    marked = docs.withColumn("_own", text_digest())
-    return (marked.join(keep, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_digest")))
-            .dropDuplicates(["_id", "_digest"]).select(*[docs[c] for c in docs.columns]))
+    keep = (decisions.groupBy("doc_id", F.col("text_sha256").alias("digest")).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+            .filter("kept").drop("kept"))
+    return chosen_rows(docs, keep, text_digest())

@@ -120,22 +120,21 @@ def words_taken(repeats: str = "repeats", part: str = "part", size: str = "size"
 
 
 def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents that `mix` takes, with all their columns, each text as often and as far as taken.
+    """The documents that `mix` takes, with all their columns: a row for each whole copy, and one for the part from the start.
 
-    Whole copies come first, then the part from the start; they are joined by line
-    ends. Documents of which nothing is taken are left out. Rows are matched by
+    Documents of which nothing is taken are left out. Rows are matched by
     `doc_id` and text, so texts without an id or with a shared one keep apart;
     repeated rows get what one of them gets each.
     """
-    taken = (mix.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("repeats").alias("_repeats"),
-                        F.col("part").alias("_part"), words_taken().alias("_taken"))
-             .filter("_taken > 0").dropDuplicates(["_id", "_hash"]))
-    joined = docs.withColumn("_own", F.xxhash64("text")).join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_hash")))
-    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    part = F.when(F.col("_part") > 0, F.array(F.array_join(F.slice(words, F.lit(1), F.col("_part").cast("int")), ""))).otherwise(
+    taken = (mix.withColumn("taken", words_taken()).filter("taken > 0").select("doc_id", "text_hash", "repeats", "part")
+             .dropDuplicates(["doc_id", "text_hash"]))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("own"))
+    joined = rows.join(taken, F.col("doc.doc_id").eqNullSafe(taken["doc_id"]) & (F.col("own") == F.col("text_hash")))
+    words = F.regexp_extract_all("doc.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    part = F.when(F.col("part") > 0, F.array(F.array_join(F.slice(words, F.lit(1), F.col("part").cast("int")), ""))).otherwise(
         F.array().cast("array<string>"))
-    text = F.array_join(F.concat(F.array_repeat("text", F.col("_repeats").cast("int")), part), "\n")
-    changed = joined.withColumn("text", text)
+    copies = F.concat(F.array_repeat("doc.text", F.col("repeats").cast("int")), part)
+    changed = joined.select("doc", F.explode(copies).alias("copy")).select(F.col("doc").withField("text", F.col("copy")).alias("doc")).select("doc.*")
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return changed.select(docs.columns)

@@ -28,11 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageflow.llm.components import connected_components
-from stageflow.llm.storage import stored
+from stageflow.llm.storage import chosen_rows, stored
 
 HASH_SEED = 42
 #: Fingerprints of which the top of the tree is built; it only steers the balance of the shards.
-TREE_SAMPLE = 20_000
+TREE_SAMPLE = 200_000
 #: Fingerprints compared with each other directly once a tree has split them this far.
 LEAF = 1024
 
@@ -99,6 +99,23 @@ def shards_of(bits: np.ndarray, tree: list[tuple[int, int]], distance: int) -> t
     return index, node
 
 
+def balanced_tree(sample: np.ndarray, n: int, shard_size: int, distance: int) -> list[tuple[int, int]]:
+    """A tree deep enough that `n` fingerprints like `sample` fill shards of about `shard_size`, visitors included.
+
+    It stops where a further level would add visitors to the shards rather than make them smaller.
+    """
+    tree: list[tuple[int, int]] = []
+    largest = n
+    while len(sample) and largest > shard_size:
+        deeper = vantage_tree(sample, len(tree).bit_length() + 1)
+        shares = np.bincount(shards_of(sample, deeper, distance)[1]) / len(sample)
+        # Shards with few members of the sample are told apart by chance only.
+        if shares.max() * n > 0.95 * largest or (shares.max() * len(sample) < 20 and len(sample) < n):
+            break
+        tree, largest = deeper, shares.max() * n
+    return tree
+
+
 def linked(bits: np.ndarray, distance: int, seed: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links (a, b) that connect just what lies within `distance` among `bits`, as stars rather than all pairs."""
     stack = [np.unique(bits)]
@@ -154,9 +171,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, shard_
     # Copies share a fingerprint, so however many there are, one row goes on.
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     n = distinct.count()
-    depth = max(0, int(np.ceil(np.log2(max(n, 1) / shard_size))))
-    sample = distinct.select("bits").sample(min(1.0, TREE_SAMPLE / max(n, 1)), seed=1).limit(2 * TREE_SAMPLE).collect() if depth else []
-    tree = vantage_tree(np.array(sorted(r[0] for r in sample), dtype=np.int64).view(np.uint64), depth)
+    sample = distinct.select("bits").sample(min(1.0, TREE_SAMPLE / n), seed=1).collect() if n > shard_size else []
+    tree = balanced_tree(np.array(sorted(r[0] for r in sample), dtype=np.int64).view(np.uint64), n, shard_size, distance)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,8 +203,6 @@ def one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
     That with the smallest `doc_id` stays, one without an id only if no row of the
     group has one; among texts that share this id, that with the smallest digest.
     """
-    heads = (groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("group_bits")
-             .agg(F.first("doc_id").alias("_id"), F.min("text_md5").alias("_md5")).drop("group_bits"))
-    marked = docs.withColumn("_own", text_md5())
-    return (marked.join(heads, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_md5")))
-            .dropDuplicates(["_id", "_md5"]).select(docs.columns))
+    texts = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("group_bits", "doc_id", "text_md5").agg(F.count("*").alias("n"))
+    heads = texts.groupBy("group_bits").agg(F.min(F.struct(F.col("text_md5").alias("digest"), "doc_id", "n")).alias("head"))
+    return chosen_rows(docs, heads.select("head.*"), text_md5())

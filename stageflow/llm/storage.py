@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stageflow.plans.common import work_dir
 
@@ -42,3 +43,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def read_corpus(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """The named columns of a corpus table in `data_dir`."""
     return spark.read.parquet(os.path.join(data_dir, f"{table}.parquet")).select(*columns)
+
+
+def spare_name(df: DataFrame, name: str) -> str:
+    """`name` with as many underscores before it as make it differ from all columns of `df`."""
+    taken = {c.lower() for c in df.columns}
+    name = f"_{name}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def chosen_rows(docs: DataFrame, chosen: DataFrame, digest: Column) -> DataFrame:
+    """The rows of `docs` whose `doc_id` and `digest` are in `chosen`, each once, with all their columns.
+
+    `chosen` has one row for each `doc_id` and `digest`, and in `n` the number of rows of
+    `docs` that have both. Texts are moved once, to be joined; only if some
+    rows are repeated are they moved again to drop the repeats.
+    """
+    chosen = stored(chosen, "chosen")
+    rows = docs.select(F.struct("*").alias("doc"), digest.alias("own"))
+    found = rows.join(chosen, F.col("doc.doc_id").eqNullSafe(chosen["doc_id"]) & (F.col("own") == F.col("digest")))
+    if not chosen.filter("n > 1").isEmpty():
+        found = found.dropDuplicates(["doc_id", "digest"])
+    return found.select("doc.*")

@@ -5,14 +5,17 @@ allowed; each triple counts less the further it is spread (Lodhi et al., "Text
 Classification using String Kernels"). A word with characters inserted or
 replaced therefore stays close to the original. Letters only are compared, in
 lower case and without accents, and letters written singly ("x y z") are joined
-to one word first.
+to one word first. Scripts that are written without spaces are compared by pairs of
+letters.
 
 Landmark words give every word coordinates (Nystrom approximation), and a linear
 support vector machine separates them. Labels belong to whole texts, so training
-alternates: the worst word of each toxic text stands for it, the words
-of clean texts are all examples of clean ones. The score of a text is that of its
-worst word, as a probability. Both kernel and machine are linear in the triples,
-so scoring needs one table of weights.
+must find out which words matter: all words that toxic texts have much more often than
+clean ones are examples, with margins that grow with how much more often, and a toxic
+text without any is stood for by its worst word. The words of clean texts are all
+examples of clean ones. The score of a text is a probability that follows from its worst
+words: one that is surely toxic is enough, of doubtful ones it takes several. Both kernel
+and machine are linear in the triples, so scoring needs one table of weights.
 
 Null and empty texts get the lowest score. Repeated rows get equal scores. An
 empty table gives an empty result.
@@ -20,10 +23,12 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+import heapq
+import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -33,9 +38,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-#: Characters told apart: the edges of a word, a to z, and all other letters together.
-LETTERS = 29
-START, FINISH, OTHER = 0, 27, 28
+from stageflow.llm.storage import spare_name
+
+#: Edges of a word, numbered with a to z in between.
+START, FINISH = 0, 27
+LETTERS = 28
+#: Rows of the table for triples with letters of other scripts, which share them by hash.
+OTHER_TRIPLES = 40_009
+TRIPLES = LETTERS ** 3 + OTHER_TRIPLES
 DECAY = 0.6
 #: Letters between the first and last of a triple, both included.
 SPREAD = 7
@@ -44,6 +54,14 @@ LONGEST = 22
 
 SINGLE_LETTERS = re.compile(r"(?<!\w)[^\W\d_](?:[^\w\n]{1,3}[^\W\d_](?!\w)){2,}")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Thai, Lao, Burmese, Khmer, kana and Han characters.
+UNSPACED = re.compile(r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]")
+#: Worst words of a text that its score follows from, each as far as its margin exceeds DOUBT.
+WORST = 5
+DOUBT = 0.5
+#: Texts that must hold a word, and how much larger a share of toxic than of clean ones, for the word to be an example of toxic ones.
+LEAST_TEXTS = 3
+TIMES_MORE = 20
 
 
 @cache
@@ -70,12 +88,17 @@ def by_length(words: list[str], most: int = 4096) -> Iterator[tuple[np.ndarray,
         same = np.flatnonzero(lengths == n)
         for at in range(0, len(same), most):
             rows = same[at:at + most]
-            letters = np.frombuffer("".join([words[i] for i in rows]).encode("utf-32-le"), dtype="<u4").astype(np.int32) - 96
-            codes = np.full((len(rows), n + 2), START, dtype=np.int32)
-            codes[:, 1:-1] = np.where((letters < 1) | (letters > 26), OTHER, letters).reshape(len(rows), n)
+            letters = np.frombuffer("".join([words[i] for i in rows]).encode("utf-32-le"), dtype="<u4").astype(np.int64) - 96
+            codes = np.full((len(rows), n + 2), START, dtype=np.int64)
+            codes[:, 1:-1] = letters.reshape(len(rows), n)
             codes[:, -1] = FINISH
             (i, j, k), weights = triples(int(n) + 2)
-            yield rows, (codes[:, i] * LETTERS + codes[:, j]) * LETTERS + codes[:, k], weights
+            index = (codes[:, i] * LETTERS + codes[:, j]) * LETTERS + codes[:, k]
+            other = (codes < START) | (codes > FINISH)
+            if other.any():
+                shared = LETTERS ** 3 + ((codes[:, i] * 1_000_003 + codes[:, j]) * 1_000_003 + codes[:, k]) % OTHER_TRIPLES
+                index = np.where(other[:, i] | other[:, j] | other[:, k], shared, index)
+            yield rows, index, weights
 
 
 def coordinates(words: list[str], table: np.ndarray) -> np.ndarray:
@@ -89,7 +112,7 @@ def coordinates(words: list[str], table: np.ndarray) -> np.ndarray:
 
 def landmark_table(words: list[str]) -> np.ndarray:
     """The triples of each word as a dense column."""
-    out = np.zeros((LETTERS ** 3, len(words)), dtype=np.float32)
+    out = np.zeros((TRIPLES, len(words)), dtype=np.float32)
     for rows, index, weights in by_length(words):
         np.add.at(out, (index, rows[:, None]), weights)
     return out
@@ -103,7 +126,7 @@ def with_insertions(words: list[str], rng: np.random.Generator) -> list[str]:
 
 @dataclass
 class ToxicWords:
-    """A trained scorer: weights of the triples, and the line from margin to log-odds."""
+    """A trained scorer: weights of the triples, and the line from evidence to log-odds."""
 
     weights: np.ndarray
     bias: float
@@ -116,8 +139,8 @@ class ToxicWords:
             out[rows] += self.weights[index] @ weights
         return out
 
-    def probability(self, margin: float) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30))))
+    def probability(self, looks: float) -> float:
+        return 1 / (1 + math.exp(-min(max(self.slope * looks + self.offset, -30.0), 30.0)))
 
 
 def words_in(text: str) -> set[str]:
@@ -128,26 +151,34 @@ def words_in(text: str) -> set[str]:
 
 
 def parts(word: str) -> list[str]:
-    """What is compared of a word: its letters, in overlapping parts if it is very long."""
+    """What is compared of a word: its letters, in overlapping parts if it is very long or written without spaces."""
     letters = plain(word)
-    size = LONGEST
-    return [letters[i:i + size] for i in range(0, max(1, len(letters) - size // 2), size // 2)] if len(letters) > size else [letters] * (len(letters) > 2)
+    size, step = (LONGEST, LONGEST // 2) if letters.isascii() or not UNSPACED.search(letters) else (2, 1)
+    return [letters[i:i + size] for i in range(0, max(1, len(letters) - size + step), step)] if letters else []
 
 
-def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-4, steps: int = 200) -> tuple[np.ndarray, float]:
-    """Linear support vector machine with squared hinge loss, by accelerated gradient descent."""
+def fit_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, wanted: np.ndarray, penalty: float = 1e-4, steps: int = 200) -> tuple[np.ndarray, float]:
+    """Linear support vector machine with squared hinge loss, by accelerated gradient descent; `wanted` are the examples' margins."""
     x = np.concatenate([x, np.ones((len(x), 1))], axis=1)
     weight = weight / weight.sum()
     rate = 1 / (2 * np.linalg.eigvalsh((x * weight[:, None]).T @ x)[-1] + penalty)
     w = ahead = np.zeros(x.shape[1])
     for step in range(steps):
-        slack = np.maximum(0, 1 - y * (x @ ahead))
+        slack = np.maximum(0, wanted - y * (x @ ahead))
         new = ahead - rate * (penalty * ahead - 2 * ((weight * slack * y) @ x))
         w, ahead = new, new + step / (step + 3) * (new - w)
     return w[:-1], float(w[-1])
 
 
-def train(texts: list[str], toxic: list[int], landmarks: int = 300, negatives: int = 12_000, rounds: int = 3, seed: int = 0) -> ToxicWords:
+def evidence(margins: Iterable[float]) -> float:
+    """How toxic a text with words of these margins looks; words that are written in several ways count once."""
+    worst = heapq.nlargest(WORST, set(margins))
+    if not worst:
+        return -math.inf
+    return sum(m - DOUBT for m in worst if m > DOUBT) or worst[0] - DOUBT
+
+
+def train(texts: list[str], toxic: list[int], landmarks: int = 600, negatives: int = 12_000, rounds: int = 3, seed: int = 0) -> ToxicWords:
     """Fit the scorer on labelled texts; `landmarks` and `negatives` bound the words used."""
     rng = np.random.default_rng(seed)
     bags = [sorted({p for w in words_in(t) for p in parts(w)}) for t in texts]
@@ -157,44 +188,51 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 300, negatives: i
     toxic_bags = [b for b, label in zip(bags, toxic) if label and b]
     clean_words = sorted(good)
     if not toxic_bags or not clean_words:
-        return ToxicWords(np.zeros(LETTERS ** 3, dtype=np.float32), 0.0, 0.0, 3.0 if toxic_bags else -3.0)
-    # At first the word found in most toxic and fewest clean texts stands for each toxic text.
+        return ToxicWords(np.zeros(TRIPLES, dtype=np.float32), 0.0, 0.0, 3.0 if toxic_bags else -3.0)
+    n_clean = len(texts) - sum(toxic)
+    times_more = {w: n * n_clean / ((good[w] + 1) * len(toxic_bags)) for w, n in bad.items()}
+    telling = {w for w, n in bad.items() if n >= LEAST_TEXTS and times_more[w] > TIMES_MORE}
+    # At first the word found in most toxic and fewest clean texts counts as the worst one.
     margin = {w: n / (1 + 20 * good[w]) for w, n in bad.items()}
     clean = [clean_words[i] for i in rng.permutation(len(clean_words))[:negatives]]
     every = sorted(set(bad) | set(good))
     for _ in range(rounds):
-        stand_in = Counter(max(b, key=margin.__getitem__) for b in toxic_bags)
-        marks = [w for w, _ in stand_in.most_common(landmarks // 2)]
+        examples = Counter()
+        for b in toxic_bags:
+            examples.update([w for w in b if w in telling] or [max(b, key=margin.__getitem__)])
+        marks = [w for w, _ in examples.most_common(landmarks // 2)]
         base = landmark_table([*marks, *clean[: landmarks - len(marks)]])
         values, vectors = np.linalg.eigh(base.T @ base)
         kept = values > 1e-4
         # Nystrom: coordinates in which the landmarks' kernel values are plain products.
         project = base @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
-        positives = list(stand_in)
-        counts = np.array([stand_in[w] for w in positives]) / len(toxic_bags)
+        positives = list(examples)
+        counts = np.array([examples[w] for w in positives]) / examples.total()
         x = coordinates([*positives, *with_insertions(positives, rng), *clean], project)
         y = np.concatenate([np.ones(2 * len(positives)), -np.ones(len(clean))])
-        w, bias = fit_svm(x, y, np.concatenate([counts, counts / 2, np.full(len(clean), 1.5 / len(clean))]))
+        wanted = np.array([min(max(math.log(max(times_more[w], 1), TIMES_MORE), 1), 3) for w in positives])
+        w, bias = fit_svm(x, y, np.concatenate([2 * counts, counts, np.full(len(clean), 1.1 / len(clean))]),
+                          np.concatenate([wanted, wanted, np.ones(len(clean))]))
         scorer = ToxicWords((project @ w).astype(np.float32), bias)
         margin = dict(zip(every, scorer.margins(every).tolist()))
         # Clean words that look worst join the examples, so that they are learned as clean.
         worst = sorted(clean_words, key=margin.__getitem__, reverse=True)[: negatives // 4]
         clean = list(dict.fromkeys([*worst, *clean]))[:negatives]
-    top = np.array([max(map(margin.__getitem__, b)) if b else scorer.bias - 1 for b in bags])
-    return calibrated(scorer, top, np.array(toxic))
+    looks = np.array([evidence(map(margin.__getitem__, b)) if b else scorer.bias - 1 for b in bags])
+    return calibrated(scorer, looks, np.array(toxic))
 
 
-def calibrated(scorer: ToxicWords, top: np.ndarray, toxic: np.ndarray, threshold: float = 0.7) -> ToxicWords:
-    """Set the line to log-odds so that `threshold` falls on the margin that errs least on the training texts."""
-    order = np.argsort(top)
-    margin, label = top[order], toxic[order]
+def calibrated(scorer: ToxicWords, looks: np.ndarray, toxic: np.ndarray, threshold: float = 0.7) -> ToxicWords:
+    """Set the line to log-odds so that `threshold` falls on the evidence that errs least on the training texts."""
+    order = np.argsort(looks)
+    seen, label = looks[order], toxic[order]
     errors = np.concatenate([[0], np.cumsum(label)]) + np.concatenate([np.cumsum((1 - label)[::-1])[::-1], [0]])
     best = np.flatnonzero(errors == errors.min())
     at = int(best[0])
-    below, above = margin[max(at - 1, 0)], margin[min(at, len(margin) - 1)]
+    below, above = seen[max(at - 1, 0)], seen[min(at, len(seen) - 1)]
     # Nearer to the clean texts: disguised words fall between them and the plain ones.
     cut = below + 0.45 * (above - below)
-    slope = 4 / max(np.median(margin[label == 1]) - cut, 1e-3) if label.any() else 1.0
+    slope = 4 / max(np.median(seen[label == 1]) - cut, 1e-3) if label.any() else 1.0
     return ToxicWords(scorer.weights, scorer.bias, slope, float(np.log(threshold / (1 - threshold)) - slope * cut))
 
 
@@ -226,7 +264,8 @@ def score(docs: DataFrame, scorer: ToxicWords) -> DataFrame:
 
 def keep_clean(docs: DataFrame, scorer: ToxicWords, threshold: float = 0.7) -> DataFrame:
     """The rows of `docs` that score below `threshold`, with all their columns."""
-    return _with_score(docs, scorer, "_score").filter(F.col("_score") < threshold).select(docs.columns)
+    name = spare_name(docs, "score")
+    return _with_score(docs, scorer, name).filter(F.col(name) < threshold).select(docs.columns)
 
 
 def _with_score(docs: DataFrame, scorer: ToxicWords, name: str) -> DataFrame:
@@ -239,7 +278,7 @@ def _with_score(docs: DataFrame, scorer: ToxicWords, name: str) -> DataFrame:
                 part = batch.slice(at, 500)
                 bags = [words_in(t or "") for t in part["text"].to_pylist()]
                 margins.learn(set().union(*bags))
-                scores = [shared.value.probability(max(map(margins.__getitem__, b), default=-np.inf)) for b in bags]
+                scores = [shared.value.probability(evidence(map(margins.__getitem__, b))) for b in bags]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], [*part.schema.names, name])
 
     return docs.mapInArrow(scored, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
@@ -251,8 +290,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = 1500, m
     They are chosen by a hash of `doc_id`, so the sample is the same each time.
     Texts over `max_chars` characters are left out of training (never of scoring).
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("_draw"))
-    some = lambda label, n: known.filter(F.col("toxic") == label).orderBy("_draw").limit(n)
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).alias("draw"))
+    rows = dict(known.groupBy("toxic").count().collect())
+
+    def some(label: int, n: int) -> DataFrame:
+        # Few more rows than are wanted lie below this bound, however many there are.
+        bound = (1 << 30) * (1.2 * n + 100) / max(rows.get(label, 0), 1)
+        return known.filter((F.col("toxic") == label) & (F.col("draw") < bound)).orderBy("draw", "doc_id").limit(n)
+
     # At most three times `per_class` short rows, so the documents need not be shuffled to find their texts.
     drawn = some(1, per_class).union(some(0, 2 * per_class)).select("doc_id", "toxic")
     return docs.join(F.broadcast(drawn), "doc_id").filter(F.char_length("text") <= max_chars).select("text", "toxic").orderBy("text", "toxic")

@@ -15,7 +15,8 @@ asked for ranks all it has, so no query is left short.
 
 Vectors that are null, zero, of another length than most, or hold null or
 non-finite components take no part, as query or as neighbour. Equal vectors are
-ranked by id. An empty table gives an empty result.
+ranked by id. Repeated rows count once, and of different vectors with one id the
+nearest counts. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ from pyspark.sql import functions as F
 #: Vectors that rotation and radius are learned on.
 SAMPLE = 4_000
 #: Queries that visit a shard together.
-QUERY_BLOCK = 2_000
+QUERY_BLOCK = 50_000
 #: Vectors of a shard.
-SHARD = 25_000
+SHARD = 100_000
 
 POPCOUNT = np.bitwise_count(np.arange(256, dtype=np.uint8))
 #: For each number of bits, the byte masks with at most that many set.
@@ -96,7 +97,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, share: float = 0.9
     """
     spark = vectors.sparkSession
     table = vectors.filter(usable("embedding")).select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"), is_query.alias("query"))
+        F.col("vec_id").cast("long"), F.col("embedding").alias("v"), is_query.alias("query"))
     schema = "query_id long, vec_id long, score double"
     by_width = table.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if by_width is None:
@@ -104,7 +105,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, share: float = 0.9
     width, n = by_width
     table = table.filter(F.size("v") == width)
     sample = table.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("v").toPandas()["v"]
-    x = np.stack(sample.to_numpy())
+    x = np.stack(sample.to_numpy()).astype(np.float64)
     x = x / np.linalg.norm(x, axis=1, keepdims=True)
     rotation = learn_rotation(x)
     radius = learn_radius(x, codes_of(x, rotation), k, share)
@@ -121,16 +122,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, share: float = 0.9
         out = [[], [], []]
         if len(queries) and len(members):
             members = members.sort_by("vec_id")
-            q, m = (np.stack([np.asarray(v) for v in t["v"].to_numpy()]) for t in (queries, members))
+            q, m = (np.stack([np.asarray(v, dtype=np.float64) for v in t["v"].to_numpy()]) for t in (queries, members))
             ids, lengths = members["vec_id"].to_numpy(), np.sqrt((m * m).sum(1))
             index = SubstringIndex(codes_of(m / lengths[:, None], rotation))
+            most = int(np.unique(ids, return_counts=True)[1].max())  # rows with one id
             for query_id, v, code in zip(queries["vec_id"].to_numpy(), q, codes_of(q, rotation), strict=True):
                 near = index.within(code, radius)
                 near = near[ids[near] != query_id]
-                if len(near) < k:
+                if len(near) < k * most:
                     near = np.flatnonzero(ids != query_id)
                 score = (m[near] * v).sum(1) / (lengths[near] * np.sqrt((v * v).sum()))
-                best = np.argsort(-score, kind="stable")[:k]
+                best = np.argsort(-score, kind="stable")[:k * most]
                 out[0].append(np.full(len(best), query_id))
                 out[1].append(ids[near[best]])
                 out[2].append(score[best])
@@ -139,5 +141,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, share: float = 0.9
 
     found = left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard")).applyInArrow(search, schema)
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return (found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -8,9 +8,10 @@ is removed. Overlapping windows merge into maximal intervals of removed words.
 Hashes are counted by range in Spark. A task sends each of its windows once,
 however often the window occurs there, so a passage that a large part of the
 corpus shares costs one entry a block of text. Hashes travel packed, eight
-bytes each plus two for the place, and no text is shuffled until it is known
-what to remove. With n windows about n^2 / 2^65 of them are taken for repeated
-by a chance collision: none expected up to a billion windows.
+bytes each plus four of a second hash and two or four for the place, and no text is
+shuffled until it is known what to remove. Windows count as equal only if both
+hashes agree, which with n windows happens by chance about n^2 / 2^97 times: none
+expected up to a hundred trillion windows.
 
 A null text has no words. Rows that repeat an id with the same text are copies
 of each other, so all their windows are repeated. Texts shorter than a window
@@ -30,9 +31,11 @@ from pyspark.sql import functions as F
 from stageflow.llm.storage import stored
 
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-#: Windows of one packed block; places within a block fit two bytes.
+#: Windows of one packed block at least; places in such a block fit two bytes.
 BLOCK = 1 << 16
-#: Bytes of text hashed at once.
+#: Windows of a block at most.
+LARGEST_BLOCK = 1 << 22
+#: Bytes of text hashed at once, at least.
 TEXT_BYTES = 2_000_000
 SLICE = 1 << 18
 
@@ -92,8 +95,8 @@ def words_of(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def window_hashes(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows of the texts, one text after the other, and the number of windows of each."""
+def window_hashes(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two independent hashes of all windows of the texts, one text after the other, and the number of windows of each."""
     text = np.frombuffer(b" ".join(texts), dtype=np.uint8)
     starts, ends = words_of(text)
     bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
@@ -101,11 +104,12 @@ def window_hashes(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray
     counts = np.maximum(np.diff(first) - size + 1, 0)
     words = mixed(rolling(BYTE_VALUES[text], starts, ends) + (ends - starts).astype(np.uint64)) if len(starts) else starts.astype(np.uint64)
     at = np.repeat(first[:-1] - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum())
-    return mixed(rolling(words, at, at + size)), counts
+    checks = mixed(rolling(mixed(words + np.uint64(BASE)), at, at + size)) >> np.uint64(32)
+    return mixed(rolling(words, at, at + size)), checks.astype(np.uint32), counts
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
-    """Documents as (id, key) pairs and texts, at most about TEXT_BYTES at a time."""
+def text_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, list[bytes]]]:
+    """Documents as (id, key) pairs and texts, at most about `size` bytes at a time."""
     keys, texts, held = [], [], 0
     for batch in batches:
         for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"], strict=True):
@@ -113,84 +117,116 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[
             keys.append((doc_id.as_py(), key.as_py()))
             texts.append(data)
             held += len(data)
-            if held >= TEXT_BYTES:
+            if held >= size:
                 yield keys, texts
                 keys, texts, held = [], [], 0
     if keys:
         yield keys, texts
 
 
-PACKED = pa.schema([("range", pa.int32()), ("block", pa.int64()), ("hashes", pa.binary()), ("places", pa.binary()),
+PACKED = pa.schema([("range", pa.int32()), ("block", pa.int64()), ("hashes", pa.binary()), ("checks", pa.binary()), ("places", pa.binary()),
                     ("doc_ids", pa.list_(pa.int64())), ("text_keys", pa.list_(pa.int64())),
                     ("offsets", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))])
-PACKED_SQL = ("range int, block long, hashes binary, places binary, doc_ids array<long>, text_keys array<long>, "
+PACKED_SQL = ("range int, block long, hashes binary, checks binary, places binary, doc_ids array<long>, text_keys array<long>, "
               "offsets array<long>, counts array<long>")
 
 
+def block_windows(ranges: int) -> int:
+    """Windows of a block: more if there are many ranges, so that each gets several of them in a row."""
+    return min(max(BLOCK, 16 * ranges), LARGEST_BLOCK)
+
+
+def place_type(ranges: int) -> str:
+    return "<u2" if block_windows(ranges) <= 1 << 16 else "<u4"
+
+
 def packed_windows(size: int, ranges: int):
     """A function for mapInArrow: windows packed by hash range, and for each block a row that names its documents.
 
     In a block's own row, `places` are windows already seen to be repeated here.
     """
+    most, place = block_windows(ranges), place_type(ranges)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 40
-        for keys, texts in text_blocks(batches):
-            hashes, counts = window_hashes(texts, size)
+        for keys, texts in text_blocks(batches, max(TEXT_BYTES, 6 * most if most > BLOCK else 0)):
+            hashes, checks, counts = window_hashes(texts, size)
             if not len(hashes):
                 continue
             order = np.argsort(hashes, kind="stable")
-            same = np.concatenate([[False], hashes[order][1:] == hashes[order][:-1], [False]])
+            same = equal_neighbours(hashes[order], checks[order])
             repeated = np.zeros(len(hashes), dtype=bool)
-            repeated[order] = same[1:] | same[:-1]
+            repeated[order] = either_side(same, len(order))
             once = np.ones(len(hashes), dtype=bool)
-            once[order] = ~same[:-1]
+            once[order[1:]] = ~same
             upto = np.cumsum(counts)
-            for at in range(0, len(hashes), BLOCK):
-                end = min(at + BLOCK, len(hashes))
+            for at in range(0, len(hashes), most):
+                end = min(at + most, len(hashes))
                 docs = range(int(np.searchsorted(upto, at, side="right")), int(np.searchsorted(upto, end)) + 1)
                 docs = [d for d in docs if counts[d]]
                 low = [max(at, int(upto[d] - counts[d])) for d in docs]
-                rows = [(block % ranges, block, None, np.flatnonzero(repeated[at:end]).astype("<u2").tobytes(),
+                rows = [(block % ranges, block, None, None, np.flatnonzero(repeated[at:end]).astype(place).tobytes(),
                          [keys[d][0] for d in docs], [keys[d][1] for d in docs],
                          [a - int(upto[d] - counts[d]) for a, d in zip(low, docs)],
                          [min(end, int(upto[d])) - a for a, d in zip(low, docs)])]
                 places = np.flatnonzero(once[at:end])
-                sent = hashes[at:end][places]
+                sent, check = hashes[at:end][places], checks[at:end][places]
                 part = ((sent >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
                 by = np.argsort(part, kind="stable")
                 cuts = np.searchsorted(part[by], np.arange(ranges + 1))
-                rows += [(r, block, sent[by[a:b]].astype("<u8").tobytes(), places[by[a:b]].astype("<u2").tobytes(), None, None, None, None)
+                rows += [(r, block, sent[by[a:b]].astype("<u8").tobytes(), check[by[a:b]].astype("<u4").tobytes(),
+                          places[by[a:b]].astype(place).tobytes(), None, None, None, None)
                          for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PACKED.types)], schema=PACKED)
                 block += 1
     return pack
 
 
-def repeated_places(table: pa.Table) -> pa.Table:
-    """Of one hash range: the places whose hash was sent more than once; rows that name documents pass unchanged."""
-    named = table.filter(table["hashes"].is_null())
-    sent = table.filter(table["hashes"].is_valid())
-    blobs = [np.frombuffer(b.as_buffer(), dtype="<u8") for b in sent["hashes"]]
-    out = [named.select(["block", "places", "doc_ids", "text_keys", "offsets", "counts"])]
-    if blobs:
-        ordered = np.sort(np.concatenate(blobs))
-        twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        blocks, places = [], []
-        for block, hashes, at in zip(sent["block"], blobs, sent["places"], strict=True):
-            hit = twice[np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)] == hashes if len(twice) else np.zeros(0, bool)
-            if hit.any():
-                blocks.append(block.as_py())
-                places.append(np.frombuffer(at.as_buffer(), dtype="<u2")[hit].tobytes())
-        empty = pa.nulls(len(blocks), pa.list_(pa.int64()))
-        out.append(pa.table([pa.array(blocks, pa.int64()), pa.array(places, pa.binary()), empty, empty, empty, empty], out[0].schema.names))
-    return pa.concat_tables(out)
-
-
-def document_spans(size: int):
+def equal_neighbours(hashes: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """Which windows, from the second, equal the one before them in both hashes."""
+    return (hashes[1:] == hashes[:-1]) & (checks[1:] == checks[:-1])
+
+
+def either_side(same: np.ndarray, n: int) -> np.ndarray:
+    """Which of `n` windows equal the one before or after them."""
+    out = np.zeros(n, dtype=bool)
+    out[1:] |= same
+    out[:-1] |= same
+    return out
+
+
+def repeated_places(place: str):
+    """A function for applyInArrow: of one hash range, the places whose hashes were sent more than once.
+
+    Rows that name documents pass unchanged.
+    """
+    def repeated(table: pa.Table) -> pa.Table:
+        named = table.filter(table["hashes"].is_null())
+        sent = table.filter(table["hashes"].is_valid())
+        out = [named.select(["block", "places", "doc_ids", "text_keys", "offsets", "counts"])]
+        if len(sent):
+            hashes, checks, places = (np.concatenate([np.frombuffer(b.as_buffer(), dtype=t) for b in sent[c]])
+                                      for c, t in (("hashes", "<u8"), ("checks", "<u4"), ("places", place)))
+            order = np.argsort(hashes)
+            # Few windows share their first hash; these are told apart by the second.
+            order = order[either_side(hashes[order][1:] == hashes[order][:-1], len(order))]
+            order = order[np.lexsort((checks[order], hashes[order]))]
+            hit = np.sort(order[either_side(equal_neighbours(hashes[order], checks[order]), len(order))])
+            ends = np.cumsum([len(b.as_buffer()) // 8 for b in sent["hashes"]])
+            cuts = np.searchsorted(hit, np.concatenate([[0], ends]))
+            found = [(block.as_py(), places[hit[a:b]].tobytes()) for block, a, b in zip(sent["block"], cuts, cuts[1:]) if b > a]
+            empty = pa.nulls(len(found), pa.list_(pa.int64()))
+            out.append(pa.table([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.binary()),
+                                 empty, empty, empty, empty], out[0].schema.names))
+        return pa.concat_tables(out)
+    return repeated
+
+
+def document_spans(size: int, place: str):
     """A function for applyInArrow: the repeated places of one block as spans of words of its documents."""
     def spans(table: pa.Table) -> pa.Table:
         names = table.filter(table["doc_ids"].is_valid()).to_pylist()[0]
-        hit = np.unique(np.concatenate([np.frombuffer(p.as_buffer(), dtype="<u2") for p in table["places"]])).astype(np.int64)
+        hit = np.unique(np.concatenate([np.frombuffer(p.as_buffer(), dtype=place) for p in table["places"]])).astype(np.int64)
         ends = np.cumsum(names["counts"])
         rows = []
         for doc_id, key, offset, count, end in zip(names["doc_ids"], names["text_keys"], names["offsets"], names["counts"], ends):
@@ -222,9 +258,9 @@ def repeated_spans(docs: DataFrame, size: int, ranges: int | None = None) -> Dat
         size_of = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size_of // 24_000_000)
     return (docs.mapInArrow(packed_windows(size, ranges), PACKED_SQL)
-            .groupBy("range").applyInArrow(repeated_places, "block long, places binary, doc_ids array<long>, "
+            .groupBy("range").applyInArrow(repeated_places(place_type(ranges)), "block long, places binary, doc_ids array<long>, "
                                            "text_keys array<long>, offsets array<long>, counts array<long>")
-            .groupBy("block").applyInArrow(document_spans(size), "doc_id long, text_key long, starts array<long>, stops array<long>"))
+            .groupBy("block").applyInArrow(document_spans(size, place_type(ranges)), "doc_id long, text_key long, starts array<long>, stops array<long>"))
 
 
 def remove_repeats(docs: DataFrame, size: int = 35, ranges: int | None = None) -> DataFrame:

@@ -12,15 +12,17 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from stageflow.llm import (chat_format, exact_dedup, mixing, packing, secret_scan, simhash, token_counts, toxicity,
+from stageflow.llm import (chat_format, exact_dedup, mixing, packing, queries, secret_scan, simhash, token_counts, toxicity,
                            vector_search, window_dedup)
 
-SCHEMA = "doc_id long, text string, source string, n_chars long, digest string, bits long, target long"
+SCHEMA = "doc_id long, text string, source string, n_chars long, digest string, bits long, target long, _id long, _score long, doc long"
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +33,8 @@ def docs(spark):
     texts = [" ".join(rng.choice(words) for _ in range(rng.choice([1, 5, 60, 300]))) for _ in range(40)]
     texts += [None, "", "  ", "a \n \n b   c ", texts[3], texts[3].replace(" ", "\t"), texts[5] + " end", "y" * 5000,
               "<|endoftext|> in  text", " ".join(texts[:12]), " 　 odd\x1c spaces \r\n"]
-    rows = [(i, t, [None, "b", "a"][i % 3], len(t or ""), "d", 0, 1) for i, t in enumerate(texts)]
-    return spark.createDataFrame([*rows, rows[2], (None, "no id", "a", 5, None, None, None)], SCHEMA)
+    rows = [(i, t, [None, "b", "a"][i % 3], len(t or ""), "d", 0, 1, 0, 0, 0) for i, t in enumerate(texts)]
+    return spark.createDataFrame([*rows, rows[2], (None, "no id", "a", 5, None, None, None, None, None, None)], SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +59,9 @@ def test_exact_dedup_keeps_longest_then_first_and_remembers(spark, docs, empty,
         assert (r.keep_id, r.group_size) == (best.doc_id, len(groups[r.text_sha256]))
     later = spark.createDataFrame([(900, docs.first().text), (901, "never seen before")], "doc_id long, text string")
     assert {r.doc_id: r.kept for r in exact_dedup.deduplicate(later, index, 4).collect()} == {900: False, 901: True}
+    again = spark.createDataFrame([(None, "no id"), (None, "new, without an id")], "doc_id long, text string")
+    assert {r.text_sha256: r.kept for r in exact_dedup.deduplicate(again, index, 4).collect()} == {
+        hashlib.sha256(t.encode()).hexdigest(): new for t, new in (("noid", False), ("new,withoutanid", True))}
     kept = exact_dedup.kept_documents(docs, exact_dedup.deduplicate(docs, index, 4))
     assert kept.columns == docs.columns and kept.count() == len(groups)
     assert exact_dedup.deduplicate(empty, index, 4).count() == 0
@@ -84,13 +89,24 @@ def test_a_mix_cuts_one_document_at_most_of_each_source(spark):
     rows = [(i, " ".join(f"w{i}_{k}" for k in range(50)), "large" if i < 60 else "small") for i in range(80)]
     own = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mix = mixing.mix_sources(own, weights=(1,), share=0.8)
-    texts = {r.doc_id: r.text for r in mixing.mixed_texts(own, mix).collect()}
+    texts = {}
+    for r in mixing.mixed_texts(own, mix).collect():
+        texts.setdefault(r.doc_id, []).append(r.text)
     taken = {r.doc_id: r.taken for r in mix.select("doc_id", mixing.words_taken().alias("taken")).collect()}
     assert 0 < sum(taken[i] for i in range(60)) < 60 * 50
     for part in (rows[:60], rows[60:]):
         assert sum(taken[i] % 50 > 0 for i, _, _ in part) <= 1
     for i, text, _ in rows:
-        assert all(text.startswith(copy.strip()) for copy in texts.get(i, "").split("\n"))
+        assert all(text.startswith(copy.strip()) for copy in texts.get(i, []))
+
+
+def test_a_text_taken_twice_gives_two_rows(spark):
+    rows = [(i, f"a{i} b{i} c{i}", "s", "x", 5) for i in range(6)]
+    own = spark.createDataFrame(rows, "doc_id long, text string, source string, _id string, n_chars int")
+    mix = mixing.mix_sources(own, weights=(1,), share=2, block_words=3)
+    got = mixing.mixed_texts(own, mix)
+    assert got.columns == own.columns
+    assert Counter((r.doc_id, r.text, r["_id"], r.n_chars) for r in got.collect()) == Counter({(i, t, "x", 8): 2 for i, t, *_ in rows})
 
 
 def test_a_mix_keeps_texts_without_an_id_apart(spark):
@@ -123,6 +139,8 @@ def test_near_duplicate_groups_equal_brute_force(docs, empty):
     for i, r in enumerate(rows):
         assert r.component_id == min((rows[j].doc_id for j in range(len(rows)) if root[j] == root[i] and rows[j].doc_id is not None), default=None)
     assert simhash.near_duplicates(empty).count() == 0
+    sized = simhash.balanced_tree(np.unique(np.array(prints)), len(set(prints)), 8, 3)
+    assert np.bincount(simhash.shards_of(np.unique(np.array(prints)), sized, 3)[1]).max() < len(set(prints))
     assert simhash.fingerprint(None, 3) == 0 and simhash.fingerprint("A b", 3) == simhash.fingerprint(" a\tB ", 3)
 
 
@@ -151,6 +169,24 @@ def test_repeated_passages_equal_brute_force(docs, empty):
     assert window_dedup.remove_repeats(empty, size=5).count() == 0
 
 
+def test_windows_that_share_one_hash_only_are_not_equal():
+    hashes = np.array([5, 7, 5, 5, 9], dtype="<u8")
+    sent = lambda checks: pa.table([pa.array([1, 2]), pa.array([hashes[:2].tobytes(), hashes[2:].tobytes()]),
+                                    pa.array([checks[:2].tobytes(), checks[2:].tobytes()]), pa.array([np.arange(2, dtype="<u2").tobytes(), np.arange(3, dtype="<u2").tobytes()]),
+                                    *[pa.nulls(2, pa.list_(pa.int64()))] * 4],
+                                   ["block", "hashes", "checks", "places", "doc_ids", "text_keys", "offsets", "counts"])
+    find = lambda checks: {r["block"]: np.frombuffer(r["places"], "<u2").tolist() for r in window_dedup.repeated_places("<u2")(sent(np.array(checks, "<u4"))).to_pylist()}
+    assert find([1, 1, 2, 3, 1]) == {}
+    assert find([1, 1, 2, 1, 1]) == {1: [0], 2: [1]}
+
+
+def test_passages_are_found_in_large_blocks(docs):
+    few = window_dedup.remove_repeats(docs, size=5, ranges=3)
+    many = window_dedup.remove_repeats(docs, size=5, ranges=9000)
+    assert window_dedup.place_type(9000) == "<u4"
+    assert Counter(map(str, few.collect())) == Counter(map(str, many.collect()))
+
+
 def test_token_counts_equal_the_tokenizer(docs, empty):
     path = vocabulary("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
@@ -218,6 +254,10 @@ def test_neighbours_reach_the_wanted_recall(spark):
         hits += len({r.vec_id for r in own} & set(np.argsort(-score)[:5].tolist()))
     assert hits >= 0.9 * 150
     assert vector_search.nearest(table.limit(0), F.lit(True)).count() == 0
+    # Repeated rows, of a query and of others, change nothing.
+    repeated = table.union(table.filter("vec_id < 200"))
+    again = vector_search.nearest(repeated, F.col("vec_id") % 50 == 0).collect()
+    assert len(again) == len(got) and len({(r.query_id, r.vec_id) for r in again}) == len(again)
 
 
 def test_toxic_words_are_found_even_disguised(spark, empty):
@@ -231,6 +271,26 @@ def test_toxic_words_are_found_even_disguised(spark, empty):
     got = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string"), scorer).collect()}
     assert [got[i] >= 0.7 for i in range(7)] == [False, True, True, True, True, False, False]
     assert toxicity.score(empty, scorer).count() == 0
+    odd = spark.createDataFrame([(1, text([]), 9), (2, text(["grubwit"]), 9)], "doc_id long, text string, _score long")
+    kept = toxicity.keep_clean(odd, scorer)
+    assert kept.columns == odd.columns and [r.doc_id for r in kept.collect()] == [1]
+
+
+def test_all_toxic_words_are_learned_in_any_script():
+    rng = random.Random(4)
+    for letters, bad in (("абвгдежзиклмноп", ["щука", "фырюх", "эй", "цаца"]), ("河山水木火土金石田雨", ["鬼虫", "臭蛋"])):
+        clean = ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(300)]
+        text = lambda worse: " ".join([*rng.choices(clean, k=20), *worse, *rng.choices(clean, k=5)])
+        # Toxic texts hold several toxic words at once, so each has a worse one beside it.
+        train = [(text(rng.sample(bad, 2)), 1) for _ in range(80)] + [(text([]), 0) for _ in range(160)]
+        scorer = toxicity.train(*zip(*train))
+
+        def score(t):
+            words = [p for w in toxicity.words_in(t) for p in toxicity.parts(w)]
+            return scorer.probability(toxicity.evidence(scorer.margins(words).tolist()))
+
+        assert all(score(text([w])) >= 0.7 for w in bad)
+        assert sum(score(text([])) >= 0.7 for _ in range(50)) <= 1
 
 
 def test_secrets_are_told_from_look_alikes(spark, empty):
@@ -255,3 +315,46 @@ def test_values_after_key_names_are_proposed_whatever_their_signs(spark):
     model = secret_scan.train(spark.createDataFrame(labelled, "text string, is_secret int"), trees=10)
     asked = spark.createDataFrame([(1, "use password=Z99!k#3 now"), (2, "a password=required now")], "doc_id long, text string")
     assert {r.doc_id: r.is_secret for r in secret_scan.scan(asked, model).collect()} == {1: True, 2: False}
+
+
+def plain_fingerprint(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    shingles = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or [" ".join(words)] * bool(words)
+    hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_jobs_over_tables_return_what_the_operators_find(spark, docs, scratch):
+    folder = os.path.join(scratch, "tables")
+    docs.write.parquet(os.path.join(folder, "documents.parquet"))
+    rows = docs.collect()
+    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    got = queries.group_near_duplicates(spark, folder).collect()
+    assert Counter((r.doc_id, r.fingerprint) for r in got) == Counter((r.doc_id, f"{plain_fingerprint(r.text):016x}") for r in rows)
+    words = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", r.text or "") for r in rows}
+    assert all(r.size == len(words[r.doc_id]) for r in queries.mix_documents(spark, folder).collect())
+    seen = Counter(tuple(w[i:i + 35]) for r in rows for w in [words[r.doc_id]] for i in range(len(w) - 34))
+    for r in queries.remove_repeated_passages(spark, folder).collect():
+        w = words[r.doc_id]
+        gone = {k for i in range(len(w) - 34) if seen[tuple(w[i:i + 35])] > 1 for k in range(i, i + 35)}
+        assert r[1:] == (len(w), len(gone), digest(" ".join(x for k, x in enumerate(w) if k not in gone)))
+
+
+def test_the_whole_pipeline_on_a_small_table(spark, scratch):
+    rng = random.Random(6)
+    clean = ["".join(rng.choice(["ta", "ri", "mo", "le", "sen", "da", "ko"]) for _ in range(rng.randint(1, 4))) for _ in range(300)]
+    text = lambda bad=(): " ".join([*rng.choices(clean, k=40), *bad, *rng.choices(clean, k=10)])
+    texts = [text() for _ in range(120)] + [text(["grubwit", "snotface"]) for _ in range(60)]
+    texts += [texts[0], texts[1] + "\n", texts[2].upper(), None, ""]
+    folder = os.path.join(scratch, "corpus")
+    spark.createDataFrame([(i, t, "en", "ab"[i % 2], len(t or "")) for i, t in enumerate(texts)],
+                          "doc_id long, text string, lang string, source string, n_chars int").write.parquet(os.path.join(folder, "documents.parquet"))
+    spark.createDataFrame([(i, int(120 <= i < 180)) for i in range(180)], "doc_id long, toxic int").write.parquet(os.path.join(folder, "labels.parquet"))
+    tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    ends = Counter()
+    for p in corpus_pipeline.run(spark, folder).collect():
+        tokens = np.frombuffer(p.ids, "<u4").tolist()
+        ends[p.doc_id] += tokens.count(0)
+        assert tokenizer.decode(tokens[:len(tokens) - (tokens[-1] == 0)]).strip() in (texts[p.doc_id] or "")
+    assert not set(range(120, 180)) & set(ends) and not {180, 182} & set(ends)  # toxic ones, an exact copy and a near one
+    assert len(ends) > 100 and set(ends.values()) == {1, 2}
