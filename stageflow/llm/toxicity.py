@@ -44,7 +44,7 @@ from stageflow.llm.storage import spare_name
 START, FINISH = 0, 27
 LETTERS = 28
 #: Rows of the table for triples with letters of other scripts, which share them by hash.
-OTHER_TRIPLES = 40_009
+OTHER_TRIPLES = 10_007
 TRIPLES = LETTERS ** 3 + OTHER_TRIPLES
 DECAY = 0.6
 #: Letters between the first and last of a triple, both included.
@@ -178,6 +178,28 @@ def evidence(margins: Iterable[float]) -> float:
     return sum(m - DOUBT for m in worst if m > DOUBT) or worst[0] - DOUBT
 
 
+def nystrom(words: list[str]) -> np.ndarray:
+    """A table from triples to coordinates in which the kernel values of the landmark `words` are plain products."""
+    base = landmark_table(words)
+    values, vectors = np.linalg.eigh(base.T @ base)
+    kept = values > 1e-4
+    return base @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
+
+
+def fit_words(examples: Counter[str], wanted: dict[str, float], clean: list[str], landmarks: int, rng: np.random.Generator) -> ToxicWords:
+    """Separate toxic words, counted in `examples` with the margins `wanted`, from `clean` ones."""
+    toxic = list(examples)
+    marks = [w for w, _ in examples.most_common(landmarks // 2)]
+    project = nystrom([*marks, *clean[: landmarks - len(marks)]])
+    x = coordinates([*toxic, *with_insertions(toxic, rng), *clean], project)
+    y = np.concatenate([np.ones(2 * len(toxic)), -np.ones(len(clean))])
+    counts = np.array([examples[w] for w in toxic]) / examples.total()
+    margins = np.array([wanted[w] for w in toxic])
+    w, bias = fit_svm(x, y, np.concatenate([2 * counts, counts, np.full(len(clean), 1.1 / len(clean))]),
+                      np.concatenate([margins, margins, np.ones(len(clean))]))
+    return ToxicWords((project @ w).astype(np.float32), bias)
+
+
 def train(texts: list[str], toxic: list[int], landmarks: int = 600, negatives: int = 12_000, rounds: int = 3, seed: int = 0) -> ToxicWords:
     """Fit the scorer on labelled texts; `landmarks` and `negatives` bound the words used."""
     rng = np.random.default_rng(seed)
@@ -200,20 +222,8 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 600, negatives: i
         examples = Counter()
         for b in toxic_bags:
             examples.update([w for w in b if w in telling] or [max(b, key=margin.__getitem__)])
-        marks = [w for w, _ in examples.most_common(landmarks // 2)]
-        base = landmark_table([*marks, *clean[: landmarks - len(marks)]])
-        values, vectors = np.linalg.eigh(base.T @ base)
-        kept = values > 1e-4
-        # Nystrom: coordinates in which the landmarks' kernel values are plain products.
-        project = base @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
-        positives = list(examples)
-        counts = np.array([examples[w] for w in positives]) / examples.total()
-        x = coordinates([*positives, *with_insertions(positives, rng), *clean], project)
-        y = np.concatenate([np.ones(2 * len(positives)), -np.ones(len(clean))])
-        wanted = np.array([min(max(math.log(max(times_more[w], 1), TIMES_MORE), 1), 3) for w in positives])
-        w, bias = fit_svm(x, y, np.concatenate([2 * counts, counts, np.full(len(clean), 1.1 / len(clean))]),
-                          np.concatenate([wanted, wanted, np.ones(len(clean))]))
-        scorer = ToxicWords((project @ w).astype(np.float32), bias)
+        wanted = {w: min(max(math.log(max(times_more[w], 1), TIMES_MORE), 1), 3) for w in examples}
+        scorer = fit_words(examples, wanted, clean, landmarks, rng)
         margin = dict(zip(every, scorer.margins(every).tolist()))
         # Clean words that look worst join the examples, so that they are learned as clean.
         worst = sorted(clean_words, key=margin.__getitem__, reverse=True)[: negatives // 4]
