@@ -27,6 +27,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stageflow.llm.storage import stored
+
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{12,}={0,2}")
 DIGIT = re.compile(r"\d")
 #: A key name and what parts it from its value: a sign, a word for "is", or blanks alone.
@@ -106,7 +108,9 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 def train(findings: DataFrame, trees: int = 40, depth: int = 10, seed: int = 5) -> RandomForestClassificationModel:
     """Fit the forest on labelled findings: `text` and `is_secret` (0 or 1), which holds for every candidate in the text."""
-    numbers = candidates(findings.select(F.col("is_secret").alias("doc_id"), "text"))  # the label takes the place of the id
+    # The label takes the place of the id. Findings are few and training reads them often, so they are stored and spread over all cores.
+    numbers = stored(candidates(findings.select(F.col("is_secret").alias("doc_id"), "text"))
+                     .repartition(findings.sparkSession.sparkContext.defaultParallelism, "digest", "start"), "finding-numbers")
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird").fit(
         numbers.select(array_to_vector("numbers").alias("features"), F.col("doc_id").cast("double").alias("label")))
 
