@@ -19,12 +19,13 @@ from stageflow.operators.asof import last_before
 from stageflow.operators.current import distinct_by_key
 from stageflow.operators.effects import input_effects
 from stageflow.operators.model import predict_stage
+from stageflow.operators.nearest import nearest_rows
 from stageflow.operators.requests import fill_defaults, validate_ranges
-from stageflow.plans.common import current_visits, source_key, work_dir, write_table
+from stageflow.plans.common import cleaned_visits, current_visits, source_key, work_dir, write_table
 from stageflow.plans.models import stage_model_dir
 from stageflow.sources.model_store import load_model
 from stageflow.sources.tables import read_table
-from stageflow.spec import FEATURE_NAMES
+from stageflow.spec import FEATURE_NAMES, FEATURES, LABEL
 
 REQUEST_COLUMNS = ("request_id", "requested_at", "received_at", "site_code", "participant_code",
                    "clinician_ref", *FEATURE_NAMES)
@@ -150,3 +151,16 @@ def request_entry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("request_id", "participant_code", "visit.record_id", "visit.visit_ts", *[
         (finite_or_null(F.col(c)) - F.col(f"visit.{c}")).alias(out)
         for c, out in (("age", "age_diff"), ("updrs_iii", "updrs_diff"), ("levodopa_mg_day", "levodopa_diff"))])
+
+
+def similar_staged_visits(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each valid request the `k` most similar visits on file and how clinicians staged them.
+
+    Evidence beside the model's prediction: similar means near in all seven inputs, each measured
+    against the width of the form's range. Requests with equal inputs are searched once.
+    """
+    valid = prepared_requests(distinct_requests(spark, data_dir)).filter("valid").select("request_id", *FEATURE_NAMES)
+    staged = cleaned_visits(spark, data_dir).filter(F.col(LABEL) > 0).select(*FEATURE_NAMES, F.struct("record_id", LABEL).alias("visit"))
+    widths = {f.name: float(f.high - f.low) for f in FEATURES}
+    found = nearest_rows(valid, staged, widths, k, "visit")
+    return valid.join(found, list(FEATURE_NAMES)).select("request_id", "rank", "visit.record_id", "distance", F.col(f"visit.{LABEL}").alias("hoehn_yahr"))

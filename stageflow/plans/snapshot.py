@@ -22,6 +22,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stageflow.functions.time import utc_date
 from stageflow.operators.current import current_rows
@@ -69,24 +70,29 @@ def merge_batches(visits: DataFrame, out: str) -> str | None:
     per_batch = rows.groupBy("record_id", BATCH).agg(latest.alias("_v")).select(
         *[F.col(f"_v.{c}").alias(c) for c in SNAPSHOT_COLUMNS], BATCH)
     if done is not None:
-        stored = spark.read.parquet(os.path.join(out, "versions")).filter(F.col(BATCH) >= F.lit(done))
+        stored = spark.read.schema(per_batch.schema).parquet(os.path.join(out, "versions")).filter(F.col(BATCH) >= F.lit(done))
         per_batch = per_batch.join(stored.select("record_id", "exported_at"), ["record_id", "exported_at"], "left_anti").select(per_batch.columns)
     per_batch.write.mode("append").partitionBy(BATCH).parquet(os.path.join(out, "versions"))
-    merged = spark.read.parquet(os.path.join(out, "versions")).agg(F.max(BATCH)).first()[0]
+    merged = spark.read.schema(per_batch.schema).parquet(os.path.join(out, "versions")).agg(F.max(BATCH)).first()[0]
     if merged is not None and (done is None or merged > done):
         spark.createDataFrame([(merged,)], "last_batch STRING").coalesce(1).write.mode("overwrite").json(
             _marker_path(out))
     return merged
 
 
-def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The snapshot: each record's row with the greatest `exported_at` in the version table."""
-    versions = spark.read.parquet(os.path.join(out, "versions")).select(*SNAPSHOT_COLUMNS)
+def read_snapshot(spark: SparkSession, out: str, schema: StructType | None = None) -> DataFrame:
+    """The snapshot: each record's row with the greatest `exported_at` in the version table.
+
+    Without `schema`, that of the visits, at least one visit must have been merged.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    versions = reader.parquet(os.path.join(out, "versions")).select(*SNAPSHOT_COLUMNS)
     return current_rows(versions).select(*SNAPSHOT_COLUMNS)
 
 
 def upsert_visit_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all landed visit export batches into the snapshot and return it."""
     out = out_dir or work_dir(spark, "snapshots", "visits", source_key(spark, data_dir))
-    merge_batches(read_table(spark, data_dir, "visit_records", list(SNAPSHOT_COLUMNS)), out)
-    return read_snapshot(spark, out)
+    visits = read_table(spark, data_dir, "visit_records", list(SNAPSHOT_COLUMNS))
+    merge_batches(visits, out)
+    return read_snapshot(spark, out, visits.schema)

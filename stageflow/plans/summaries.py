@@ -108,7 +108,8 @@ def site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     step combining map-side; the sites table is joined to the small result.
     """
     raw = read_table(spark, data_dir, "visit_records", ["site_code", "record_id", "exported_at", "visit_ts"])
-    late = F.col("exported_at") > F.col("visit_ts") + F.expr("INTERVAL 30 DAYS")
+    # Elapsed time, so that clock changes in the session's time zone don't matter.
+    late = F.unix_micros("exported_at") - F.unix_micros("visit_ts") > 30 * 86_400_000_000
     per_delivery = raw.groupBy("site_code", "record_id", "exported_at").agg(
         F.count(F.lit(1)).alias("rows"), F.max(late.cast("int")).alias("late"),
         F.min("visit_ts").alias("first"), F.max("visit_ts").alias("last"))

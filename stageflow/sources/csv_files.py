@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from fnmatch import fnmatch
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stageflow.operators.clean import trimmed_names, unique_names
@@ -47,7 +47,7 @@ def read_csv(spark: SparkSession, path: str, header_record: int = 2, glob: str |
         reader = reader.option("pathGlobFilter", glob)
     # Spark would take the width from the first record, which may be narrower than the header.
     first = reader.schema(_text_columns(MAX_COLUMNS)).csv(_first_file(spark, path, glob)).limit(header_record).collect()
-    width = max((i for i, v in enumerate(first[-1]) if v is not None), default=0) + 1 if first else 1
+    width = _width(first[-1]) if first else 1
     # One column more shows headers of other files that are wider.
     raw = reader.schema(_text_columns(width + 1)).csv(path)
     fields = raw.columns
@@ -82,6 +82,13 @@ def read_csv_folder(spark: SparkSession, path: str, glob: str = "*.[cC][sS][vV]"
                         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
 
 
+def _width(header: Row) -> int:
+    """Number of columns that a header record, read as MAX_COLUMNS columns, names."""
+    if header[-1] is not None:
+        raise HeaderMismatchError(f"the header record has {MAX_COLUMNS} columns or more; exports this wide can't be read")
+    return max((i for i, v in enumerate(header) if v is not None), default=0) + 1
+
+
 def _text_columns(n: int) -> str:
     return ", ".join(f"`_c{i}` STRING" for i in range(n))
 
@@ -123,7 +130,7 @@ def read_csv_lines(spark: SparkSession, path: str, data_pattern: str, header_rec
         raise HeaderMismatchError(f"no header record found in a file under {path}")
     if any(h[-1] != heads[0][-1] for h in heads):
         raise HeaderMismatchError(f"files under {path} do not share one header record")
-    width = max((i for i, v in enumerate(heads[0][-1]) if v is not None), default=0) + 1
+    width = _width(heads[0][-1])
     names = unique_names(trimmed_names([n if n is not None else "" for n in heads[0][-1][:width]]))
     lines = spark.read.option("header", False).option("escape", '"').option("mode", "PERMISSIVE").schema(
         ", ".join(f"`_c{i}` STRING" for i in range(len(names)))).csv(path)

@@ -12,6 +12,7 @@ from stageflow.functions.codes import normalize_code
 from stageflow.operators.crossfit import person_fold
 from stageflow.operators.model import model_features
 from stageflow.plans import model_choice, visits
+from stageflow.plans.common import cleaned_visits
 from stageflow.sources.model_store import ModelNotFoundError, in_service, load_model
 from stageflow.spec import FEATURE_NAMES
 
@@ -98,3 +99,21 @@ def test_forecasts_know_the_next_visit_only_as_a_label(spark, sf_mid):
     from stageflow.plans.common import current_visits
     codes = current_visits(spark, sf_mid, ["participant_code"]).select(normalize_code("participant_code").alias("c")).filter("c is not null")
     assert len(rows) == codes.count()
+
+
+def test_ranges_hold_the_rated_stage(spark, sf_mid, scratch):
+    out = model_choice.stage_with_range(spark, sf_mid, scratch, trees=15, depth=6)
+    rows = out.collect()
+    assert len({r.record_id for r in rows}) == len(rows) == cleaned_visits(spark, sf_mid).count()
+    assert all(r.lower <= r.stage <= r.upper for r in rows)
+    share = lambda own: sum(r.lower <= r.hoehn_yahr <= r.upper for r in own) / len(own)
+    assert share(rows) >= 0.85 and share([r for r in rows if r.hoehn_yahr > 0]) >= 0.85
+    labels = sorted(r.hoehn_yahr for r in rows)
+    assert sum(r.upper - r.lower for r in rows) / len(rows) < labels[int(0.9 * len(rows))]
+    mean = sum(labels) / len(labels)
+    assert sum(abs(r.stage - r.hoehn_yahr) for r in rows) < sum(abs(mean - x) for x in labels)
+    # New records get the same from what was saved.
+    model = load_model(os.path.join(scratch, "model"))
+    ranges = spark.read.parquet(os.path.join(scratch, "ranges"))
+    some = cleaned_visits(spark, sf_mid).limit(20)
+    assert model_choice.predict_range(model, ranges, some).filter("lower <= stage and stage <= upper").count() == 20
