@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from stageflow.plans import files, followup, model_choice, models, requests, snapshot, summaries, uploads, visits
+from stageflow.plans import files, followup, model_choice, models, requests, screening, snapshot, stewardship, summaries, uploads, visits
 from stageflow.streaming import jobs as streams
 
-MODULES = (visits, summaries, requests, models, model_choice, followup, uploads, snapshot, files, streams)
+MODULES = (visits, summaries, requests, models, model_choice, followup, screening, stewardship, uploads, snapshot, files, streams)
 
 
 def jobs() -> dict:

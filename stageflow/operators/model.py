@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,6 +125,19 @@ def fit_status_svm(df: DataFrame, features: Sequence[str] = FEATURE_NAMES, label
     return _fit(df.select(*features, F.col(label).cast("double").alias(label)), svm, features)
 
 
+def fit_status_odds(df: DataFrame, features: Sequence[str], label: str = "label", weight: str = "weight",
+                    iterations: int = 50, regularization: float = 0.01) -> PipelineModel:
+    """Logistic regression, on standardised features and weighted rows, for a 0/1 status label."""
+    odds = LogisticRegression(labelCol=label, weightCol=weight, featuresCol=VECTOR, predictionCol="_status", probabilityCol="_probability",
+                              rawPredictionCol="_raw", maxIter=iterations, regParam=regularization)
+    return _fit(df.select(*features, F.col(label).cast("double").alias(label), weight), odds, features)
+
+
+def predict_odds(model: PipelineModel, df: DataFrame, out: str = "score") -> DataFrame:
+    """Append the probability of class 1 as `out`; other columns pass through."""
+    return model.transform(df).withColumn(out, vector_to_array("_probability")[1]).drop(VECTOR, "_status", "_probability", "_raw")
+
+
 def confusion(df: DataFrame, *by: str, label: str = "label", predicted: str = "predicted", count: str = "n") -> DataFrame:
     """Per group `by`: rows, the confusion matrix of two 0/1 columns, accuracy, precision, recall and F1-score.
 

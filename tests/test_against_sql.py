@@ -7,12 +7,12 @@ import os
 
 import pytest
 
-from stageflow.plans import followup, requests, snapshot, summaries, uploads, visits
+from stageflow.plans import followup, requests, snapshot, stewardship, summaries, uploads, visits
 from stageflow.plans.oracles import oracle_statements
 from stageflow.streaming import jobs as streams
 from tests.compare import assert_same_rows, duck
 
-MODULES = (visits, summaries, requests, followup, snapshot, uploads, streams)
+MODULES = (visits, summaries, requests, followup, snapshot, stewardship, uploads, streams)
 STATEMENTS = oracle_statements()
 
 
