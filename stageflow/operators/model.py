@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -39,12 +38,8 @@ def assemble_features(df: DataFrame, features: Sequence[str] = FEATURE_NAMES, ou
 
 
 def _fit(df: DataFrame, estimator, features: Sequence[str]) -> PipelineModel:
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=VECTOR), estimator])
-    data = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return pipeline.fit(data)
-    finally:
-        data.unpersist()
+    # The estimators cache their own, smaller form of the rows, so `df` is not cached here.
+    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=VECTOR), estimator]).fit(df)
 
 
 def _memory_mb(text: str | None) -> int | None:

@@ -248,8 +248,7 @@ def stage_model_holdout_error(spark: SparkSession, data_dir: str, trees: int = D
                               depth: int = DEFAULT_DEPTH) -> DataFrame:
     """Held-out mean absolute error of the stage forest and of the training-mean predictor,
     per cohort and overall (`ALL`). Records whose id is divisible by 5 are held out."""
-    data = with_code_and_cohort(cleaned_visits(spark, data_dir, ["participant_code"])).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    data = materialize(with_code_and_cohort(cleaned_visits(spark, data_dir, ["participant_code"])))
     train = data.filter(~_holdout(data))
     model = fit_stage_model(train.select(*FEATURE_NAMES, LABEL), trees=trees, depth=depth)
     mean_label = train.agg(F.avg(LABEL)).first()[0]
@@ -260,10 +259,8 @@ def stage_model_holdout_error(spark: SparkSession, data_dir: str, trees: int = D
     out = errs.rollup("cohort").agg(
         F.grouping_id().alias("_all"), F.count(F.lit(1)).alias("n_test"),
         F.avg("err").alias("mae"), F.avg("err_mean").alias("mae_mean"))
-    result = out.select(F.when(F.col("_all") == 1, F.lit("ALL")).otherwise(F.col("cohort")).alias("cohort"),
-                        "n_test", "mae", "mae_mean").collect()
-    data.unpersist()
-    return spark.createDataFrame(result, "cohort STRING, n_test BIGINT, mae DOUBLE, mae_mean DOUBLE")
+    return out.select(F.when(F.col("_all") == 1, F.lit("ALL")).otherwise(F.col("cohort")).alias("cohort"),
+                      "n_test", "mae", "mae_mean")
 
 
 def status_classifier_metrics(spark: SparkSession, data_dir: str, trees: int = CLASSIFIER_TREES,
