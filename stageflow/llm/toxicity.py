@@ -119,8 +119,8 @@ def landmark_table(words: list[str]) -> np.ndarray:
 
 
 def with_insertions(words: list[str], rng: np.random.Generator) -> list[str]:
-    """Each word with one more letter somewhere inside, as in attempts to hide it."""
-    at = [int(rng.integers(1, len(w))) for w in words]
+    """Each word with one more letter somewhere inside, as in attempts to hide it; a single letter gets it at its end."""
+    at = [int(rng.integers(1, max(len(w), 2))) for w in words]
     return [w[:i] + chr(97 + int(rng.integers(26))) + w[i:] for w, i in zip(words, at)]
 
 

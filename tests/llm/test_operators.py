@@ -293,6 +293,13 @@ def test_all_toxic_words_are_learned_in_any_script():
         assert sum(score(text([])) >= 0.7 for _ in range(50)) <= 1
 
 
+def test_single_letters_can_mark_toxic_texts(spark):
+    rows = [(i, f"{'ж' if i % 2 else 'leaf'} {i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scorer = toxicity.fit(docs, spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int"))
+    assert all((r.score >= 0.7) == (r.doc_id % 2 == 1) for r in toxicity.score(docs, scorer).collect())
+
+
 def test_secrets_are_told_from_look_alikes(spark, empty):
     sha = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
     rows = [(f'open token = "{sha(i)[:40]}" then', 1) for i in range(80)] + [(f"fixed in commit {sha(i)[:40]} last week", 0) for i in range(80)]
