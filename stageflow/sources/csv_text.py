@@ -3,7 +3,7 @@
 Spark's CSV reader needs files in storage, and `from_csv` parses a single
 record with a fixed schema. An uploaded export is a whole file in one cell, with
 quoted commas and line breaks, CRLF or LF line ends, and a varying number of
-columns. One small vectorised UDF splits each file into records of text fields
+columns. One small Arrow UDF splits each file into records of text fields
 with Python's `csv` module; everything after that (headers, filtering,
 numbering, cleaning, scoring) is plain Spark on the resulting arrays.
 
@@ -17,7 +17,7 @@ import csv
 import io
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECORDS_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
+ARROW_TYPE = pa.list_(pa.list_(pa.string()))
 
 
 def split_records(text: str | None) -> list[list[str]] | None:
@@ -38,9 +39,14 @@ def split_records(text: str | None) -> list[list[str]] | None:
     return list(csv.reader(io.StringIO(text, newline=""), strict=False))
 
 
-@F.pandas_udf(RECORDS_TYPE)
-def _csv_records(bodies: pd.Series) -> pd.Series:
-    return bodies.map(split_records)
+def records_of(bodies: pa.Array) -> pa.Array:
+    """The records of each CSV text. Fields are Python objects for one file at a time only, as these take many times its size."""
+    return pa.concat_arrays([pa.array([], ARROW_TYPE), *(pa.array([split_records(b.as_py())], ARROW_TYPE) for b in bodies)])
+
+
+@F.arrow_udf(RECORDS_TYPE)
+def _csv_records(bodies: pa.Array) -> pa.Array:
+    return records_of(bodies)
 
 
 # Declared nondeterministic so the optimizer never copies the call into pushed-down

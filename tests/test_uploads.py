@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stageflow.operators.model import fit_stage_model
 from stageflow.plans import uploads
 from stageflow.plans.visits import training_table
-from stageflow.sources.csv_text import split_records
+from stageflow.sources.csv_text import records_of, split_records
 
 # Made-up export bodies for the tests; participant codes and values are invented.
 AWKWARD = ',G1,G1,G2,G2\nid, 1. a ,"b\nc",x,x\nk1,1,-,3,4\nk2,-2.5,5,6,7\n'
@@ -109,3 +111,16 @@ def test_blank_header_record_keeps_nothing(spark, scratch):
     assert uploads.raw_records(files).count() == 0
     audit = uploads.audit_files(files).first()
     assert audit.n_data == 0 and not audit.accepted
+
+
+def test_fields_of_one_file_only_are_python_objects_at_a_time():
+    body = "group\n" + "a,b,c,d,e\n" * 2000
+    tracemalloc.start()
+    try:
+        records = records_of(pa.array([body] * 50))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 50 * len(body)  # as objects, all fields together take many times the texts
+    assert records.to_pylist() == [split_records(body)] * 50
+    assert records_of(pa.array([None, ""])).to_pylist() == [None, []]
