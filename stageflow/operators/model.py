@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -30,6 +31,12 @@ from stageflow.spec import (
 )
 
 VECTOR = "_features"
+#: Bytes that forest training keeps of each row, and more for each tree: how often it drew the row, and the row's last nodes if they are stored.
+ROW_BYTES = 140
+DRAW_BYTES = 4
+NODE_BYTES = 12
+#: Trees trained at once even if their rows have to spill, as each group of trees costs passes of its own.
+LEAST_AT_ONCE = 25
 
 
 def assemble_features(df: DataFrame, features: Sequence[str] = FEATURE_NAMES, out: str = VECTOR) -> DataFrame:
@@ -38,7 +45,6 @@ def assemble_features(df: DataFrame, features: Sequence[str] = FEATURE_NAMES, ou
 
 
 def _fit(df: DataFrame, estimator, features: Sequence[str]) -> PipelineModel:
-    # The estimators cache their own, smaller form of the rows, so `df` is not cached here.
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol=VECTOR), estimator]).fit(df)
 
 
@@ -53,15 +59,8 @@ def _memory_mb(text: str | None) -> int | None:
         return None
 
 
-def stats_budget_mb(spark) -> int:
-    """Memory for split statistics per training task and pass.
-
-    Every concurrently running task holds its own statistics, so the budget is a
-    quarter of the heap that runs them (the driver's real heap in local mode, an
-    executor's memory on a cluster) divided by the tasks that run at once, kept
-    between 64 MB and 1 GB. A larger budget grows more nodes per pass over the
-    data, so fewer passes are needed.
-    """
+def _heap_mb_per_task(spark) -> float:
+    """Heap for each task that runs: the driver's real heap in local mode, an executor's memory on a cluster, divided by its tasks."""
     sc = spark.sparkContext
     conf = sc.getConf()
     if sc.master.startswith("local"):
@@ -70,12 +69,49 @@ def stats_budget_mb(spark) -> int:
     else:
         heap_mb = _memory_mb(conf.get("spark.executor.memory", None)) or 1024
         tasks = int(conf.get("spark.executor.cores", "1")) // max(1, int(conf.get("spark.task.cpus", "1")))
-    return int(max(64, min(1024, heap_mb * 0.25 / max(1, tasks))))
+    return heap_mb / max(1, tasks)
+
+
+def stats_budget_mb(spark) -> int:
+    """Memory for split statistics per training task and pass.
+
+    Every concurrently running task holds its own statistics, so the budget is a
+    quarter of the heap for each task, kept between 64 MB and 1 GB. A larger budget
+    grows more nodes per pass over the data, so fewer passes are needed.
+    """
+    return int(max(64, min(1024, _heap_mb_per_task(spark) * 0.25)))
 
 
-def _forest_settings(spark, trees: int, depth: int, seed: int, bins: int) -> dict:
-    settings = dict(numTrees=trees, maxDepth=depth, seed=seed, maxBins=bins, featureSubsetStrategy="all",
-                    featuresCol=VECTOR, maxMemoryInMB=stats_budget_mb(spark), cacheNodeIds=True)
+def rows_budget_mb(spark) -> float:
+    """Memory of all running tasks together for the rows of forest training: the part of the heap that Spark keeps for stored data."""
+    return _heap_mb_per_task(spark) * spark.sparkContext.defaultParallelism * 0.3
+
+
+def trees_at_once(n_rows: int, trees: int, budget_mb: float) -> tuple[int, bool]:
+    """How many of `trees` to train together on `n_rows` within `budget_mb`, and whether the rows' nodes can be stored too.
+
+    Training keeps a few bytes of each row for each tree. All trees at once are fastest,
+    but on many rows they would take many times the size of the table.
+    """
+    free = budget_mb * 1024 * 1024 / max(n_rows, 1) - ROW_BYTES
+    if free >= trees * (DRAW_BYTES + NODE_BYTES):
+        return trees, True
+    groups = -(-trees // max(LEAST_AT_ONCE, int(free / DRAW_BYTES)))
+    return -(-trees // groups), False
+
+
+def _training_rows(df: DataFrame) -> DataFrame:
+    """`df`, cached, in no more partitions than tasks run at once.
+
+    Each partition makes statistics of every node of every tree, so with more of them
+    these would outgrow the rows.
+    """
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _forest_settings(spark, depth: int, bins: int, store_nodes: bool) -> dict:
+    settings = dict(maxDepth=depth, maxBins=bins, featureSubsetStrategy="all", featuresCol=VECTOR,
+                    maxMemoryInMB=stats_budget_mb(spark), cacheNodeIds=store_nodes)
     if spark.sparkContext.getCheckpointDir():
         settings["checkpointInterval"] = 10
     return settings
@@ -83,25 +119,53 @@ def _forest_settings(spark, trees: int, depth: int, seed: int, bins: int) -> dic
 
 def fit_stage_model(df: DataFrame, features: Sequence[str] = FEATURE_NAMES, label: str = LABEL,
                     trees: int = DEFAULT_TREES, depth: int = DEFAULT_DEPTH, seed: int = DEFAULT_SEED,
-                    bins: int = DEFAULT_BINS, bootstrap: bool = True) -> PipelineModel:
+                    bins: int = DEFAULT_BINS, bootstrap: bool = True, at_once: int | None = None) -> PipelineModel:
     """Random-forest regression of the stage on the features, every feature considered at each split.
 
-    Each tree trains on a bootstrap sample unless `bootstrap` is off, in which case
-    every tree sees every row once.
+    Each tree trains on a bootstrap sample of all rows unless `bootstrap` is off, in which case
+    every tree sees every row once. Trees are trained `at_once` together, by default as
+    many as memory allows; several groups become one model that averages over all trees.
     """
-    rf = RandomForestRegressor(labelCol=label, predictionCol="_stage", bootstrap=bootstrap,
-                               **_forest_settings(df.sparkSession, trees, depth, seed, bins))
-    return _fit(df.select(*features, label), rf, features)
+    spark = df.sparkSession
+    rows = _training_rows(df.select(*features, label))
+    try:
+        together, store_nodes = trees_at_once(rows.count(), trees, rows_budget_mb(spark))
+        sizes = _group_sizes(trees, at_once or together)
+        settings = _forest_settings(spark, depth, bins, store_nodes)
+        assembler = VectorAssembler(inputCols=list(features), outputCol=VECTOR)
+        forests = []
+        for i, size in enumerate(sizes):
+            if forests:
+                spark.sparkContext._jvm.System.gc()  # lets Spark remove the shuffle files of the group before
+            # Partitions draw with the seeds after the forest's, so groups are far apart.
+            forest = RandomForestRegressor(labelCol=label, predictionCol="_stage" if len(sizes) == 1 else f"_stage_{i}", bootstrap=bootstrap,
+                                           numTrees=size, seed=seed + 1_000_003 * i, **settings)
+            forests.append(forest.fit(assembler.transform(rows)))
+    finally:
+        rows.unpersist()
+    if len(forests) == 1:
+        return PipelineModel([assembler, *forests])
+    total = " + ".join(f"{size} * _stage_{i}" for i, size in enumerate(sizes))
+    return PipelineModel([assembler, *forests, SQLTransformer(statement=f"SELECT *, ({total}) / {trees} AS _stage FROM __THIS__")])
+
+
+def _group_sizes(trees: int, at_once: int) -> list[int]:
+    return [min(at_once, trees - i) for i in range(0, trees, at_once)]
 
 
 def fit_status_classifier(df: DataFrame, features: Sequence[str] = FEATURE_NAMES, label: str = "label",
                           trees: int = 100, depth: int = 10, seed: int = DEFAULT_SEED,
                           bins: int = DEFAULT_BINS) -> PipelineModel:
     """Random-forest classification of a 0/1 status label on the features."""
-    rf = RandomForestClassifier(labelCol=label, predictionCol="_status", probabilityCol="_probability",
-                                rawPredictionCol="_raw",
-                                **_forest_settings(df.sparkSession, trees, depth, seed, bins))
-    return _fit(df.select(*features, F.col(label).cast("double").alias(label)), rf, features)
+    spark = df.sparkSession
+    rows = _training_rows(df.select(*features, F.col(label).cast("double").alias(label)))
+    try:
+        _, store_nodes = trees_at_once(rows.count(), trees, rows_budget_mb(spark))
+        rf = RandomForestClassifier(labelCol=label, predictionCol="_status", probabilityCol="_probability", rawPredictionCol="_raw",
+                                    numTrees=trees, seed=seed, **_forest_settings(spark, depth, bins, store_nodes))
+        return _fit(rows, rf, features)
+    finally:
+        rows.unpersist()
 
 
 def fit_status_tree(df: DataFrame, features: Sequence[str] = FEATURE_NAMES, label: str = "label", depth: int = 6,
@@ -159,14 +223,15 @@ def model_features(model: PipelineModel) -> list[str]:
 
 
 def n_trees(model: PipelineModel) -> int:
-    """Number of trees in the model's forest."""
-    return int(model.stages[-1].getNumTrees)
+    """Number of trees in the model's forest, all groups together."""
+    return sum(int(s.getNumTrees) for s in model.stages if hasattr(s, "getNumTrees"))
 
 
 def predict_stage(model: PipelineModel, df: DataFrame, out: str = "prediction") -> DataFrame:
     """Append the continuous stage (mean over trees) as `out`; other columns pass through."""
     scored = model.transform(df)
-    return scored.withColumnRenamed("_stage", out).drop(VECTOR)
+    groups = [s.getPredictionCol() for s in model.stages[1:-1]]
+    return scored.withColumnRenamed("_stage", out).drop(VECTOR, *groups)
 
 
 def predict_status(model: PipelineModel, df: DataFrame, out: str = "status",

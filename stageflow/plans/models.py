@@ -110,12 +110,9 @@ def train_stage_model(spark: SparkSession, data_dir: str, model_dir: str | None
     Returns one row per feature in model order with the number of training rows
     and trees.
     """
-    data = cleaned_visits(spark, data_dir).select(*FEATURE_NAMES, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_rows = data.count()
-        model = fit_stage_model(data, trees=trees, depth=depth, seed=seed)
-    finally:
-        data.unpersist()
+    data = cleaned_visits(spark, data_dir)
+    n_rows = data.count()  # reads record ids only
+    model = fit_stage_model(data, trees=trees, depth=depth, seed=seed)
     save_model(model, stage_model_dir(spark, model_dir))
     return _feature_rows(spark, model, n_rows)
 

@@ -7,9 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from stageflow.operators.model import model_features
+from stageflow.operators.model import _training_rows, assemble_features, fit_stage_model, model_features, n_trees, predict_stage, trees_at_once
 from stageflow.plans import models, visits
-from stageflow.sources.model_store import ModelNotFoundError, load_model
+from stageflow.sources.model_store import ModelNotFoundError, load_model, save_model
 from stageflow.spec import FEATURE_NAMES, STATUS_NEGATIVE, STATUS_POSITIVE
 
 
@@ -165,3 +165,32 @@ def test_publishing_again_leaves_one_row_per_record(spark, sf_small, model_dir,
     assert again.count() == first == again.select("record_id").distinct().count()
     stages = {r.record_id: r.stage for r in models.score_visits(spark, sf_small, model_dir=model_dir).collect()}
     assert {r.record_id: r.stage for r in again.collect()} == stages
+
+
+def test_trees_trained_in_groups_are_one_model(spark, sf_small, scratch):
+    data = visits.training_table(spark, sf_small)
+    model = fit_stage_model(data, trees=7, depth=3, at_once=3)
+    assert n_trees(model) == 7
+    forests = model.stages[1:-1]
+    assert [f.getNumTrees for f in forests] == [3, 3, 1]
+    assert len({t.toDebugString.split("\n", 1)[1] for f in forests for t in f.trees}) > 3  # each group draws its own rows
+    scored = predict_stage(load_model(save_model(model, scratch + "/model")), data, "stage")
+    assert scored.columns == [*data.columns, "stage"]
+    each = data
+    for i, f in enumerate(forests):
+        each = f.transform(assemble_features(each)).drop("_features")
+    mean = (3 * F.col("_stage_0") + 3 * F.col("_stage_1") + F.col("_stage_2")) / 7
+    want = sorted(r[0] for r in each.select(mean).collect())
+    assert sorted(r.stage for r in scored.collect()) == pytest.approx(want)
+
+
+def test_training_keeps_rows_within_memory():
+    assert trees_at_once(40_000, 300, 4000) == (300, True)
+    for n_rows in (5_000_000, 10_000_000):
+        trees, nodes = trees_at_once(n_rows, 300, 4000)
+        assert trees < 300 and not nodes and n_rows * (140 + 4 * trees) <= 4000 * 1024 * 1024
+    assert trees_at_once(10 ** 9, 300, 4000) == (25, False)  # never so few that passes over the rows multiply
+
+
+def test_training_statistics_do_not_grow_with_partitions(spark):
+    assert _training_rows(spark.range(1000).repartition(500)).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
