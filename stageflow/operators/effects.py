@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageflow.operators.model import predict_stage
+from stageflow.operators.model import predict_stages
 from stageflow.spec import FEATURES, Feature
 
 
@@ -29,7 +29,7 @@ def input_effects(model: PipelineModel, df: DataFrame, key: str, features: Seque
 
     variants = [variant(0, None), *[F.when(F.col(f.name) != float(f.default), variant(i, f.name)) for i, f in enumerate(features, 1)]]
     rows = df.select(key, F.explode(F.array_compact(F.array(*variants))).alias("_v")).select(key, "_v.*")
-    predicted = predict_stage(model, rows, "_prediction").groupBy(key).agg(*[
+    predicted = predict_stages(model, rows, "_prediction").groupBy(key).agg(*[
         F.max(F.when(F.col("_variant") == i, F.col("_prediction"))).alias(f"_{i}") for i in range(len(features) + 1)])
     effects = {f.name: f"{f.name}_effect" for f in features}
     out = predicted.select(key, F.col("_0").alias("stage"), *[

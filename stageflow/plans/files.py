@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.numbers import clean_number, round_half_even
 from stageflow.operators.clean import rename_columns, select_features
-from stageflow.operators.model import model_features, predict_stage
+from stageflow.operators.model import model_features, predict_stages
 from stageflow.plans.models import stage_model_dir
 from stageflow.sources.csv_files import read_csv
 from stageflow.sources.model_store import load_model
@@ -33,7 +33,7 @@ def score_table(model, raw: DataFrame) -> DataFrame:
     renamed = rename_columns(raw, CSV_RENAMES)
     selected = select_features(renamed, feats, keep=["_file", "_row"])
     cleaned = selected.select("_file", "_row", *[clean_number(F.col(f"`{f}`")).alias(f) for f in feats])
-    return project_results(predict_stage(model, cleaned))
+    return project_results(predict_stages(model, cleaned))
 
 
 def score_csv_files(spark: SparkSession, path: str, model_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from stageflow.functions import rules as R
 from stageflow.functions.codes import cohort_of, normalize_code
 from stageflow.functions.numbers import clean_number, round_half_even
 from stageflow.functions.time import utc_date
-from stageflow.operators.model import model_features, predict_stage
+from stageflow.operators.model import model_features, predict_stages
 from stageflow.plans.common import cleaned_visits, current_visits, source_key, work_dir, write_table
 from stageflow.plans.models import scoring_frame, stage_model_dir
 from stageflow.sources.model_store import load_model
@@ -63,7 +63,7 @@ def participant_reports(spark: SparkSession, data_dir: str, model_dir: str | Non
         "participant_code", normalize_code("participant_code")).filter("participant_code is not null")
     latest = visits.groupBy("participant_code").agg(
         F.max_by(F.struct("record_id", "visit_ts", *names), F.struct("visit_ts", "record_id")).alias("_v")).select("participant_code", "_v.*")
-    adjusted = predict_stage(model, latest, "prediction").withColumn("adjusted", R.stage_floor("prediction", "updrs_iii"))
+    adjusted = predict_stages(model, latest, "prediction").withColumn("adjusted", R.stage_floor("prediction", "updrs_iii"))
     out = adjusted.select(
         "participant_code", "record_id", "visit_ts", round_half_even("adjusted").alias("stage"), R.severity("adjusted").alias("severity"),
         R.reason_codes({f: f for f in FEATURE_NAMES}, messages=True).alias("messages"))
@@ -74,7 +74,7 @@ def participant_reports(spark: SparkSession, data_dir: str, model_dir: str | Non
 def store_daily_stages(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Store one summary of predicted stages per UTC day of visits: `day`, `n` and a quantile sketch of bounded size."""
     model = load_model(stage_model_dir(spark, model_dir))
-    scored = predict_stage(model, scoring_frame(spark, data_dir, model_features(model), ["visit_ts"]), "prediction")
+    scored = predict_stages(model, scoring_frame(spark, data_dir, model_features(model), ["visit_ts"]), "prediction")
     daily = scored.groupBy(utc_date("visit_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("prediction", SKETCH_SIZE).alias("sketch"))
     return write_table(daily, out_dir or work_dir(spark, "results", "daily_stages", source_key(spark, data_dir)))

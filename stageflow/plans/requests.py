@@ -18,7 +18,7 @@ from stageflow.functions.time import utc_date
 from stageflow.operators.asof import last_before
 from stageflow.operators.current import distinct_by_key
 from stageflow.operators.effects import input_effects
-from stageflow.operators.model import predict_stage
+from stageflow.operators.model import predict_stage, predict_stages
 from stageflow.operators.nearest import nearest_rows
 from stageflow.operators.requests import fill_defaults, validate_ranges
 from stageflow.plans.common import cleaned_visits, current_visits, source_key, work_dir, write_table
@@ -84,10 +84,11 @@ def quarantine_invalid_requests(spark: SparkSession, data_dir: str, out_dir: str
                  .alias("n_quarantined")))
 
 
-def assess(model, requests: DataFrame) -> DataFrame:
+def assess(model, requests: DataFrame, predict=predict_stage) -> DataFrame:
     """Assess prepared, valid requests: predicted stage with floor, band, colour, reasons,
-    input echo and report line. The stage is rounded for display after banding."""
-    scored = predict_stage(model, requests, "prediction").withColumn(
+    input echo and report line. The stage is rounded for display after banding. For many
+    requests pass `predict_stages`."""
+    scored = predict(model, requests, "prediction").withColumn(
         "adjusted", R.stage_floor("prediction", "updrs_iii"))
     values = {f: f for f in FEATURE_NAMES}
     out = scored.select(
@@ -108,7 +109,7 @@ def assess_requests(spark: SparkSession, data_dir: str, model_dir: str | None =
     prepared = prepared_requests(distinct_requests(spark, data_dir))
     write_table(prepared.filter(~F.col("valid")).drop("valid"),
                 quarantine_dir or work_dir(spark, "requests", "quarantine", source_key(spark, data_dir)))
-    return assess(model, prepared.filter(F.col("valid")))
+    return assess(model, prepared.filter(F.col("valid")), predict_stages)
 
 
 def clinician_request_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from stageflow.functions.codes import normalize_code
 from stageflow.functions.numbers import clean_number, round_half_even
 from stageflow.operators.header_match import match_headers
 from stageflow.operators.materialize import materialize
-from stageflow.operators.model import model_features, predict_stage
+from stageflow.operators.model import model_features, predict_stages
 from stageflow.operators.numbering import number_rows
 from stageflow.plans.common import source_key, work_dir, write_table
 from stageflow.plans.models import stage_model_dir
@@ -216,7 +216,7 @@ def scored_uploads(files: DataFrame, model) -> DataFrame:
     for f in ("age", "updrs_iii"):
         if f not in feats:
             cleaned = cleaned.withColumn(f, F.lit(None).cast("double"))
-    scored = predict_stage(model, cleaned, "prediction").withColumn("stage", round_half_even("prediction"))
+    scored = predict_stages(model, cleaned, "prediction").withColumn("stage", round_half_even("prediction"))
     return scored.select("upload_id", *[F.when(~F.col("rejected"), F.col(c)).alias(c) for c in ("patient", "age", "updrs_iii", "stage")],
                          "file_name", "reason", "rejected")
 
