@@ -1,9 +1,9 @@
 """Fitting and applying the stage regressor and the status classifier with Spark MLlib.
 
 A model is a `PipelineModel` of a `VectorAssembler` (whose input columns are
-the ordered feature list) and a random forest. Scoring is `transform`, a
-narrow projection that runs in the scan's stage; training aggregates split
-statistics on the executors and keeps only the trees on the driver.
+the ordered feature list) and a random forest. Scoring is a narrow projection that
+runs in the scan's stage; training aggregates split statistics on the executors
+and keeps only the trees on the driver.
 """
 
 from __future__ import annotations
