@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from math import exp, factorial
+from math import exp, factorial, prod
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,14 @@ from stageflow.operators.materialize import materialize
 
 #: Most rows of a block, about 60 MB with seven features.
 BLOCK_ROWS = 4_000_000
-#: Rows led down a tree at once, few enough for the processor's cache.
+#: Rows led down a tree at once for predictions, few enough for the processor's cache.
 CHUNK_ROWS = 32_768
+#: Rows added to histograms at once, more than above as each time costs a pass over all cells.
+COUNTED_ROWS = 131_072
+#: Levels that rows go down in one step: their nodes are the bits of one number.
+TOP_LEVELS = 6
+#: Most cells of a histogram that serves several features.
+JOINED_CELLS = 65_536
 #: Most bytes of histograms to shuffle at once.
 SHUFFLED_BYTES = 4 * 1024 ** 3
 #: Numbers kept of each node's best split: feature, bin, then rows and label sum on the left and on the right.
@@ -117,29 +123,95 @@ class Trees:
             self.rows[tree, 0], self.labels[tree, 0] = found[2, 0] + found[4, 0], found[3, 0] + found[5, 0]
 
 
-def histograms(codes: np.ndarray, labels: np.ndarray, drawn: np.ndarray, feature: np.ndarray, cut: np.ndarray, level: int, widths: list[int]) -> np.ndarray:
-    """Per feature, node of the level and bin: how many rows are there, then the sums of their labels."""
-    first, nodes = 2 ** level - 1, 2 ** level
-    out = [np.zeros((2, nodes * w)) for w in widths]
+def joined(codes: np.ndarray, widths: list[int], most: int) -> list[tuple[list[int], np.ndarray]]:
+    """Features in groups with one bin number each for all features of the group, at most `most` different ones if it has several."""
+    groups: list[list[int]] = []
+    for i in sorted(range(len(widths)), key=widths.__getitem__, reverse=True):
+        fits = [g for g in groups if prod(widths[f] for f in g) * widths[i] <= most]
+        if fits:
+            fits[0].append(i)
+        else:
+            groups.append([i])
+    out = []
+    for group in groups:
+        code = codes[group[0]].astype(np.uint16)
+        for i in group[1:]:
+            code = code * np.uint16(widths[i]) + codes[i]
+        out.append((group, code))
+    return out
+
+
+def reachable(feature: np.ndarray, cut: np.ndarray, level: int, widths: list[int]) -> list[np.ndarray]:
+    """Per feature and bin the nodes of `level`, a bit each, that rows in this bin may come to; all features together leave one."""
+    nodes = 2 ** level
+    bits = [np.full(w, 2 ** nodes - 1, dtype=np.uint64) for w in widths]
+    for i, (f, c) in enumerate(zip(feature[:nodes - 1].tolist(), cut[:nodes - 1].tolist())):
+        depth = (i + 1).bit_length() - 1
+        half = nodes >> depth + 1
+        left = (2 ** half - 1) << 2 * half * (i + 1 - 2 ** depth)
+        right, c = left << half, c if f >= 0 else widths[0]
+        bits[max(f, 0)][:c + 1] &= np.uint64(2 ** 64 - 1 - right)
+        bits[max(f, 0)][c + 1:] &= np.uint64(2 ** 64 - 1 - left)
+    return bits
+
+
+def scale_of(labels: np.ndarray) -> tuple[float, int] | None:
+    """The least label, and a power of two above any sum of quarter steps over it, if doubles hold rows and such sums in one exact number."""
+    least = float(labels.min())
+    steps = (labels - least) * 4
+    power = (8 * len(labels) * (int(min(steps.max(), 2 ** 53)) + 1)).bit_length()
+    exact = np.isfinite(least) and least * 4 == np.floor(least * 4) and (steps == np.floor(steps)).all()
+    return (least, power) if exact and power + (8 * len(labels)).bit_length() <= 53 else None
+
+
+def histograms(codes: np.ndarray, groups: list[tuple[list[int], np.ndarray]], labels: np.ndarray, scale: tuple[float, int] | None,
+               drawn: np.ndarray, feature: np.ndarray, cut: np.ndarray, level: int, widths: list[int]) -> np.ndarray:
+    """Per feature, node of the level and bin: how many rows are there, then the sums of their labels.
+
+    Rows go down the upper levels in one step, by the nodes that their bins leave. `groups` come from
+    `joined`, so that few histograms serve all features, and `scale` from `scale_of`.
+    """
+    nodes, top = 2 ** level, min(level, TOP_LEVELS)
+    bits = reachable(feature, cut, top, widths)
+    ways = [reduce(lambda a, f: (a[:, None] & bits[f]).ravel(), group[1:], bits[group[0]]) for group, _ in groups]
+    sizes = [prod(widths[f] for f in group) for group, _ in groups]
+    totals = [np.zeros((1 if scale else 2, nodes * size)) for size in sizes]
+    values = (2.0 ** scale[1] + (labels - scale[0]) * 4,) if scale else (np.ones(len(labels)), labels)
     feature = np.maximum(feature, 0).astype(np.int64)
-    for at in range(0, len(labels), CHUNK_ROWS):
-        kept = np.flatnonzero(drawn[at:at + CHUNK_ROWS])
-        part = codes[:, at:at + CHUNK_ROWS].take(kept, axis=1)
-        weight = drawn[at:at + CHUNK_ROWS][kept].astype(np.float64)
-        weighted = weight * labels[at:at + CHUNK_ROWS][kept]
-        flat, place, node = part.ravel(), np.arange(len(kept)), np.zeros(len(kept), dtype=np.int64)
-        start = feature * len(kept)
-        for _ in range(level):
-            right = flat.take(start.take(node) + place) > cut.take(node)
-            node += node
-            node += right
-            node += 1
-        node -= first
-        for total, own, width in zip(out, part, widths):
-            cell = node * width + own
-            total[0] += np.bincount(cell, weight, nodes * width)
-            total[1] += np.bincount(cell, weighted, nodes * width)
-    return np.concatenate([o.ravel() for o in out])
+    for at in range(0, len(labels), COUNTED_ROWS):
+        part = slice(at, at + COUNTED_ROWS)
+        weights = [drawn[part] * v[part] for v in values]
+        own = [code[part] for _, code in groups]
+        node = None
+        if top:
+            left = ways[0].take(own[0], mode="wrap")
+            for way, o in zip(ways[1:], own[1:]):
+                left &= way.take(o, mode="wrap")
+            # One bit is left; below it are as many bits as nodes stand before its node.
+            node = np.bitwise_count(left - np.uint64(1)).astype(np.int64)
+        if level > top:
+            flat, place = codes[:, part].ravel(), np.arange(len(left))
+            start = feature * len(left)
+            node += 2 ** top - 1
+            for _ in range(level - top):
+                right = flat.take(start.take(node, mode="wrap") + place, mode="wrap") > cut.take(node, mode="wrap")
+                node += node
+                node += right
+                node += 1
+            node -= nodes - 1
+        for total, size, o in zip(totals, sizes, own):
+            cell = o if node is None else node * size + o
+            for t, w in zip(total, weights):
+                t += np.bincount(cell, w, nodes * size)
+    out: list[np.ndarray] = [np.empty(0)] * len(widths)
+    for (group, _), total in zip(groups, totals):
+        if scale:
+            rows = np.floor(total[0] / 2.0 ** scale[1])
+            total = np.stack([rows, (total[0] - rows * 2.0 ** scale[1]) / 4 + rows * scale[0]])
+        total = total.reshape(2, nodes, *[widths[f] for f in group])
+        for i, f in enumerate(group):
+            out[f] = total.sum(axis=tuple(2 + j for j in range(len(group)) if j != i)).ravel()
+    return np.concatenate(out)
 
 
 def best_splits(sums: np.ndarray, level: int, widths: list[int]) -> np.ndarray:
@@ -169,7 +241,8 @@ def grow(blocks: DataFrame, edges: list[np.ndarray], trees: int, depth: int, see
     sc = blocks.sparkSession.sparkContext
     n_blocks = blocks.rdd.getNumPartitions()
     widths, code = [len(e) + 1 for e in edges], _code_type(edges)
-    groups = min(trees, -(-2 * sc.defaultParallelism // n_blocks))
+    # With several blocks the tasks seldom share out evenly, so there are more and shorter ones.
+    groups = min(trees, -(-(2 if n_blocks == 1 else 6) * sc.defaultParallelism // n_blocks))
     tasks = reduce(DataFrame.union, [blocks.withColumn("part", F.lit(g)) for g in range(groups)])
     forest = Trees(trees, depth)
     for level in range(depth):
@@ -182,11 +255,12 @@ def grow(blocks: DataFrame, edges: list[np.ndarray], trees: int, depth: int, see
             codes = np.concatenate([np.frombuffer(r["codes"], code).reshape(len(widths), -1) for r in pieces], axis=1)
             labels = np.concatenate([np.frombuffer(r["labels"]) for r in pieces])
             part, block = pieces[0]["part"], pieces[0]["block"]
+            joint, scale = joined(codes, widths, JOINED_CELLS >> level), scale_of(labels)
             for tree in range(part, trees, groups):
                 drawn = np.ones(len(labels), np.uint8)
                 if bootstrap:
                     drawn = DRAWS[np.random.default_rng([seed, tree, block]).integers(0, 65_536, len(labels), np.uint16)]
-                sums = histograms(codes, labels, drawn, shared.value[0][tree], shared.value[1][tree], level, widths)
+                sums = histograms(codes, joint, labels, scale, drawn, shared.value[0][tree], shared.value[1][tree], level, widths)
                 yield _row(tree, sums if n_blocks > 1 else best_splits(sums, level, widths))
 
         def chosen(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,11 +348,11 @@ class PackedForest:
                 start, threshold, children = self.feature[a:b] * len(place), self.threshold[a:b], self.children[2 * a:2 * b]
                 node = np.zeros(len(place), dtype=np.int64)
                 for _ in range(depth):
-                    left = flat.take(start.take(node) + place) <= threshold.take(node)
+                    left = flat.take(start.take(node, mode="wrap") + place, mode="wrap") <= threshold.take(node, mode="wrap")
                     node += node
                     node += left
-                    node = children.take(node)
-                total += self.value[a:b].take(node)
+                    node = children.take(node, mode="wrap")
+                total += self.value[a:b].take(node, mode="wrap")
         return out / len(self.depth)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -47,3 +48,32 @@ def test_a_missing_label_stops_training(spark, sf_small):
     data = visits.training_table(spark, sf_small).withColumn(LABEL, F.when(F.col(LABEL) > 0, F.col(LABEL)))
     with pytest.raises(Exception, match="null or NaN"):
         fit_stage_model(data, trees=1, depth=2)
+
+
+@pytest.mark.parametrize("labels", [[0.0, 1.5, 2.0, -2.5], [0.1, 0.7, 3.0, 1e9]])
+@pytest.mark.parametrize("level", [0, 3, 7])
+def test_joint_histograms_count_rows_and_labels_per_feature(labels, level):
+    rng, widths = np.random.default_rng(level), [9, 3, 20, 2]
+    codes = np.stack([rng.integers(0, w, 5000) for w in widths]).astype(np.uint8)
+    y, drawn = rng.choice(labels, 5000), rng.integers(0, 4, 5000).astype(np.uint8)
+    inner = 2 ** level - 1
+    feature = rng.integers(-1, 4, inner).astype(np.int16)  # -1: a leaf, whose rows go left
+    cut = np.array([rng.integers(0, widths[f]) if f >= 0 else 65_535 for f in feature], dtype=np.uint16)
+    node = np.zeros(5000, dtype=int)
+    for _ in range(level):
+        node = np.array([2 * n + 1 + (codes[max(feature[n], 0), i] > cut[n]) for i, n in enumerate(node)])
+    wanted = []
+    for own, width in zip(codes, widths):
+        counts = np.zeros((2, 2 ** level, width))
+        np.add.at(counts, (0, node - inner, own), drawn)
+        np.add.at(counts, (1, node - inner, own), drawn * y)
+        wanted.append(counts.ravel())
+    groups = forest.joined(codes, widths, 100)
+    assert len(groups) < len(widths)
+    found = forest.histograms(codes, groups, y, forest.scale_of(y), drawn, feature, cut, level, widths)
+    assert found == pytest.approx(np.concatenate(wanted), rel=1e-9, abs=1e-6)
+
+
+def test_stages_are_counted_and_added_up_in_one_exact_number():
+    assert forest.scale_of(np.array([0.0, 2.5, 5.0])) is not None
+    assert forest.scale_of(np.array([0.0, 1 / 3])) is None and forest.scale_of(np.array([0.0, 1e300])) is None
