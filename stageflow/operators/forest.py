@@ -155,28 +155,35 @@ def reachable(feature: np.ndarray, cut: np.ndarray, level: int, widths: list[int
     return bits
 
 
-def scale_of(labels: np.ndarray) -> tuple[float, int] | None:
-    """The least label, and a power of two above any sum of quarter steps over it, if doubles hold rows and such sums in one exact number."""
+def quarter_steps(labels: np.ndarray) -> tuple[float, np.ndarray] | None:
+    """The least label and how many quarters each label lies above it, if these are whole numbers."""
+    if not len(labels):
+        return None
     least = float(labels.min())
     steps = (labels - least) * 4
-    power = (8 * len(labels) * (int(min(steps.max(), 2 ** 53)) + 1)).bit_length()
-    exact = np.isfinite(least) and least * 4 == np.floor(least * 4) and (steps == np.floor(steps)).all()
-    return (least, power) if exact and power + (8 * len(labels)).bit_length() <= 53 else None
+    return (least, steps) if steps.max() < 2 ** 31 and (least * 4).is_integer() and (steps == np.floor(steps)).all() else None
 
 
-def histograms(codes: np.ndarray, groups: list[tuple[list[int], np.ndarray]], labels: np.ndarray, scale: tuple[float, int] | None,
+def histograms(codes: np.ndarray, groups: list[tuple[list[int], np.ndarray]], labels: np.ndarray, quarters: tuple[float, np.ndarray] | None,
                drawn: np.ndarray, feature: np.ndarray, cut: np.ndarray, level: int, widths: list[int]) -> np.ndarray:
     """Per feature, node of the level and bin: how many rows are there, then the sums of their labels.
 
     Rows go down the upper levels in one step, by the nodes that their bins leave. `groups` come from
-    `joined`, so that few histograms serve all features, and `scale` from `scale_of`.
+    `joined`, so that few histograms serve all features, and `quarters` from `quarter_steps`.
     """
     nodes, top = 2 ** level, min(level, TOP_LEVELS)
     bits = reachable(feature, cut, top, widths)
     ways = [reduce(lambda a, f: (a[:, None] & bits[f]).ravel(), group[1:], bits[group[0]]) for group, _ in groups]
     sizes = [prod(widths[f] for f in group) for group, _ in groups]
-    totals = [np.zeros((1 if scale else 2, nodes * size)) for size in sizes]
-    values = (2.0 ** scale[1] + (labels - scale[0]) * 4,) if scale else (np.ones(len(labels)), labels)
+    values, unit = (np.ones(len(labels)), labels), None
+    if quarters:
+        # A double holds a number of rows and a sum of quarters exactly, each in digits of its own.
+        n_rows = int(drawn.sum(dtype=np.int64))
+        digits = (n_rows * int(quarters[1].max())).bit_length()
+        if digits + n_rows.bit_length() <= 53:
+            unit = 2.0 ** digits
+            values = (unit + quarters[1],)
+    totals = [np.zeros((len(values), nodes * size)) for size in sizes]
     feature = np.maximum(feature, 0).astype(np.int64)
     for at in range(0, len(labels), COUNTED_ROWS):
         part = slice(at, at + COUNTED_ROWS)
@@ -205,9 +212,9 @@ def histograms(codes: np.ndarray, groups: list[tuple[list[int], np.ndarray]], la
                 t += np.bincount(cell, w, nodes * size)
     out: list[np.ndarray] = [np.empty(0)] * len(widths)
     for (group, _), total in zip(groups, totals):
-        if scale:
-            rows = np.floor(total[0] / 2.0 ** scale[1])
-            total = np.stack([rows, (total[0] - rows * 2.0 ** scale[1]) / 4 + rows * scale[0]])
+        if unit:
+            rows = np.floor(total[0] / unit)
+            total = np.stack([rows, (total[0] - rows * unit) / 4 + rows * quarters[0]])
         total = total.reshape(2, nodes, *[widths[f] for f in group])
         for i, f in enumerate(group):
             out[f] = total.sum(axis=tuple(2 + j for j in range(len(group)) if j != i)).ravel()
@@ -255,12 +262,12 @@ def grow(blocks: DataFrame, edges: list[np.ndarray], trees: int, depth: int, see
             codes = np.concatenate([np.frombuffer(r["codes"], code).reshape(len(widths), -1) for r in pieces], axis=1)
             labels = np.concatenate([np.frombuffer(r["labels"]) for r in pieces])
             part, block = pieces[0]["part"], pieces[0]["block"]
-            joint, scale = joined(codes, widths, JOINED_CELLS >> level), scale_of(labels)
+            joint, quarters = joined(codes, widths, JOINED_CELLS >> level), quarter_steps(labels)
             for tree in range(part, trees, groups):
                 drawn = np.ones(len(labels), np.uint8)
                 if bootstrap:
                     drawn = DRAWS[np.random.default_rng([seed, tree, block]).integers(0, 65_536, len(labels), np.uint16)]
-                sums = histograms(codes, joint, labels, scale, drawn, shared.value[0][tree], shared.value[1][tree], level, widths)
+                sums = histograms(codes, joint, labels, quarters, drawn, shared.value[0][tree], shared.value[1][tree], level, widths)
                 yield _row(tree, sums if n_blocks > 1 else best_splits(sums, level, widths))
 
         def chosen(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

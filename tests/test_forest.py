@@ -70,10 +70,11 @@ def test_joint_histograms_count_rows_and_labels_per_feature(labels, level):
         wanted.append(counts.ravel())
     groups = forest.joined(codes, widths, 100)
     assert len(groups) < len(widths)
-    found = forest.histograms(codes, groups, y, forest.scale_of(y), drawn, feature, cut, level, widths)
+    found = forest.histograms(codes, groups, y, forest.quarter_steps(y), drawn, feature, cut, level, widths)
     assert found == pytest.approx(np.concatenate(wanted), rel=1e-9, abs=1e-6)
 
 
-def test_stages_are_counted_and_added_up_in_one_exact_number():
-    assert forest.scale_of(np.array([0.0, 2.5, 5.0])) is not None
-    assert forest.scale_of(np.array([0.0, 1 / 3])) is None and forest.scale_of(np.array([0.0, 1e300])) is None
+def test_stages_are_told_from_labels_between_quarters():
+    least, steps = forest.quarter_steps(np.array([0.5, 2.5, 5.0, -1.0]))
+    assert least == -1 and steps.tolist() == [6, 14, 24, 0]
+    assert forest.quarter_steps(np.array([0.0, 1 / 3])) is None and forest.quarter_steps(np.array([0.0, 1e300])) is None
