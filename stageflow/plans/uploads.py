@@ -24,7 +24,7 @@ from stageflow.operators.model import model_features, predict_stages
 from stageflow.operators.numbering import number_rows
 from stageflow.plans.common import source_key, work_dir, write_table
 from stageflow.plans.models import stage_model_dir
-from stageflow.sources.csv_text import csv_records
+from stageflow.sources.csv_text import with_records
 from stageflow.sources.model_store import load_model
 from stageflow.sources.tables import read_table
 from stageflow.spec import CSV_RENAMES, FEATURES, LABEL_CSV_HEADER
@@ -62,7 +62,7 @@ def parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_files(files: DataFrame) -> DataFrame:
     """`parsed_files` for any DataFrame of uploads (`upload_id`, `site_code`, `file_name`, `body`),
     batch or streaming."""
-    recs = files.select("upload_id", "site_code", "file_name", csv_records("body").alias("_records"))
+    recs = with_records(files.select("upload_id", "site_code", "file_name", "body"), "body", "_records")
     raw_header = F.when(F.size("_records") >= 2, F.element_at("_records", 2)).otherwise(
         F.array().cast("array<string>"))
     df = recs.select(

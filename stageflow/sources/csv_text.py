@@ -16,10 +16,11 @@ from __future__ import annotations
 import csv
 import io
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,3 +64,21 @@ def csv_records(body: str | Column) -> Column:
     files do not pile up in one worker.
     """
     return _parse_once(F.col(body) if isinstance(body, str) else body)
+
+
+def with_records(files: DataFrame, body: str, out: str) -> DataFrame:
+    """`files` with the records of each CSV text as `out` in place of the text in `body`.
+
+    Unlike `csv_records`, each file leaves the worker as soon as it is parsed, so the worker
+    never holds the records of more than one.
+    """
+    keep = [f for f in files.schema.fields if f.name != body]
+    names = [f.name for f in keep]
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                file = batch.slice(i, 1)
+                yield pa.RecordBatch.from_arrays([*[file[n] for n in names], pa.array([split_records(file[body][0].as_py())], ARROW_TYPE)], [*names, out])
+
+    return files.mapInArrow(parsed, T.StructType([*keep, T.StructField(out, RECORDS_TYPE)]))

@@ -8,11 +8,12 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stageflow.operators.model import fit_stage_model
 from stageflow.plans import uploads
 from stageflow.plans.visits import training_table
-from stageflow.sources.csv_text import records_of, split_records
+from stageflow.sources.csv_text import records_of, split_records, with_records
 
 # Made-up export bodies for the tests; participant codes and values are invented.
 AWKWARD = ',G1,G1,G2,G2\nid, 1. a ,"b\nc",x,x\nk1,1,-,3,4\nk2,-2.5,5,6,7\n'
@@ -124,3 +125,16 @@ def test_fields_of_one_file_only_are_python_objects_at_a_time():
     assert peak < 50 * len(body)  # as objects, all fields together take many times the texts
     assert records.to_pylist() == [split_records(body)] * 50
     assert records_of(pa.array([None, ""])).to_pylist() == [None, []]
+
+
+def test_workers_hand_on_each_file_as_soon_as_it_is_parsed():
+    class Files:  # stands for a table, to run the worker's function here
+        schema = T.StructType.fromDDL("id BIGINT, body STRING")
+
+        def mapInArrow(self, parsed, schema):
+            return parsed, schema
+
+    parsed, schema = with_records(Files(), "body", "records")
+    out = list(parsed(iter([pa.RecordBatch.from_pydict({"id": [1, 2, 3], "body": [AWKWARD, None, ""]})])))
+    assert schema.names == ["id", "records"] and [b.num_rows for b in out] == [1, 1, 1]
+    assert [b.to_pylist()[0] for b in out] == [{"id": i, "records": split_records(t)} for i, t in ((1, AWKWARD), (2, None), (3, ""))]
