@@ -5,6 +5,8 @@ blocks of many rows. For each level of the trees, every task takes one block and
 the trees, leads the block's rows down to their nodes, and adds up weights and labels per node
 and bin. The histograms of all blocks together give the best split of each node. Their size
 depends on the number of nodes, not of rows, and no row is stored once per tree.
+If all rows fit into one block, a task grows its trees to the end, one after the other, and
+counts only the smaller child of each node: the other child has the rest of the node's rows.
 
 Finished trees become a `RandomForestRegressionModel`, so they are saved, loaded
 and applied like any other forest of Spark.
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 
 from stageflow.operators.materialize import materialize
 
-#: Most rows of a block, about 60 MB with seven features.
-BLOCK_ROWS = 4_000_000
+#: Most rows of a block, about 90 MB with seven features.
+BLOCK_ROWS = 6_000_000
 #: Rows led down a tree at once for predictions, few enough for the processor's cache.
 CHUNK_ROWS = 32_768
 #: Rows added to histograms at once, more than above as each time costs a pass over all cells.
@@ -41,6 +43,8 @@ SHUFFLED_BYTES = 4 * 1024 ** 3
 FOUND = 6
 #: How often a bootstrap sample draws a row, for each of 65,536 equally likely numbers (Poisson with mean 1).
 DRAWS = np.searchsorted(np.cumsum([exp(-1) / factorial(k) for k in range(9)]), (np.arange(65_536) + 0.5) / 65_536).astype(np.uint8)
+#: The least numbers that draw a row once, twice and so on.
+DRAW_STEPS = np.searchsorted(DRAWS, np.arange(1, DRAWS[-1] + 1)).astype(np.uint16)
 
 
 def bin_edges(rows: DataFrame, n_features: int, bins: int) -> list[np.ndarray]:
@@ -122,6 +126,13 @@ class Trees:
         if not level:
             self.rows[tree, 0], self.labels[tree, 0] = found[2, 0] + found[4, 0], found[3, 0] + found[5, 0]
 
+    def numbers(self, tree: int) -> np.ndarray:
+        """All that is known of a tree, to be set with `set_tree`."""
+        return np.stack([self.feature[tree], self.cut[tree], self.rows[tree], self.labels[tree]])
+
+    def set_tree(self, tree: int, numbers: np.ndarray) -> None:
+        self.feature[tree], self.cut[tree], self.rows[tree], self.labels[tree] = numbers
+
 
 def joined(codes: np.ndarray, widths: list[int], most: int) -> list[tuple[list[int], np.ndarray]]:
     """Features in groups with one bin number each for all features of the group, at most `most` different ones if it has several."""
@@ -164,6 +175,42 @@ def quarter_steps(labels: np.ndarray) -> tuple[float, np.ndarray] | None:
     return (least, steps) if steps.max() < 2 ** 31 and (least * 4).is_integer() and (steps == np.floor(steps)).all() else None
 
 
+def bootstrap_draws(seed: int, tree: int, block: int, n_rows: int) -> np.ndarray:
+    """How often the sample of a tree draws each row of a block."""
+    numbers = np.random.default_rng([seed, tree, block]).bit_generator.random_raw(-(-n_rows // 4)).view(np.uint16)
+    drawn = np.zeros(n_rows, np.uint8)
+    for at in range(0, n_rows, COUNTED_ROWS):  # comparing is faster than looking up, as long as rows stay in the processor's cache
+        part = drawn[at:at + COUNTED_ROWS]
+        own = numbers[at:at + len(part)]
+        for step in DRAW_STEPS:
+            part += own >= step
+    return drawn
+
+
+def counted_values(labels: np.ndarray, quarters: tuple[float, np.ndarray] | None, drawn: np.ndarray) -> tuple[tuple[np.ndarray, ...], float | None]:
+    """What to add up of each row for its number and its label, and the unit that rows count in if one number holds both."""
+    if quarters:
+        # A double holds a number of rows and a sum of quarters exactly, each in digits of its own.
+        n_rows = int(drawn.sum(dtype=np.int64))
+        digits = (n_rows * int(quarters[1].max())).bit_length()
+        if digits + n_rows.bit_length() <= 53:
+            return (2.0 ** digits + quarters[1],), 2.0 ** digits
+    return (np.ones(len(labels)), labels), None
+
+
+def per_feature(groups: list[list[int]], totals: list[np.ndarray], unit: float | None, least: float, nodes: int, widths: list[int]) -> list[np.ndarray]:
+    """Rows and label sums per node and bin of each feature, from the joint histograms of `groups`."""
+    out: list[np.ndarray] = [np.empty(0)] * len(widths)
+    for group, total in zip(groups, totals):
+        if unit:
+            rows = np.floor(total[0] / unit)
+            total = np.stack([rows, (total[0] - rows * unit) / 4 + rows * least])
+        total = total.reshape(2, nodes, *[widths[f] for f in group])
+        for i, f in enumerate(group):
+            out[f] = total.sum(axis=tuple(2 + j for j in range(len(group)) if j != i))
+    return out
+
+
 def histograms(codes: np.ndarray, groups: list[tuple[list[int], np.ndarray]], labels: np.ndarray, quarters: tuple[float, np.ndarray] | None,
                drawn: np.ndarray, feature: np.ndarray, cut: np.ndarray, level: int, widths: list[int]) -> np.ndarray:
     """Per feature, node of the level and bin: how many rows are there, then the sums of their labels.
@@ -175,20 +222,15 @@ def histograms(codes: np.ndarray, groups: list[tuple[list[int], np.ndarray]], la
     bits = reachable(feature, cut, top, widths)
     ways = [reduce(lambda a, f: (a[:, None] & bits[f]).ravel(), group[1:], bits[group[0]]) for group, _ in groups]
     sizes = [prod(widths[f] for f in group) for group, _ in groups]
-    values, unit = (np.ones(len(labels)), labels), None
-    if quarters:
-        # A double holds a number of rows and a sum of quarters exactly, each in digits of its own.
-        n_rows = int(drawn.sum(dtype=np.int64))
-        digits = (n_rows * int(quarters[1].max())).bit_length()
-        if digits + n_rows.bit_length() <= 53:
-            unit = 2.0 ** digits
-            values = (unit + quarters[1],)
+    values, unit = counted_values(labels, quarters, drawn)
     totals = [np.zeros((len(values), nodes * size)) for size in sizes]
     feature = np.maximum(feature, 0).astype(np.int64)
     for at in range(0, len(labels), COUNTED_ROWS):
         part = slice(at, at + COUNTED_ROWS)
-        weights = [drawn[part] * v[part] for v in values]
-        own = [code[part] for _, code in groups]
+        taken = np.flatnonzero(drawn[part])
+        times = drawn[part].take(taken, mode="wrap")
+        weights = [times * v[part].take(taken, mode="wrap") for v in values]
+        own = [code[part].take(taken, mode="wrap") for _, code in groups]
         node = None
         if top:
             left = ways[0].take(own[0], mode="wrap")
@@ -197,7 +239,7 @@ def histograms(codes: np.ndarray, groups: list[tuple[list[int], np.ndarray]], la
             # One bit is left; below it are as many bits as nodes stand before its node.
             node = np.bitwise_count(left - np.uint64(1)).astype(np.int64)
         if level > top:
-            flat, place = codes[:, part].ravel(), np.arange(len(left))
+            flat, place = codes[:, part].take(taken, axis=1, mode="wrap").ravel(), np.arange(len(left))
             start = feature * len(left)
             node += 2 ** top - 1
             for _ in range(level - top):
@@ -210,15 +252,60 @@ def histograms(codes: np.ndarray, groups: list[tuple[list[int], np.ndarray]], la
             cell = o if node is None else node * size + o
             for t, w in zip(total, weights):
                 t += np.bincount(cell, w, nodes * size)
-    out: list[np.ndarray] = [np.empty(0)] * len(widths)
-    for (group, _), total in zip(groups, totals):
-        if unit:
-            rows = np.floor(total[0] / unit)
-            total = np.stack([rows, (total[0] - rows * unit) / 4 + rows * quarters[0]])
-        total = total.reshape(2, nodes, *[widths[f] for f in group])
-        for i, f in enumerate(group):
-            out[f] = total.sum(axis=tuple(2 + j for j in range(len(group)) if j != i)).ravel()
-    return np.concatenate(out)
+    found = per_feature([group for group, _ in groups], totals, unit, quarters[0] if quarters else 0.0, nodes, widths)
+    return np.concatenate([f.ravel() for f in found])
+
+
+def grow_tree(codes: np.ndarray, labels: np.ndarray, quarters: tuple[float, np.ndarray] | None, drawn: np.ndarray, depth: int, widths: list[int]) -> Trees:
+    """A whole tree on the rows of one block. Sums of quarters are exact, so for such labels one child of a node tells the other's."""
+    tree = Trees(1, depth)
+    if not quarters:
+        for level in range(depth):
+            above, groups = 2 ** level - 1, joined(codes, widths, JOINED_CELLS >> level)
+            found = histograms(codes, groups, labels, None, drawn, tree.feature[0, :above], tree.cut[0, :above], level, widths)
+            tree.split(0, level, best_splits(found, level, widths))
+        return tree
+    taken = np.flatnonzero(drawn)
+    values, unit = counted_values(labels, quarters, drawn)
+    times, parts = drawn.take(taken, mode="wrap"), []
+    weights = [times * v.take(taken, mode="wrap") for v in values]
+    for at in range(0, len(taken), COUNTED_ROWS):
+        own = codes.take(taken[at:at + COUNTED_ROWS], axis=1, mode="wrap")
+        parts.append((own, [w[at:at + COUNTED_ROWS] for w in weights], np.zeros(own.shape[1], np.int64)))
+    sums: list[np.ndarray] = []
+    for level in range(depth):
+        nodes = max(2 ** level // 2, 1)  # whose rows are counted: the root, then one child of each node above
+        totals: list[np.ndarray] = []
+        if level:
+            above = slice(nodes - 1, 2 * nodes - 1)
+            feature, cut = tree.feature[0, above].astype(np.int64), tree.cut[0, above]
+            rows = tree.rows[0, 2 * nodes - 1:4 * nodes - 1].reshape(-1, 2)
+            smaller = np.where(feature >= 0, rows[:, 1] < rows[:, 0], 2).astype(np.uint8)  # 2: a leaf, of which no row is counted
+            feature = np.maximum(feature, 0)
+        for own, weight, node in parts:
+            if level:
+                at = (feature * len(node)).take(node, mode="wrap")
+                at += np.arange(len(node))
+                right = own.ravel().take(at, mode="wrap") > cut.take(node, mode="wrap")
+                counted = np.flatnonzero(right == smaller.take(node, mode="wrap"))
+                parent, own, weight = node.take(counted, mode="wrap"), own.take(counted, axis=1, mode="wrap"), [w.take(counted, mode="wrap") for w in weight]
+                node += node
+                node += right
+            groups = joined(own, widths, JOINED_CELLS // nodes)
+            totals = totals or [np.zeros((len(values), nodes * prod(widths[f] for f in group))) for group, _ in groups]
+            for total, (_, code) in zip(totals, groups):
+                size = total.shape[1] // nodes
+                cell = parent * size + code if level else code
+                for t, w in zip(total, weight):
+                    t += np.bincount(cell, w, len(t))
+        found = per_feature([group for group, _ in groups], totals, unit, quarters[0], nodes, widths)
+        if level:
+            second = (smaller == 1)[:, None]
+            rest = [s - f for s, f in zip(sums, found)]
+            found = [np.stack([np.where(second, r, f), np.where(second, f, r)], axis=2).reshape(2, 2 * nodes, -1) for f, r in zip(found, rest)]
+        sums = found
+        tree.split(0, level, best_splits(np.concatenate([s.ravel() for s in sums]), level, widths))
+    return tree
 
 
 def best_splits(sums: np.ndarray, level: int, widths: list[int]) -> np.ndarray:
@@ -243,8 +330,17 @@ def best_splits(sums: np.ndarray, level: int, widths: list[int]) -> np.ndarray:
     return found
 
 
+def _block_rows(batches: Iterator[pa.RecordBatch], code: type, n_features: int) -> tuple[np.ndarray, np.ndarray, int, int] | None:
+    """Bin numbers and labels of a block, then the numbers of the task's part of the trees and of the block."""
+    pieces = [r for batch in batches for r in batch.to_pylist()]
+    if not pieces:
+        return None
+    codes = np.concatenate([np.frombuffer(r["codes"], code).reshape(n_features, -1) for r in pieces], axis=1)
+    return codes, np.concatenate([np.frombuffer(r["labels"]) for r in pieces]), pieces[0]["part"], pieces[0]["block"]
+
+
 def grow(blocks: DataFrame, edges: list[np.ndarray], trees: int, depth: int, seed: int, bootstrap: bool) -> Trees:
-    """Grow `trees` trees on packed rows, all of them one level at a time."""
+    """Grow `trees` trees on packed rows: each in one task if there is one block, else all of them one level at a time."""
     sc = blocks.sparkSession.sparkContext
     n_blocks = blocks.rdd.getNumPartitions()
     widths, code = [len(e) + 1 for e in edges], _code_type(edges)
@@ -252,31 +348,37 @@ def grow(blocks: DataFrame, edges: list[np.ndarray], trees: int, depth: int, see
     groups = min(trees, -(-(2 if n_blocks == 1 else 6) * sc.defaultParallelism // n_blocks))
     tasks = reduce(DataFrame.union, [blocks.withColumn("part", F.lit(g)) for g in range(groups)])
     forest = Trees(trees, depth)
+
+    def draws(tree: int, block: int, n_rows: int) -> np.ndarray:
+        return bootstrap_draws(seed, tree, block, n_rows) if bootstrap else np.ones(n_rows, np.uint8)
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := _block_rows(batches, code, len(widths)):
+            codes, labels, part, block = rows
+            quarters = quarter_steps(labels)
+            for tree in range(part, trees, groups):
+                yield _row(tree, grow_tree(codes, labels, quarters, draws(tree, block, len(labels)), depth, widths).numbers(0))
+
+    if n_blocks == 1:
+        for tree, numbers in tasks.mapInArrow(whole, "tree INT, numbers BINARY").collect():  # four numbers per node
+            forest.set_tree(tree, np.frombuffer(numbers).reshape(4, -1))
+        return forest
     for level in range(depth):
         shared = sc.broadcast((forest.feature[:, :2 ** level - 1], forest.cut[:, :2 ** level - 1]))
 
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pieces = [r for batch in batches for r in batch.to_pylist()]
-            if not pieces:
-                return
-            codes = np.concatenate([np.frombuffer(r["codes"], code).reshape(len(widths), -1) for r in pieces], axis=1)
-            labels = np.concatenate([np.frombuffer(r["labels"]) for r in pieces])
-            part, block = pieces[0]["part"], pieces[0]["block"]
-            joint, quarters = joined(codes, widths, JOINED_CELLS >> level), quarter_steps(labels)
-            for tree in range(part, trees, groups):
-                drawn = np.ones(len(labels), np.uint8)
-                if bootstrap:
-                    drawn = DRAWS[np.random.default_rng([seed, tree, block]).integers(0, 65_536, len(labels), np.uint16)]
-                sums = histograms(codes, joint, labels, quarters, drawn, shared.value[0][tree], shared.value[1][tree], level, widths)
-                yield _row(tree, sums if n_blocks > 1 else best_splits(sums, level, widths))
+            if rows := _block_rows(batches, code, len(widths)):
+                codes, labels, part, block = rows
+                joint, quarters = joined(codes, widths, JOINED_CELLS >> level), quarter_steps(labels)
+                for tree in range(part, trees, groups):
+                    yield _row(tree, histograms(codes, joint, labels, quarters, draws(tree, block, len(labels)),
+                                                shared.value[0][tree], shared.value[1][tree], level, widths))
 
         def chosen(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = sum(np.frombuffer(v.as_buffer()) for batch in batches for v in batch["numbers"])
             yield _row(key[0].as_py(), best_splits(sums, level, widths))
 
-        found = tasks.mapInArrow(summed, "tree INT, numbers BINARY")
-        if n_blocks > 1:
-            found = found.groupBy("tree").applyInArrow(chosen, "tree INT, numbers BINARY")
+        found = tasks.mapInArrow(summed, "tree INT, numbers BINARY").groupBy("tree").applyInArrow(chosen, "tree INT, numbers BINARY")
         for tree, numbers in found.collect():  # six numbers per node
             forest.split(tree, level, np.frombuffer(numbers).reshape(FOUND, -1))
         shared.destroy()
@@ -323,7 +425,9 @@ def as_model(forest: Trees, edges: list[np.ndarray], estimator: RandomForestRegr
     """
     estimator.fit(sample).save(path)
     sample.sparkSession.createDataFrame(_nodes(forest, edges)).write.mode("overwrite").parquet(f"{path}/data")
-    return RandomForestRegressionModel.load(path)
+    model = RandomForestRegressionModel.load(path)
+    model.saved_nodes = f"{path}/data"
+    return model
 
 
 class PackedForest:
@@ -375,7 +479,9 @@ def _depth(starts: np.ndarray, children: np.ndarray) -> list[int]:
 
 
 def packed_forest(model: RandomForestRegressionModel, path: str) -> PackedForest:
-    """The trees of `model`, which is saved in the new folder `path` to read them."""
-    model.save(path)
-    nodes = SparkSession.active().read.parquet(f"{path}/data").toArrow()
-    return PackedForest(nodes, model.getNumTrees)
+    """The trees of `model`; unless `as_model` just saved them, they are saved in the new folder `path` to read them."""
+    nodes = getattr(model, "saved_nodes", None)
+    if not nodes:
+        model.save(path)
+        nodes = f"{path}/data"
+    return PackedForest(SparkSession.active().read.parquet(nodes).toArrow(), model.getNumTrees)

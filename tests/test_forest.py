@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -78,3 +80,29 @@ def test_stages_are_told_from_labels_between_quarters():
     least, steps = forest.quarter_steps(np.array([0.5, 2.5, 5.0, -1.0]))
     assert least == -1 and steps.tolist() == [6, 14, 24, 0]
     assert forest.quarter_steps(np.array([0.0, 1 / 3])) is None and forest.quarter_steps(np.array([0.0, 1e300])) is None
+
+
+@pytest.mark.parametrize("labels", [[0.0, 1.5, 2.0, -2.5], [0.0, 0.25, 2.0 ** 28], [0.1, 0.7, 3.0]])
+def test_whole_trees_equal_those_grown_level_by_level(labels):
+    rng, widths, depth = np.random.default_rng(5), [9, 3, 20, 2], 7
+    codes = np.stack([rng.integers(0, w, 3000) for w in widths]).astype(np.uint8)
+    y, drawn = rng.choice(labels, 3000) + (codes[0] > 4), forest.bootstrap_draws(1, 2, 0, 3000)
+    quarters, wanted = forest.quarter_steps(y), forest.Trees(1, depth)
+    for level in range(depth):
+        above = 2 ** level - 1
+        found = forest.histograms(codes, forest.joined(codes, widths, 100), y, quarters, drawn, wanted.feature[0, :above], wanted.cut[0, :above], level, widths)
+        wanted.split(0, level, forest.best_splits(found, level, widths))
+    grown = forest.grow_tree(codes, y, quarters, drawn, depth, widths)
+    assert (wanted.feature >= 0).sum() > 20
+    assert grown.numbers(0) == pytest.approx(wanted.numbers(0), rel=1e-9)
+
+
+def test_samples_draw_rows_as_often_as_the_table_of_draws_says():
+    numbers = np.random.default_rng([1, 2, 3]).integers(0, 65_536, 150_001, np.uint16)
+    assert (forest.bootstrap_draws(1, 2, 3, 150_001) == forest.DRAWS[numbers]).all()
+
+
+def test_trees_just_grown_are_not_saved_again_to_be_packed(spark, sf_small, scratch):
+    model = fit_stage_model(visits.training_table(spark, sf_small), trees=2, depth=3).stages[-1]
+    path = os.path.join(scratch, "unused")
+    assert len(forest.packed_forest(model, path).depth) == 2 and not os.path.exists(path)
