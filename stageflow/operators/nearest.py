similar_staged_visits: shuffle visits and requests fewer times

Symptom: The search for similar visits shuffled each table again for nearly every step, 85 MB over 0.08 GB of input.
Evidence: Visits were shuffled twice to group equal ones and twice for each of two searches, as the table of cell sizes was joined by sorting. Search radii took two more shuffles, and requests were read and deduplicated twice.
Fix: Group equal visits with windows that share one shuffle, broadcast the cell sizes (one row per cell, 16384 at most), let the search return its radius and drop what lies beyond it, and keep valid requests for the last join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1257 -> 920 s, shuffle 0.81 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 159 -> 122 MB; at 6 GB of input CPU 7726 -> 5579 s, shuffle 4.88 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.56 GB, longest task 351 -> 254 s, peak JVM execution memory of a task 621 -> 386 MB; with hot keys, at 1 GB of input CPU 1224 -> 1019 s, shuffle 0.84 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 45 -> 35 s, peak JVM execution memory of a task 193 -> 122 MB.

@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -68,8 +69,9 @@ def nearest_rows(queries: DataFrame, points: DataFrame, scales: dict[str, float]
     """
     names, widths = list(scales), np.array(list(scales.values()), dtype=float)
     same = Window.partitionBy(*names)
-    places = materialize(points.select(*names, member).withColumn("_n", F.row_number().over(same.orderBy(member))).filter(F.col("_n") <= k)
-                         .groupBy(*names).agg(F.collect_list(member).alias("_members")))
+    # Both windows are cut alike, so points are shuffled once for them.
+    kept = points.select(*names, member).withColumn("_n", F.row_number().over(same.orderBy(member))).filter(F.col("_n") <= k)
+    places = materialize(kept.withColumn("_members", F.collect_list(member).over(same)).filter(F.col("_n") == 1).select(*names, "_members"))
     n = places.count()
     depth = min(DEEPEST, max(0, int(np.ceil(np.log2(max(n, 1) / CELL_POINTS)))))
     sample = places.select(*names).sample(min(1.0, SAMPLE / n), seed=1).collect() if depth else []
@@ -84,31 +86,40 @@ def nearest_rows(queries: DataFrame, points: DataFrame, scales: dict[str, float]
 
     def search(asked: pa.Table, found: pa.Table) -> pa.Table:
         q, p = columns_of(asked, names) / widths, columns_of(found, names) / widths
-        rows, near, distances = [], [], []
-        step = max(1, DISTANCES // max(1, len(p)))
-        for at in range(0, len(q) if len(p) else 0, step):
+        reach = asked["_radius"].to_numpy()
+        if not len(q) or not len(p):
+            # A query in a cell without points keeps a row, for its search to go on elsewhere.
+            return pa.table([*[asked[c] for c in names], reach, pa.nulls(len(q), found["_members"].type), reach], schema.names)
+        near, distances = [], []
+        step = max(1, DISTANCES // len(p))
+        for at in range(0, len(q), step):
             away = np.sqrt(sum((q[at:at + step, None, c] - p[None, :, c]) ** 2 for c in range(len(names))))
             best = np.argpartition(away, min(k, len(p)) - 1, axis=1)[:, :k]
-            rows.append(np.repeat(np.arange(at, at + len(away)), best.shape[1]))
-            near.append(best.ravel())
-            distances.append(np.take_along_axis(away, best, axis=1).ravel())
-        rows, near = (np.concatenate(x) if x else np.zeros(0, dtype=np.int64) for x in (rows, near))
-        return pa.table([*[asked[c].take(pa.array(rows)) for c in names], pa.array(np.concatenate(distances) if distances else [], pa.float64()),
-                         found["_members"].take(pa.array(near))], [*names, "distance", "_members"])
+            near.append(best.copy())  # else all columns stay in memory
+            distances.append(np.take_along_axis(away, best, axis=1))
+        near, distances = np.concatenate(near), np.concatenate(distances)
+        members = pc.list_value_length(found["_members"]).to_numpy()[near].sum(axis=1)
+        radius = np.full(distances.shape, np.nan)
+        radius[:, 0] = np.where(members >= k, distances.max(axis=1), np.inf)
+        row, nth = np.nonzero(distances <= reach[:, None])
+        return pa.table([*[asked[c].take(pa.array(row)) for c in names], distances[row, nth], found["_members"].take(pa.array(near[row, nth])),
+                         pa.array(radius[row, nth], from_pandas=True)], schema.names)
 
     cells = materialize(with_cell(places))
     coordinates = [StructField(c, DoubleType()) for c in names]
-    schema = StructType([*coordinates, StructField("distance", DoubleType()), places.schema["_members"]])
+    # One row of each query has `_radius`, within which its neighbours must lie.
+    schema = StructType([*coordinates, StructField("distance", DoubleType()), StructField("_members", places.schema["_members"].dataType),
+                         StructField("_radius", DoubleType())])
 
     def searched(visits: DataFrame) -> DataFrame:
-        # One row per cell: how many tasks share its queries.
-        parts = visits.groupBy("_cell").agg(F.ceil(F.count("*") / CELL_QUERIES).alias("_parts"))
+        # One row per cell, so never more than 2 ** DEEPEST: how many tasks share its queries.
+        parts = F.broadcast(visits.groupBy("_cell").agg(F.ceil(F.count("*") / CELL_QUERIES).alias("_parts")))
         left = visits.join(parts, "_cell").withColumn("_part", F.pmod(F.xxhash64(*names), "_parts")).drop("_parts")
         right = cells.join(parts, "_cell").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).drop("_parts")
         return left.groupBy("_cell", "_part").cogroup(right.groupBy("_cell", "_part")).applyInArrow(search, schema)
 
     asked = materialize(with_cell(queries.select(*names).distinct()))
-    near = materialize(searched(asked))
+    near = materialize(searched(asked.withColumn("_radius", F.lit(float("inf")))))
     # One row per cell: the box around its points.
     boxes = cells.groupBy("_cell").agg(*[F.min(c) for c in names], *[F.max(c) for c in names]).collect()
     numbers = np.array([b[0] for b in boxes], dtype=np.int64)
@@ -116,20 +127,21 @@ def nearest_rows(queries: DataFrame, points: DataFrame, scales: dict[str, float]
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            q, radius, own = columns_of(batch, names), batch["_radius"].to_numpy(), batch["_cell"].to_numpy()
+            q, radius = columns_of(batch, names), batch["_radius"].to_numpy()
+            own = cells_of(q / widths, tree)
             for at in range(0, len(q), max(1, DISTANCES // max(1, len(numbers)))):
                 part = slice(at, at + max(1, DISTANCES // max(1, len(numbers))))
                 x = q[part, None, :] / widths
                 away = np.sqrt((np.maximum(np.maximum(low - x, x - high), 0) ** 2).sum(axis=2))
                 # A little further, as sums of squares are rounded.
                 row, cell = np.nonzero((away <= radius[part, None] * (1 + 1e-9)) & (numbers != own[part, None]))
-                yield pa.RecordBatch.from_arrays([*[pa.array(q[part][row, c]) for c in range(len(names))], pa.array(numbers[cell])], [*names, "_cell"])
+                yield pa.RecordBatch.from_arrays([*[pa.array(q[part][row, c]) for c in range(len(names))], pa.array(radius[part][row]), pa.array(numbers[cell])],
+                                                 [*names, "_radius", "_cell"])
 
     if len(boxes) > 1:
-        reach = near.groupBy(*names).agg(F.sum(F.size("_members")).alias("_n"), F.max("distance").alias("_radius"))
-        bounded = asked.join(reach, names, "left").select(
-            *names, "_cell", F.when(F.col("_n") >= k, F.col("_radius")).otherwise(F.lit(float("inf"))).alias("_radius"))
-        near = near.unionByName(searched(materialize(bounded.mapInArrow(others, StructType([*coordinates, StructField("_cell", LongType())])))))
+        bounded = near.filter("_radius is not null").select(*names, "_radius")
+        visits = bounded.mapInArrow(others, StructType([*coordinates, StructField("_radius", DoubleType()), StructField("_cell", LongType())]))
+        near = near.unionByName(searched(materialize(visits)))
     ranked = near.select(*names, "distance", F.explode("_members").alias(member)).withColumn(
         "rank", F.row_number().over(same.orderBy("distance", member)))
     return ranked.filter(F.col("rank") <= k).select(*names, "rank", "distance", member)

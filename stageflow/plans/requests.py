@@ -18,6 +18,7 @@ from stageflow.functions.time import utc_date
 from stageflow.operators.asof import last_before
 from stageflow.operators.current import distinct_by_key
 from stageflow.operators.effects import input_effects
+from stageflow.operators.materialize import materialize
 from stageflow.operators.model import predict_stage, predict_stages
 from stageflow.operators.nearest import nearest_rows
 from stageflow.operators.requests import fill_defaults, validate_ranges
@@ -160,7 +161,7 @@ def similar_staged_visits(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     Evidence beside the model's prediction: similar means near in all seven inputs, each measured
     against the width of the form's range. Requests with equal inputs are searched once.
     """
-    valid = prepared_requests(distinct_requests(spark, data_dir)).filter("valid").select("request_id", *FEATURE_NAMES)
+    valid = materialize(prepared_requests(distinct_requests(spark, data_dir)).filter("valid").select("request_id", *FEATURE_NAMES))
     staged = cleaned_visits(spark, data_dir).filter(F.col(LABEL) > 0).select(*FEATURE_NAMES, F.struct("record_id", LABEL).alias("visit"))
     widths = {f.name: float(f.high - f.low) for f in FEATURES}
     found = nearest_rows(valid, staged, widths, k, "visit")

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stageflow.operators import nearest
 from stageflow.plans import requests, snapshot, summaries
@@ -37,6 +38,32 @@ def test_nearest_rows_equal_brute_force(spark, monkeypatch, cell):
         assert np.allclose([d for _, d, _ in found], np.sort(away)[:5]) and np.allclose([away[i] for _, _, i in found], [d for _, d, _ in found])
 
 
+def test_nearest_rows_of_few_or_no_points(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "CELL_POINTS", 1)  # so that some queries fall into cells without points
+    asked = spark.createDataFrame([(float(x), y) for x in (-50, 0, 1, 2, 900) for y in (0.0, -0.0, 7.0)], "a double, b double")
+    for points in ([], [(0.0, 0.0, 1)], [(0.0, 0.0, 1), (-0.0, 0.0, 2), (0.0, 0.0, 3), (800.0, 0.0, 4)]):
+        rows = nearest.nearest_rows(asked, spark.createDataFrame(points, "a double, b double, id long"), {"a": 1.0, "b": 1.0}, 5, "id").collect()
+        assert sorted((r.a, r.b, r.id) for r in rows) == [(float(x), y, i) for x in (-50, 0, 1, 2, 900) for y in (0.0, 7.0) for _, _, i in points]
+        assert all(np.isclose(r.distance, np.hypot(r.a - dict((i, a) for a, _, i in points)[r.id], r.b)) for r in rows)
+    assert nearest.nearest_rows(asked.limit(0), asked.withColumn("id", F.lit(1)), {"a": 1.0, "b": 1.0}, 5, "id").count() == 0
+
+
+def test_points_are_shuffled_once_to_group_them_and_once_a_search(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "CELL_POINTS", 15)
+    plans, materialize = [], nearest.materialize
+    text = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(nearest, "materialize", lambda df: plans.append(text(df)) or materialize(df))
+    points = spark.range(300).select((F.col("id") % 17).cast("double").alias("a"), F.col("id").cast("double").alias("b"), "id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only what is small at any size is broadcast
+    try:
+        plans.append(text(nearest.nearest_rows(points, points, {"a": 2.0, "b": 10.0}, 5, "id")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans[0].count("Exchange hashpartitioning") == 1
+    assert not any("SortMergeJoin" in p for p in plans)
+
+
 def test_similar_visits_of_requests(spark, sf_small):
     rows = requests.similar_staged_visits(spark, sf_small).collect()
     by_request = {}
