op5_simhash_dedup: pass the hash seed by position

Symptom: Fingerprinting took four fifths of all task time: 84 of about 105 s over 0.51 GB.
Evidence: Hashing the word groups took half of a fingerprint's time, and half of that went into passing the seed by name. Spark's own split and xxhash64 took no less time for the same hashes (0.8 ms a text against 0.6 ms).
Fix: Pass the seed by position. The fingerprints are the same, as the existing comparison with a plain version shows; there is no new test, as only the time differs.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 430 -> 265 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 3655 -> 1785 s, shuffle 2.01 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 6.39 GB, longest task 83 -> 30 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 0.6 GB of input CPU 324 -> 241 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 78 -> 78 MB.

@@ -19,7 +19,7 @@ Repeated rows share a fingerprint. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,8 @@ def fingerprint(text: str | None, shingle: int) -> int:
     if not words:
         return 0
     grams = map(b" ".join, zip(*(words[i:] for i in range(shingle)))) if len(words) > shingle else [b" ".join(words)]
-    hashes = np.fromiter(map(partial(xxhash.xxh64_intdigest, seed=HASH_SEED), grams), dtype="<u8")
+    # A seed given by name takes longer to pass than the hash takes.
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, grams, repeat(HASH_SEED)), dtype="<u8")
     ones = np.zeros(64, dtype=np.int64)
     for at in range(0, len(hashes), 1 << 16):
         part = hashes[at:at + (1 << 16)]
