op4_nearest_vectors: look up all near code parts of a query at once

Symptom: Searching the shards took 10 s of task time over 0.02 GB, nearly all of it in Python.
Evidence: With the learned radius a query looks up 93 values in each of eight indexes, one by one: 1.5 to 2.0 ms of about 2.6 ms a query. Sorting all scores to keep the best five took another 0.15 ms.
Fix: Gather the rows of all these values in one step, compare codes byte by byte in columns, and sort only scores that reach the k-th. Rows found, scores and order are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 210 -> 166 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2912 -> 1938 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 423 -> 257 s, peak JVM execution memory of a task 144 -> 144 MB; with hot keys, at 0.6 GB of input CPU 175 -> 146 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -68,18 +68,32 @@ class SubstringIndex:
     """Where each value of each byte of the codes occurs."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self.order = np.argsort(codes, axis=0, kind="stable").T
-        self.starts = np.stack([np.searchsorted(c[o], np.arange(257)) for c, o in zip(codes.T, self.order)])
+        self.bytes = np.ascontiguousarray(codes.T)
+        # Rows by byte and value: those of byte b and value v are the next `counts[256 * b + v]` from `starts[256 * b + v]`.
+        self.order = np.argsort(self.bytes, axis=1, kind="stable").ravel()
+        self.counts = np.concatenate([np.bincount(b, minlength=256) for b in self.bytes])
+        self.starts = np.cumsum(self.counts) - self.counts
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """Rows whose code differs from `code` in at most `radius` bits."""
-        seen = np.zeros(len(self.codes), dtype=bool)
-        for value, order, starts in zip(code, self.order, self.starts):
-            for v in MASKS[min(8, radius // len(code))] ^ int(value):
-                seen[order[starts[v]:starts[v + 1]]] = True
+        values = MASKS[min(8, radius // len(code))] ^ code[:, None]
+        places = (values + 256 * np.arange(len(code))[:, None]).ravel()
+        n = self.counts[places]
+        # The rows of all these places in one go: `starts` and the positions after it, as far as `n`.
+        at = np.repeat(self.starts[places] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        seen = np.zeros(self.bytes.shape[1], dtype=bool)
+        seen[self.order[at]] = True
         found = np.flatnonzero(seen)
-        return found[POPCOUNT[self.codes[found] ^ code].sum(1) <= radius]
+        return found[np.bitwise_count(self.bytes.take(found, axis=1) ^ code[:, None]).sum(0) <= radius]
+
+
+def largest(scores: np.ndarray, k: int) -> np.ndarray:
+    """Where the `k` largest scores are, largest first and equal ones in their order."""
+    if len(scores) <= k:
+        return np.argsort(-scores, kind="stable")
+    # Only what reaches the k-th score is sorted; the comparison leaves NaN in, which is sorted last.
+    near = np.flatnonzero(~(-scores > np.partition(-scores, k - 1)[k - 1]))
+    return near[np.argsort(-scores[near], kind="stable")[:k]]
 
 
 def usable(vector: str) -> Column:
@@ -131,8 +145,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, share: float = 0.9
                 near = near[ids[near] != query_id]
                 if len(near) < k * most:
                     near = np.flatnonzero(ids != query_id)
-                score = (m[near] * v).sum(1) / (lengths[near] * np.sqrt((v * v).sum()))
-                best = np.argsort(-score, kind="stable")[:k * most]
+                score = (m.take(near, axis=0) * v).sum(1) / (lengths[near] * np.sqrt((v * v).sum()))
+                best = largest(score, k * most)
                 out[0].append(np.full(len(best), query_id))
                 out[1].append(ids[near[best]])
                 out[2].append(score[best])

@@ -260,6 +260,19 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert len(again) == len(got) and len({(r.query_id, r.vec_id) for r in again}) == len(again)
 
 
+def test_codes_within_a_radius_and_largest_scores_equal_brute_force():
+    rng = np.random.default_rng(0)
+    for width in (1, 3, 8):
+        codes = rng.integers(0, 256, (300, width)).astype(np.uint8)
+        index = vector_search.SubstringIndex(codes)
+        for radius in (0, width, 3 * width + 1, 8 * width):
+            assert index.within(codes[5], radius).tolist() == np.flatnonzero(np.bitwise_count(codes ^ codes[5]).sum(1) <= radius).tolist()
+    for n in (0, 1, 5, 6, 40):
+        scores = rng.choice([0.5, 0.25, -1.0, 0.0, -0.0, np.nan, np.inf], n)
+        for k in (1, 5, 30):
+            assert vector_search.largest(scores, k).tolist() == np.argsort(-scores, kind="stable")[:k].tolist()
+
+
 def test_toxic_words_are_found_even_disguised(spark, empty):
     rng = random.Random(1)
     clean = ["".join(rng.choice(["ta", "ri", "mo", "le", "sen", "da", "ko"]) for _ in range(rng.randint(1, 4))) for _ in range(400)]
