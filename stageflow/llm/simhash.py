op5_simhash_dedup: compare only fingerprints that share a part of their bits

Symptom: Linking near fingerprints took 11 s of task time over 0.51 GB, the largest share after fingerprinting.
Evidence: At the ends of the tree every fingerprint was compared with every other one there, about 1000 each, though few have a near one. That was most of the time in a profile of 100,000 fingerprints.
Fix: Two fingerprints at most d bits apart agree in at least one of d + 1 parts, so only those that share a part with another one are compared. The links found are the same, and tight groups are compared as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 430 -> 265 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 3655 -> 1785 s, shuffle 2.01 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 6.39 GB, longest task 83 -> 30 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 0.6 GB of input CPU 324 -> 241 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 78 -> 78 MB.

@@ -137,6 +137,18 @@ def linked(bits: np.ndarray, distance: int, seed: int = 0) -> Iterator[tuple[np.
             yield members[moved], members[label[moved]]
 
 
+def alike_in_part(members: np.ndarray, distance: int) -> np.ndarray:
+    """Where the members are that could lie within `distance` bits of another one.
+
+    If the bits are cut into `distance` + 1 parts, two such members have at least one part in common.
+    """
+    alike = np.zeros(len(members), dtype=bool)
+    for part in np.array_split(np.arange(64, dtype=np.uint64), distance + 1):
+        _, value, n = np.unique(members & (np.uint64(1) << part).sum(dtype=np.uint64), return_inverse=True, return_counts=True)
+        alike |= n[value] > 1
+    return np.flatnonzero(alike)
+
+
 def groups(members: np.ndarray, distance: int, cells: int = 1 << 20) -> np.ndarray:
     """For each member the index of the first one reachable over links of at most `distance` bits.
 
@@ -147,9 +159,9 @@ def groups(members: np.ndarray, distance: int, cells: int = 1 << 20) -> np.ndarr
     def near(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
         return np.bitwise_count(members[rows, None] ^ members[None, others]) <= distance
 
-    everyone = np.arange(len(members))
-    active = np.concatenate([rows[near(rows, everyone).sum(1) > 1] for rows in np.array_split(everyone, len(members) // block + 1)])
-    label = everyone.copy()
+    alike = alike_in_part(members, distance)
+    active = np.concatenate([rows[near(rows, alike).sum(1) > 1] for rows in np.array_split(alike, len(alike) // block + 1)])
+    label = np.arange(len(members))
     while len(active):
         new = label.copy()
         for rows in np.array_split(active, len(active) // block + 1):

@@ -144,6 +144,21 @@ def test_near_duplicate_groups_equal_brute_force(docs, empty):
     assert simhash.fingerprint(None, 3) == 0 and simhash.fingerprint("A b", 3) == simhash.fingerprint(" a\tB ", 3)
 
 
+def test_only_fingerprints_alike_in_a_part_are_compared():
+    rng = np.random.default_rng(0)
+    bits = rng.integers(0, 1 << 63, 1000).astype(np.uint64)
+    flipped = [b ^ sum(np.uint64(1) << np.uint64(i) for i in rng.choice(64, 3, replace=False)) for b in bits[:20]]
+    members = np.unique(np.array([*bits, *flipped, 0], dtype=np.uint64))
+    for distance in (0, 3, 7):
+        alike = simhash.alike_in_part(members, distance)
+        near = np.bitwise_count(members[:, None] ^ members) <= distance
+        assert set(np.flatnonzero(near.sum(1) > 1)) <= set(alike)
+        assert distance > 3 or len(alike) < 150
+        first = near.argmax(1)  # pairs only, so the first member within reach is the first of its group
+        assert distance > 3 or (simhash.groups(members, distance) == first).all()
+    assert len(simhash.groups(members[:0], 3)) == 0 and simhash.groups(members[:1], 3).tolist() == [0]
+
+
 def test_near_copies_leave_one_row_of_each_group(spark, docs, empty):
     texts = [" ".join(f"{w}{i}" for w in "river stone wind light tree cloud sand".split()) for i in range(6)]
     rows = [(None, texts[0]), (None, texts[1]), (None, texts[1].upper()), (5, texts[2]), (5, texts[3]), (5, texts[3]),
