similar_staged_visits: compare visits in blocks that fit a processor's cache

Symptom: After the shuffles were cut, searching the cells took most of the Python CPU.
Evidence: Distances were computed two million at a time, 16 MB for each of several arrays. In a trial of 4000 requests and 10,000 visits this took 1.1 to 1.5 s of CPU, and 0.8 s with blocks of 200,000.
Fix: Hold 200,000 distances at once. Results are the same; there is no new test, as only time and memory differ.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1257 -> 920 s, shuffle 0.81 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 159 -> 122 MB; at 6 GB of input CPU 7726 -> 5579 s, shuffle 4.88 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.56 GB, longest task 351 -> 254 s, peak JVM execution memory of a task 621 -> 386 MB; with hot keys, at 1 GB of input CPU 1224 -> 1019 s, shuffle 0.84 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.09 GB, longest task 45 -> 35 s, peak JVM execution memory of a task 193 -> 122 MB.

@@ -28,8 +28,8 @@ CELL_POINTS = 10_000
 DEEPEST = 14
 #: Queries that one task takes to a cell.
 CELL_QUERIES = 20_000
-#: Distances held at once by a task.
-DISTANCES = 2_000_000
+#: Distances held at once by a task, few enough to stay in a processor's cache.
+DISTANCES = 200_000
 
 
 def cell_tree(points: np.ndarray, depth: int) -> list[tuple[int, float]]:
